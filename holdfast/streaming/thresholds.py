@@ -1,0 +1,42 @@
+"""A stream over arriving back-test scores."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from holdfast.functions.decisions import Costs
+from holdfast.functions.values import is_probability
+from holdfast.operators.thresholds import STEP_COUNTS, step_counts, tune
+from holdfast.sources.keyed_table import KeyedTable, summed_by
+from holdfast.sources.schemas import HOLDOUT_SCORES
+from holdfast.sources.sinks import Output
+from holdfast.sources.tables import Tables
+from holdfast.streaming.runner import Pace, read_stream, run_batches
+
+_PUBLISHED = ("row_count", "churners", "threshold", "tuned_cost", "default_cost", "savings")
+
+
+def stream_threshold_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    costs: Costs = Costs(),
+) -> DataFrame:
+    """Each model's cheapest threshold over all scores so far, published after every batch.
+
+    All that is kept of the scores is their number per model, class and grid step.
+    """
+    output = Output.of(spark, output_dir, "stream_threshold_tuning")
+    merge = summed_by("model_name", "step_no")
+    counts = KeyedTable(spark, output.path("step_counts"), STEP_COUNTS, merge, compact_every=1)
+
+    def current_thresholds() -> DataFrame:
+        return tune(counts.read(), costs=costs).select("model_name", *_PUBLISHED)
+
+    def retune(scores: DataFrame, batch_no: int) -> None:
+        counts.upsert(step_counts(scores), batch_no)
+        output.json("thresholds", current_thresholds())
+
+    scores = read_stream(Tables(spark, data_dir), "holdout_scores", HOLDOUT_SCORES, pace)
+    usable = scores.where(is_probability("probability")).drop("customer_id", "fold")
+    run_batches(usable, retune, output, pace)
+    return current_thresholds()
