@@ -93,7 +93,8 @@ FROM checked WHERE reason IS NOT NULL
 INGEST_CUSTOMER_CSV = f"""
 WITH {_CHECKED},
 records AS (
-    SELECT line_id, map(list(column_name), list(value)) AS record FROM cells GROUP BY line_id)
+    SELECT line_id, map(list(column_name), list(value)) AS record
+    FROM cells JOIN expected USING (file_kind, column_name) GROUP BY line_id)
 SELECT line_id, file_name, file_kind, line_no,
     {", ".join(f"try_cast(record['{name}'] AS {kind}) AS {name}" for name, kind in _TYPES.items())}
 FROM checked JOIN records USING (line_id) WHERE reason IS NULL

@@ -31,7 +31,7 @@ class Output:
 
     def table(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Parquet, with a folder for each value of the ``split_by`` columns."""
-        return self._write(name, rows, "parquet", split_by)
+        return self._write(name, rows, "parquet", split_by, partitionOverwriteMode="static")
 
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
         """CSV files that each start with a header."""

@@ -73,7 +73,12 @@ def stream_daily_risk_counts(
         F.col("churn_probability").alias("probability_sum"),
         F.col("is_late").cast("int").alias("late_count"),
     )
-    run_batches(additions, daily.upsert, output, pace, "update")
+
+    def add(batch: DataFrame, batch_no: int) -> None:
+        # Computed even if the table has it already: a replay must also bring the state up to date.
+        daily.upsert(checkpoint(daily.merge(batch)), batch_no)
+
+    run_batches(additions, add, output, pace, "update")
     return daily.read().selectExpr(
         "scored_day",
         "risk_level",

@@ -5,6 +5,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -56,3 +57,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path) -> None:
     expected = run_sql(sql, data_dir)
     assert result.columns == expected.column_names
     assert_rows(result, rows_of(expected))
+
+
+def average_precision(churn, probability) -> float:
+    """The mean, over churners, of the churner share among the rows that score at least as high."""
+    churn, probability = np.asarray(churn), np.asarray(probability)
+    return float(np.mean([churn[probability >= own].mean() for own in probability[churn == 1]]))

@@ -5,6 +5,7 @@ import pytest
 
 from holdfast.operators import folds, joins, ranges
 from holdfast.session import build_session
+from tests.odd_tables import OddTables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +28,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **OddTables().all())
+
+
 @pytest.fixture
 def large_data_paths(monkeypatch):
     """Lower the size limits until a few rows take the ways that are meant for billions."""
