@@ -68,6 +68,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(name)
         if name == "output_dir":
             command.add_argument("--output-dir", help="default: a new folder in shared storage")
+        if name == "schema":
+            command.add_argument("--schema", help="of the labelled extract, e.g. 'age int, ...'")
         if name == "threshold":
             command.add_argument("--threshold", type=float, default=parameter.default)
         if name in ("costs", "training"):

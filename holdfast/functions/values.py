@@ -6,7 +6,7 @@ Spark keeps NaN apart from null and ranks it above every number. Here NaN always
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -22,6 +22,14 @@ def nan_to_null(name: str) -> Column:
     return F.nanvl(F.col(name), F.lit(None))
 
 
+def without_nan_sql(rows: DataFrame) -> dict[str, str]:
+    """For each column, the shortest SQL that gives its value with NaN as null."""
+    return {
+        name: f"nanvl({quoted(name)}, NULL)" if kind in ("double", "float") else quoted(name)
+        for name, kind in rows.dtypes
+    }
+
+
 def finite_or_null(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
@@ -55,11 +63,3 @@ def utc_day(name: str) -> Column:
 def constant_array(values: Sequence, element_type: str) -> Column:
     """An array literal that reaches Spark in one call, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-
-
-def computed_once(value: Column) -> Column:
-    """An expensive ``value``, behind a one-row generator.
-
-    Spark would otherwise copy the expression into every filter that it pushes past it.
-    """
-    return F.explode(F.array(value))

@@ -66,20 +66,24 @@ class Forest:
 
 @dataclass(frozen=True)
 class Logistic:
-    """Logistic regression that minimises the summed log loss plus ``penalty / 2`` times the
-    squared coefficients, the intercept aside."""
+    """Logistic regression.
 
-    penalty: float = 10.0
+    It minimises the summed log loss plus ``penalty / 2`` times the squared coefficients, the
+    intercept aside. With ``standardise``, coefficients count per standard deviation.
+    """
+
+    penalty: float = 25.0
+    standardise: bool = True
     label: str = LABEL
     max_iterations: int = 100
-    tolerance: float = 1e-6
+    tolerance: float = 1e-4
 
     def fit(self, rows: DataFrame) -> classification.LogisticRegressionModel:
         return classification.LogisticRegression(
             featuresCol=LINEAR_INPUT,
             labelCol=self.label,
             regParam=self.penalty / rows.count(),
-            standardization=False,
+            standardization=self.standardise,
             maxIter=self.max_iterations,
             tol=self.tolerance,
         ).fit(rows)
@@ -97,4 +101,6 @@ def with_probability(
         # observed a DataFrame.
         model._java_obj.setSummary(rows.sparkSession.sparkContext._jvm.scala.Option.empty())
     outputs = {model.probabilityCol: name, model.rawPredictionCol: "", model.predictionCol: ""}
-    return model.transform(rows, outputs).withColumn(name, vector_to_array(F.col(name))[1])
+    # A model that has seen no churner knows only class 0.
+    probability = F.coalesce(F.get(vector_to_array(F.col(name)), 1), F.lit(0.0))
+    return model.transform(rows, outputs).withColumn(name, probability)

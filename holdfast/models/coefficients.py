@@ -13,11 +13,11 @@ from holdfast.functions.values import nan_to_null, quoted
 from holdfast.models.classifiers import Logistic, with_probability
 from holdfast.models.inputs import LINEAR_INPUT
 from holdfast.operators.folds import class_sizes
-from holdfast.operators.importance import DRIVER_LABELS
 from holdfast.operators.frames import constant_rows
+from holdfast.operators.importance import DRIVER_LABELS
 from holdfast.operators.profiling import numeric_profile
 
-PRECISE_FIT = Logistic(penalty=1.0, max_iterations=200, tolerance=1e-10)
+PRECISE_FIT = Logistic(penalty=1.0, standardise=False, max_iterations=200, tolerance=1e-10)
 
 # A fit has converged if no coefficient is further than this from the minimum.
 MAX_DISTANCE = 1e-3
@@ -46,9 +46,8 @@ def driver_coefficients(
         {"term": term, "coefficient": float(coefficient)}
         for term, coefficient in zip([*drivers, "intercept"], fitted - step)
     ]
-    return constant_rows(labelled.sparkSession, terms, "term string, coefficient double").withColumn(
-        "odds_ratio", F.exp("coefficient")
-    )
+    table = constant_rows(labelled.sparkSession, terms, "term string, coefficient double")
+    return table.withColumn("odds_ratio", F.exp("coefficient"))
 
 
 def _standardised(labelled: DataFrame, drivers: Sequence[str]) -> DataFrame:

@@ -6,21 +6,20 @@ treatment, and another reweights the untreated to resemble the treated. It is ri
 model is, provided that the extract holds everything that decided who was treated.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.features import LABEL, Feature, features_of
+from holdfast.features import LABEL
 from holdfast.functions.values import nan_to_null
 from holdfast.models.classifiers import Logistic, with_probability
-from holdfast.models.inputs import LINEAR_INPUT, with_linear_input
+from holdfast.models.inputs import Vectorizer
 from holdfast.models.validation import in_parallel, training_table
 from holdfast.operators.customers import BALANCE
 from holdfast.operators.frames import stack
-from holdfast.operators.profiling import Extent, varying_extents
 
 # No untreated customer stands in for more treated ones than this propensity implies.
 MAX_PROPENSITY = 0.98
@@ -77,14 +76,12 @@ def program_effects(
     one, with a 95% interval; below 0, the program helps. ``churners_saved`` and
     ``deposits_saved`` total it over the treated. Without both groups the estimates are null.
     """
-    extents = varying_extents(labelled, features_of(labelled))
-    estimates = [partial(_estimate, labelled, extents, program) for program in programs]
+    vectorizer = Vectorizer.fit(labelled)
+    estimates = [partial(_estimate, labelled, vectorizer, program) for program in programs]
     return stack(in_parallel(labelled.sparkSession, estimates, len(estimates)))
 
 
-def _with_models(
-    labelled: DataFrame, extents: Mapping[Feature, Extent], program: Program
-) -> DataFrame:
+def _with_models(labelled: DataFrame, vectorizer: Vectorizer, program: Program) -> DataFrame:
     """The eligible rows with their ``propensity`` to be treated and ``baseline`` churn if not."""
     eligible = (
         labelled.where(program.eligible)
@@ -96,9 +93,9 @@ def _with_models(
     if len(sizes) < 2:
         unknown = F.lit(None).cast("double")
         return eligible.withColumns({"propensity": unknown, "baseline": unknown})
-    causes = {f: extent for f, extent in extents.items() if f.name not in program.consequences}
-    rows = with_linear_input(eligible, causes)
-    table = training_table(rows, sum(sizes.values()), LINEAR_INPUT, "treated", "balance")
+    encoded = vectorizer.encode(eligible)
+    causes = vectorizer.linear_vector(encoded, without=program.consequences)
+    table = training_table(encoded.select(LABEL, "treated", "balance", causes), sum(sizes.values()))
     fits = [
         partial(Logistic(label="treated").fit, table),
         partial(Logistic().fit, table.where("treated = 0")),
@@ -107,13 +104,11 @@ def _with_models(
     return with_probability(baseline, with_probability(propensity, table, "propensity"), "baseline")
 
 
-def _estimate(
-    labelled: DataFrame, extents: Mapping[Feature, Extent], program: Program
-) -> DataFrame:
+def _estimate(labelled: DataFrame, vectorizer: Vectorizer, program: Program) -> DataFrame:
     treated, churn, share = F.col("treated") == 1, F.col(LABEL), F.col("share")
     propensity = F.least("propensity", F.lit(MAX_PROPENSITY))
     weight = F.when(treated, 1.0).otherwise(-propensity / (1 - propensity))
-    rows = _with_models(labelled, extents, program).withColumn(
+    rows = _with_models(labelled, vectorizer, program).withColumn(
         "share", weight * (churn - F.col("baseline"))
     )
     treated_rows = F.count_if(treated)

@@ -7,6 +7,7 @@ from holdfast.features import ID, LABEL, MISSING_CATEGORY
 from holdfast.functions.decisions import DEPLOYED_THRESHOLD, Costs, log_loss, sigmoid
 from holdfast.functions.values import above, constant_array
 from holdfast.models.ensemble import TreeEnsemble
+from holdfast.operators.frames import with_costly_column
 from holdfast.operators.retention import COMPLAINTS
 
 
@@ -33,19 +34,24 @@ def staged_loss(
 
 def risk_reasons(model: TreeEnsemble, customers: DataFrame, reasons: int = 3) -> DataFrame:
     """For each row that is more likely to churn than not, the features that push it up most."""
+    rows = model.contributions(customers, [ID], above_log_odds=0.0)
+    # Sorting bare numbers is cheap, so only the few that can place are sorted with their names.
+    largest = F.slice(F.sort_array("contributions", asc=False), 1, reasons)
+    rows = with_costly_column(rows, "last_placed", F.array_min(largest))
+    candidates = F.filter(
+        F.arrays_zip("contributions", constant_array(model.named_features, "string").alias("name")),
+        lambda entry: entry["contributions"] >= F.col("last_placed"),
+    )
     ordered = F.sort_array(
-        F.transform("contributions", lambda c, no: F.struct((-c).alias("pull"), no.alias("no")))
+        F.transform(
+            candidates,
+            lambda e: F.struct((-e["contributions"]).alias("pull"), e["name"].alias("name")),
+        )
     )
-    strongest = F.filter(F.slice(ordered, 1, reasons), lambda entry: entry["pull"] < 0)
     return (
-        model.contributions(customers, [ID], above_log_odds=0.0)
-        .select(ID, F.posexplode(strongest).alias("place", "entry"))
-        .select(
-            ID,
-            (F.col("place") + 1).alias("reason_no"),
-            constant_array(model.named_features, "string")[F.col("entry.no")].alias("feature_name"),
-            (-F.col("entry.pull")).alias("contribution"),
-        )
+        rows.select(ID, F.posexplode(F.slice(ordered, 1, reasons)))
+        .selectExpr(ID, "pos + 1 reason_no", "col.name feature_name", "-col.pull contribution")
+        .where("contribution > 0")
     )
 
 

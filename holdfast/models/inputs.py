@@ -1,15 +1,15 @@
 """From customer rows to the vectors that MLlib learns from."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import FitError
-from holdfast.features import Feature, features_of, numeric, textual
+from holdfast.features import Feature, features_of, numeric, require_columns, textual
+from holdfast.functions.values import quoted
 from holdfast.operators.encoding import OrdinalEncoder, Slot, slot_values, two_sided_slots
 from holdfast.operators.frames import constant_rows
 from holdfast.operators.profiling import Extent, varying_extents
@@ -19,21 +19,23 @@ from holdfast.sources.tables import load
 TREE_INPUT = "_tree_input"
 LINEAR_INPUT = "_linear_input"
 
-HASHED_CATEGORIES = 4_096
+COMMON_CATEGORY_SHARE = 0.02
 _FEATURE_ROW = (
     "no int, name string, is_text boolean, "
     "extent struct<missing_count bigint, varies boolean, minimum double, maximum double>"
 )
 
 
-def slot_vector(slots: list[Slot]) -> Column:
-    return array_to_vector(slot_values(slots))
+def slot_vector(encoded: DataFrame, slots: Sequence[Slot], name: str = TREE_INPUT) -> Column:
+    return array_to_vector(slot_values(encoded, slots)).alias(name)
 
 
 @dataclass(frozen=True)
 class Vectorizer:
-    """Everything that is learned from the labelled table before a model is: the features that
-    vary, their ranges and their category codes. None of it depends on the label."""
+    """The features that vary, their ranges and their category codes.
+
+    None of this depends on the label, so it is learned once from all rows and shared by the folds.
+    """
 
     extents: Mapping[Feature, Extent]
     encoder: OrdinalEncoder
@@ -49,9 +51,34 @@ class Vectorizer:
     def slots(self) -> list[Slot]:
         return two_sided_slots(self.extents)
 
-    def transform(self, customers: DataFrame) -> DataFrame:
-        """The encoded rows with ``TREE_INPUT`` added."""
-        return self.encoder.encode(customers).withColumn(TREE_INPUT, slot_vector(self.slots))
+    def encode(self, customers: DataFrame) -> DataFrame:
+        require_columns(customers, (feature.name for feature in self.extents), "The model's input")
+        return self.encoder.encode(customers)
+
+    def transform(self, customers: DataFrame, *keep: str) -> DataFrame:
+        """``keep`` and the vector ``TREE_INPUT`` of every row."""
+        encoded = self.encode(customers)
+        return encoded.select(*keep, slot_vector(encoded, self.slots))
+
+    def linear_vector(self, encoded: DataFrame, without: Collection[str] = ()) -> Column:
+        """``LINEAR_INPUT``, for models that cannot cope with codes, long tails or stand-ins.
+
+        Numbers go on a logarithmic scale, a gap becomes 0 with a flag of its own, and every
+        common category gets a flag.
+        """
+        features = [feature for feature in self.extents if feature.name not in without]
+        filled = slot_values(encoded, [Slot(feature, 0.0) for feature in numeric(features)])
+        gappy = [Slot(f) for f in numeric(features) if self.extents[f].missing_count]
+        common = self.encoder.common_codes(COMMON_CATEGORY_SHARE)
+        flags = ", ".join(
+            f"{quoted(f.name)} = {code}" for f in textual(features) for code in common[f.name]
+        )
+        values = F.concat(
+            F.transform(filled, lambda value: F.asinh(value)),
+            F.transform(slot_values(encoded, gappy), lambda value: value.isNull().cast("double")),
+            F.expr(f"CAST(array({flags}) AS array<double>)"),
+        )
+        return array_to_vector(values).alias(LINEAR_INPUT)
 
     def save(self, output: Output) -> None:
         listed = [asdict(f) | {"extent": asdict(extent)} for f, extent in self.extents.items()]
@@ -67,20 +94,4 @@ class Vectorizer:
             for row in sorted(listed, key=lambda row: row.no)
         }
         dictionary = load(spark.read.format("parquet"), f"{folder}/categories")
-        return cls(extents, OrdinalEncoder(list(extents), dictionary))
-
-
-def with_linear_input(customers: DataFrame, extents: Mapping[Feature, Extent]) -> DataFrame:
-    """Add ``LINEAR_INPUT``, for models that cannot cope with codes, long tails or stand-ins.
-
-    Numbers go on a logarithmic scale, a gap becomes 0 with a flag of its own, and categories are
-    hashed into indicators. No statistic of the rows enters, so nothing leaks between folds.
-    """
-    values = [f"coalesce(asinh({feature.value_sql}), 0D)" for feature in numeric(extents)]
-    gaps = [f"double(isnull({f.value_sql}))" for f in numeric(extents) if extents[f].missing_count]
-    texts = {f"_category{feature.no}": F.expr(feature.category_sql) for feature in textual(extents)}
-    numbers = F.expr(f"array({', '.join(values + gaps)})").cast("array<double>")
-    rows = customers.withColumns({"_numbers": array_to_vector(numbers), **texts})
-    hasher = FeatureHasher(inputCols=list(texts), outputCol="_texts", numFeatures=HASHED_CATEGORIES)
-    assembler = VectorAssembler(inputCols=["_numbers", "_texts"], outputCol=LINEAR_INPUT)
-    return assembler.transform(hasher.transform(rows)).drop("_numbers", "_texts", *texts)
+        return cls(extents, OrdinalEncoder(textual(extents), dictionary))

@@ -16,7 +16,6 @@ from holdfast.errors import FitError
 from holdfast.features import ID, LABEL
 from holdfast.functions.decisions import Costs, Grid
 from holdfast.models.classifiers import Boosting, Classifier, with_probability
-from holdfast.models.inputs import TREE_INPUT
 from holdfast.operators import ranking
 from holdfast.operators.folds import FOLD
 from holdfast.operators.frames import stack
@@ -62,14 +61,13 @@ def in_parallel[T](spark: SparkSession, fits: Sequence[Callable[[], T]], at_once
             pool.shutdown(cancel_futures=True)
 
 
-def training_table(rows: DataFrame, row_count: int, *inputs: str) -> DataFrame:
-    """Id, label, fold and input vectors in even partitions, checkpointed for all fits to share."""
+def training_table(rows: DataFrame, row_count: int) -> DataFrame:
+    """Labels and input vectors in even partitions, checkpointed for all fits to share."""
     if row_count < 2:
         raise FitError(f"A model cannot be trained on {row_count} rows.")
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(ceil(row_count / MIN_TASK_ROWS), cores), ceil(row_count / MAX_TASK_ROWS))
-    columns = [name for name in (ID, LABEL, FOLD, TREE_INPUT) if name in rows.columns]
-    return checkpoint(rows.select(*columns, *inputs).repartition(tasks))
+    return checkpoint(rows.repartition(tasks))
 
 
 def score_fold(table: DataFrame, name: str, classifier: Classifier, fold: int) -> DataFrame:
@@ -107,7 +105,7 @@ def resumable_scores(table: DataFrame, training: Training, folder: str) -> DataF
     content = F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))
     identity = repr((table.agg(content).first()[0], training.boosting, training.folds))
     saved = Output(f"{folder}/{hashlib.sha256(identity.encode()).hexdigest()[:16]}")
-    finished = finished_folders(spark, saved.folder)
+    finished = set(finished_folders(spark, saved.folder))
 
     def scores_of(fold: int) -> DataFrame:
         name = f"fold-{fold}"

@@ -26,7 +26,7 @@ def with_savings_interval(
 
     def interval(rows: int, fn_saved: int, fp_saved: int) -> np.ndarray:
         kinds = np.array([abs(fn_saved), abs(fp_saved), rows - abs(fn_saved) - abs(fp_saved)])
-        worth = np.array([np.sign(fn_saved) * missed_churner, np.sign(fp_saved) * needless_offer, 0])
+        worth = np.sign([fn_saved, fp_saved, 0]) * [missed_churner, needless_offer, 0]
         drawn = np.random.default_rng(seed).multinomial(rows, kinds / rows, size=redraws)
         return np.quantile(drawn @ worth, tails, method="inverted_cdf").astype(float)
 

@@ -63,7 +63,8 @@ def for_every_feature(
 ) -> DataFrame:
     """Name the rows of ``figures``, one per ``feature_no``, and add those of absent features.
 
-    In an added row the ``counts`` columns are 0 and the others null.
+    In an added row the ``counts`` columns are 0 and the others null. The schema bounds the
+    number of features, and with it the size of the broadcast.
     """
     numbers = [{"feature_no": feature.no} for feature in features]
     everyone = constant_rows(figures.sparkSession, numbers, "feature_no int")

@@ -68,7 +68,7 @@ def class_contrast(labelled: DataFrame) -> DataFrame:
     features = numeric(features_of(labelled))
     cells = number_cells(labelled, features, LABEL).where("value IS NOT NULL")
     figures = (
-        ranking.score_ladder(cells, ["feature_no"], "value")
+        ranking.score_ladder(cells, ["feature_no"], "value", read_once=True)
         .groupBy("feature_no")
         .agg(
             F.sum("churners").alias("churner_values"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.features import ID, LABEL, MISSING_CATEGORY, features_of, require_columns
-from holdfast.functions.values import nan_to_null
+from holdfast.functions.values import nan_to_null, quoted, without_nan_sql
 from holdfast.operators.frames import stack
 from holdfast.operators.joins import salted_lookup
 
@@ -13,8 +13,9 @@ BALANCE = "avg_monthly_balance"
 
 def both_extracts(labelled: DataFrame, scoring: DataFrame) -> DataFrame:
     """The rows of both extracts, told apart by ``dataset``; scoring rows have a null label."""
-    require_columns(scoring, (f.name for f in features_of(labelled)), "The scoring table")
-    return by_dataset(labelled, scoring.drop(LABEL))
+    shared = [ID, *(feature.name for feature in features_of(labelled))]
+    require_columns(scoring, shared, "The scoring table")
+    return by_dataset(labelled, scoring.selectExpr(*map(quoted, shared)))
 
 
 def by_dataset(labelled: DataFrame, scoring: DataFrame) -> DataFrame:
@@ -41,17 +42,18 @@ def id_audit(labelled: DataFrame, scoring: DataFrame) -> DataFrame:
 
     Rows are compared by a 128-bit fingerprint, so the features themselves are never shuffled.
     """
-    cells = []
-    for feature in features_of(labelled):
-        # Spark's hashes skip nulls, which would make (null, 1) look like (1, null).
-        if feature.is_text:
-            cells += [f"isnull({feature.value_sql})", feature.value_sql]
-        else:
-            cells.append(f"coalesce({feature.value_sql}, double('NaN'))")
-    fingerprint = [F.expr(f"xxhash64({half}, {', '.join(cells)}) AS half{half}") for half in (1, 2)]
+    rows = both_extracts(labelled, scoring)
+    values = list(without_nan_sql(rows.drop("dataset", ID, LABEL)).values())
+    # Spark's hashes skip nulls, so without the gaps (null, 1) would look like (1, null).
+    gaps = [f"isnull({value})" for value in values]
     versions = (
-        both_extracts(labelled, scoring)
-        .select(ID, LABEL, (F.col("dataset") == "labelled").alias("is_labelled"), *fingerprint)
+        rows.selectExpr(
+            ID,
+            LABEL,
+            "dataset = 'labelled' AS is_labelled",
+            f"xxhash64({', '.join(values)}) AS half1",
+            f"xxhash64({', '.join(gaps + values)}) AS half2",
+        )
         .groupBy(ID, "half1", "half2")
         .agg(
             F.expr("count_if(is_labelled) AS labelled_rows"),

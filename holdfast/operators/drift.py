@@ -7,13 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.features import Feature, features_of, require_columns
-from holdfast.operators.cells import (
-    feature_name,
-    for_every_feature,
-    number_cells,
-    per_feature,
-    text_cells,
-)
+from holdfast.operators.cells import for_every_feature, number_cells, per_feature, text_cells
 from holdfast.operators.frames import stack
 from holdfast.operators.profiling import Extent, extents
 from holdfast.operators.ranges import running_counts
@@ -33,13 +27,10 @@ def stability_index(
         [labelled.withColumn("is_old", F.lit(True)), scoring.withColumn("is_old", F.lit(False))]
     )
     buckets = stack([_number_buckets(both, features, quantiles), _text_buckets(both, features)])
-    shares = buckets.withColumns(
-        {
-            side: F.greatest(F.try_divide(side, rows.agg(F.count("*")).scalar()), F.lit(least_share))
-            for side, rows in (("old", labelled), ("new", scoring))
-        }
-    )
-    index = shares.groupBy("feature_no").agg(
+    for side, rows in (("old", labelled), ("new", scoring)):
+        share = F.try_divide(side, rows.agg(F.count("*")).scalar())
+        buckets = buckets.withColumn(side, F.greatest(share, F.lit(least_share)))
+    index = buckets.groupBy("feature_no").agg(
         F.count("*").alias("buckets"),
         F.expr("sum((new - old) * ln(new / old)) AS stability_index"),
     )
@@ -65,7 +56,8 @@ def _number_buckets(both: DataFrame, features: Sequence[Feature], quantiles: int
         "new": F.expr("count_if(NOT is_old)"),
         "ranked": F.expr("count_if(is_old AND value IS NOT NULL)"),
     }
-    ladder = running_counts(number_cells(both, features, "is_old"), ["feature_no"], "value", counts)
+    cells = number_cells(both, features, "is_old")
+    ladder = running_counts(cells, ["feature_no"], "value", counts, read_once=True)
     passed = F.expr(f"{quantiles} * (ranked_so_far - ranked) div greatest(ranked_total, 1)")
     bucket = F.when(F.col("value").isNotNull(), F.least(passed, F.lit(quantiles - 1)))
     return (
@@ -102,11 +94,13 @@ class Coverage:
         known = self.texts.withColumn("is_covered", F.lit(True))
         key = ["feature_no", "value"]
         texts = text_cells(customers, features).groupBy(key).count().join(known, key, "left")
-        return stack(
+        figures = stack(
             cells.groupBy("feature_no").agg(
                 F.expr("sum(count) AS row_count"),
                 F.expr("sum(IF(value IS NULL, count, 0)) AS missing_count"),
                 F.expr("sum(IF(value IS NULL OR is_covered, 0, count)) AS novel_count"),
             )
             for cells in (numbers, texts)
-        ).select(feature_name(features), "row_count", "missing_count", "novel_count")
+        )
+        counts = ["row_count", "missing_count", "novel_count"]
+        return for_every_feature(figures, features, counts).drop("feature_no")

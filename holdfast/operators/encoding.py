@@ -8,76 +8,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.features import ID, UNSEEN_CODE, Feature, require_columns, textual
-from holdfast.functions.values import quoted
+from holdfast.functions.values import constant_array, quoted, without_nan_sql
 from holdfast.operators import joins
 from holdfast.operators.cells import category_cells, feature_name
 from holdfast.operators.profiling import Extent
 from holdfast.operators.ranges import running_counts
 from holdfast.workspace import checkpoint
 
+SHORT_LIST_BYTES = 16 * 1024
+
 
 def category_dictionary(customers: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """Number the categories of each text feature from 0, in Unicode code point order."""
     counts = {"row_count": F.count("*"), "categories": F.lit(1)}
-    ladder = running_counts(category_cells(customers, features), ["feature_no"], "category", counts)
+    cells = category_cells(customers, features)
+    ladder = running_counts(cells, ["feature_no"], "category", counts, read_once=True)
     code = (F.col("categories_so_far") - 1).cast("int")
     return ladder.select(feature_name(features), "category", code.alias("code"), "row_count")
 
 
 @dataclass(frozen=True)
-class OrdinalEncoder:
-    """A list of features and the dictionary of its text features, which can be of any size."""
+class Slot:
+    """One element of a model's input: a text's code, or a number with a stand-in for its gaps."""
 
-    features: Sequence[Feature]
-    dictionary: DataFrame
+    feature: Feature
+    stand_in: float | None = None
 
     @classmethod
-    def fit(cls, customers: DataFrame, features: Sequence[Feature]) -> "OrdinalEncoder":
-        return cls(features, checkpoint(category_dictionary(customers, features)))
-
-    def encode(self, customers: DataFrame) -> DataFrame:
-        """Replace every text feature by its code; all rows and other columns stay as they are."""
-        require_columns(customers, (f.name for f in self.features), "The table to encode")
-        texts = textual(self.features)
-        coded = customers.selectExpr("*", *(f"{f.category_sql} AS _text{f.no}" for f in texts))
-        for feature in texts:
-            codes = self.dictionary.where(F.col("feature_name") == feature.name).selectExpr(
-                f"category AS _text{feature.no}", f"code AS _code{feature.no}"
-            )
-            size = self._dictionary_bytes.get(feature.name, 0)
-            coded = joins.lookup(coded, codes, f"_text{feature.no}", size)
-        replaced = {f.name: f"coalesce(_code{f.no}, {UNSEEN_CODE}) AS " for f in texts}
-        return coded.selectExpr(*(replaced.get(n, "") + quoted(n) for n in customers.columns))
+    def low(cls, feature: Feature, extent: Extent) -> "Slot":
+        return cls(feature, extent.minimum - 1)
 
-    @cached_property
-    def _dictionary_bytes(self) -> dict[str, int]:
-        size = F.sum(F.octet_length("category") + joins.ROW_OVERHEAD_BYTES)
-        return dict(self.dictionary.groupBy("feature_name").agg(size).collect())
-
-
-@dataclass(frozen=True)
-class Slot:
-    """One number of a model's input: an encoded feature, and what stands in if it is missing."""
-
-    feature_name: str
-    stand_in: float | None = None
+    @classmethod
+    def high(cls, feature: Feature, extent: Extent) -> "Slot":
+        return cls(feature, extent.maximum + 1)
 
 
-def slot_values(slots: Sequence[Slot]) -> Column:
-    """The slots of an encoded row as an array of doubles."""
+def slot_values(encoded: DataFrame, slots: Sequence[Slot]) -> Column:
+    """The slots of a row whose text is already coded, as an array of doubles."""
+    present = without_nan_sql(encoded)
     values = []
     for slot in slots:
-        value = f"nanvl(CAST({quoted(slot.feature_name)} AS DOUBLE), NULL)"
+        value = f"double({present[slot.feature.name]})"
         values.append(value if slot.stand_in is None else f"coalesce({value}, {slot.stand_in!r}D)")
-    return F.expr(f"array({', '.join(values)})").cast("array<double>")
-
-
-def low_slot(feature: Feature, extent: Extent) -> Slot:
-    return Slot(feature.name, extent.minimum - 1)
-
-
-def high_slot(feature: Feature, extent: Extent) -> Slot:
-    return Slot(feature.name, extent.maximum + 1)
+    return F.expr(f"CAST(array({', '.join(values)}) AS array<double>)")
 
 
 def two_sided_slots(extents: Mapping[Feature, Extent]) -> list[Slot]:
@@ -90,14 +63,72 @@ def two_sided_slots(extents: Mapping[Feature, Extent]) -> list[Slot]:
     slots = []
     for feature, extent in extents.items():
         if feature.is_text:
-            slots.append(Slot(feature.name))
+            slots.append(Slot(feature))
             continue
-        slots.append(low_slot(feature, extent))
+        slots.append(Slot.low(feature, extent))
         if extent.missing_count:
-            slots.append(high_slot(feature, extent))
+            slots.append(Slot.high(feature, extent))
     return slots
 
 
+@dataclass(frozen=True)
+class OrdinalEncoder:
+    """Text features and their dictionary, which can be of any size."""
+
+    texts: Sequence[Feature]
+    dictionary: DataFrame
+
+    @classmethod
+    def fit(cls, customers: DataFrame, features: Sequence[Feature]) -> "OrdinalEncoder":
+        return cls(textual(features), checkpoint(category_dictionary(customers, features)))
+
+    def encode(self, customers: DataFrame) -> DataFrame:
+        """Replace every text feature by its code; all rows and other columns stay as they are.
+
+        A short list of categories is searched in place, a long one is joined.
+        """
+        require_columns(customers, (f.name for f in self.texts), "The table to encode")
+        rows, codes = customers, {}
+        for feature in self.texts:
+            name, category = feature.name, F.expr(feature.category_sql)
+            if name in self._short_lists:
+                listed = constant_array(self._short_lists[name], "string")
+                codes[name] = (F.array_position(listed, category) - 1).cast("int")
+            else:
+                key, code = f"_text{feature.no}", f"_code{feature.no}"
+                entries = self.dictionary.where(F.col("feature_name") == name).selectExpr(
+                    f"category AS {key}", f"code AS {code}"
+                )
+                rows = joins.lookup(rows.withColumn(key, category), entries, key, self._sizes[name])
+                codes[name] = F.coalesce(code, F.lit(UNSEEN_CODE))
+        return rows.withColumns(codes).selectExpr(*map(quoted, customers.columns))
+
+    def common_codes(self, share: float) -> dict[str, list[int]]:
+        """Per feature, the up to ``1 / share`` codes that have that share of the rows or more."""
+        cells = self.dictionary.agg(F.sum("row_count")).scalar()
+        common = self.dictionary.where(F.col("row_count") * len(self.texts) >= share * cells)
+        codes = {feature.name: [] for feature in self.texts}
+        for name, code in sorted(common.select("feature_name", "code").collect()):
+            codes[name].append(code)
+        return codes
+
+    @cached_property
+    def _sizes(self) -> dict[str, int]:
+        """The bytes that each feature's categories take."""
+        size = F.sum(F.octet_length("category") + joins.ROW_OVERHEAD_BYTES)
+        measured = dict(self.dictionary.groupBy("feature_name").agg(size).collect())
+        return {feature.name: measured.get(feature.name, 0) for feature in self.texts}
+
+    @cached_property
+    def _short_lists(self) -> dict[str, list[str]]:
+        """The categories, in the order of their codes, of the features that have few."""
+        lists = {name: [] for name, size in self._sizes.items() if size <= SHORT_LIST_BYTES}
+        entries = self.dictionary.where(F.col("feature_name").isin(list(lists))).collect()
+        for entry in sorted(entries, key=lambda entry: entry.code):
+            lists[entry.feature_name].append(entry.category)
+        return lists
+
+
 def unseen_categories(
     labelled: DataFrame, scoring: DataFrame, features: Sequence[Feature]
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.features import ID
 from holdfast.functions.risk import RiskBands
 from holdfast.functions.values import is_probability
+from holdfast.operators.frames import stack
 from holdfast.operators.joins import hot_keys
 from holdfast.operators.quality import is_valid_prediction
 from holdfast.operators.ranges import Cuts
@@ -62,15 +63,16 @@ def current_predictions(candidates: DataFrame) -> DataFrame:
 
 def level_migration(feed: DataFrame, bands: RiskBands = RiskBands()) -> DataFrame:
     """How often, and by how many customers, each step between two risk levels was taken."""
-    events = (
-        scored_events(feed)
-        .select(ID, F.unix_micros("scored_at").alias("at"), "event_id", "churn_probability")
-        .distinct()
-        .select(ID, F.struct("at", "event_id").alias("moment"), bands.level().alias("to_level"))
-    )
+    moment = F.struct(F.unix_micros("scored_at").alias("at"), "event_id")
+    events = scored_events(feed).select(ID, moment.alias("moment"), bands.level().alias("to_level"))
+    history = Window.partitionBy(ID, "period").orderBy("at", "event_id")
+    # The copies of an event stand next to each other, so they need no shuffle of their own.
+    follows_another = F.lag("event_id").over(history) != F.col("event_id")
     from_same_level = F.sum("transitions").over(Window.partitionBy("from_level"))
     return (
-        _with_previous_level(events)
+        _in_periods(events)
+        .select(ID, "period", "moment.*", "to_level")
+        .withColumn("from_level", F.when(follows_another, F.lag("to_level").over(history)))
         .where("from_level IS NOT NULL")
         .groupBy("from_level", "to_level")
         .agg(F.count("*").alias("transitions"), F.count_distinct(ID).alias("customers"))
@@ -78,27 +80,24 @@ def level_migration(feed: DataFrame, bands: RiskBands = RiskBands()) -> DataFram
     )
 
 
-def _with_previous_level(events: DataFrame) -> DataFrame:
-    """Add ``from_level``, the level of the customer's event before.
+def _in_periods(events: DataFrame) -> DataFrame:
+    """Add a ``period`` that cuts the history of each very busy account into pieces.
 
-    The history of a very busy account is cut into periods that are ordered apart. Each period is
-    handed the last event of the one before, which comes first there and so starts no step twice.
+    A period is also handed the last event of the one before. That event comes first there, so it
+    starts the step across the cut and ends none.
     """
-    history = [ID]
+    in_one_piece = events.withColumn("period", F.lit(0))
     busy = hot_keys(events, ID)
-    if busy:
-        history.append("period")
-        is_busy = F.col(ID).isin(busy)
-        cuts = Cuts.balancing(events.where(is_busy), "moment")
-        periods = cuts.locate(events.where(is_busy), "moment", "period")
-        next_period = F.lead("period").over(Window.partitionBy(ID).orderBy("period"))
-        handed_on = (
-            periods.groupBy(history)
-            .agg(F.max(F.struct("moment", "to_level")).alias("last"))
-            .select(ID, "last.*", next_period.alias("period"))
-            .where("period IS NOT NULL")
-        )
-        others = events.where(~is_busy).withColumn("period", F.lit(0))
-        events = others.unionByName(periods).unionByName(handed_on)
-    in_order = Window.partitionBy(history).orderBy("moment.at", "moment.event_id")
-    return events.withColumn("from_level", F.lag("to_level").over(in_order))
+    if not busy:
+        return in_one_piece
+    is_busy = F.col(ID).isin(busy)
+    cuts = Cuts.balancing(events.where(is_busy), "moment")
+    periods = cuts.locate(events.where(is_busy).distinct(), "moment", "period")
+    next_period = F.lead("period").over(Window.partitionBy(ID).orderBy("period"))
+    handed_on = (
+        periods.groupBy(ID, "period")
+        .agg(F.max(F.struct("moment", "to_level")).alias("last"))
+        .select(ID, "last.*", next_period.alias("period"))
+        .where("period IS NOT NULL")
+    )
+    return stack([in_one_piece.where(~is_busy), periods, handed_on])

@@ -92,7 +92,7 @@ def _cut(labelled: DataFrame, sizes: Mapping[int, Sequence[int]], seed: int) ->
 
 
 def _with_places(rows: DataFrame) -> DataFrame:
-    """Add each row's exact ``_place`` in its class, given its ``_draw`` and its bucket's ``_start``.
+    """Add each row's exact ``_place`` in its class, from its ``_draw`` and bucket ``_start``.
 
     One customer can hold any share of the rows. Copies are therefore ranked as one row with a
     count, and a customer's differing rows are ranked in blocks by a hash of their content.

@@ -20,6 +20,15 @@ def side_by_side(*records: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, however it is used afterwards.
+
+    Spark copies a plain column's expression into every filter that it pushes past it. It pushes
+    none past a generator, even one that yields a single row.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
 def constant_rows(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:
     """A few rows that are part of the plan, so that no Python worker is started to supply them."""
     array = constant_array(records, f"struct<{schema}>")

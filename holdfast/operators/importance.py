@@ -60,10 +60,10 @@ def with_catalog(ranked: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def built_in_label() -> Column:
+def built_in_label(name: str = "feature_name") -> Column:
     """``readable_label`` for jobs that have no catalog: a known driver's label, else the name."""
     labels = F.create_map(*(F.lit(text) for pair in DRIVER_LABELS.items() for text in pair))
-    return F.coalesce(labels[F.col("feature_name")], "feature_name").alias("readable_label")
+    return F.coalesce(labels[F.col(name)], name).alias("readable_label")
 
 
 def by_group(ranked: DataFrame, catalog: DataFrame) -> DataFrame:

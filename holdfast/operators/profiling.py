@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.features import ID, LABEL, Feature, features_of, numeric, textual
 from holdfast.operators.cells import feature_name, for_every_feature, number_cells, text_cells
 from holdfast.operators.frames import stack
+from holdfast.operators.ranges import running_counts
 
 
 @dataclass(frozen=True)
@@ -110,12 +111,27 @@ def numeric_profile(customers: DataFrame) -> DataFrame:
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             F.avg("value").alias("mean_value"),
-            F.stddev_pop("value").alias("std_value"),
+            # Merging partial moments can leave a constant feature with a trace of spread.
+            F.expr("IF(min(value) = max(value), 0, stddev_pop(value)) AS std_value"),
         )
     )
     return for_every_feature(figures, features, ["value_count"]).drop("feature_no")
 
 
+def exact_percentile(customers: DataFrame, name: str, percent: int) -> float | None:
+    """Of a feature's n ascending values, the one at place ``n * percent / 100``, rounded up."""
+    feature = [feature for feature in features_of(customers) if feature.name == name]
+    reached = value_ladder(customers, feature).where(f"100 * n_so_far >= {percent} * n_total")
+    return reached.agg(F.min("value")).first()[0]
+
+
+def value_ladder(customers: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """Each numeric feature's distinct values, rising, with running totals of their count ``n``."""
+    cells = number_cells(customers, features).where("value IS NOT NULL")
+    is_wide = len(features) > 1
+    return running_counts(cells, ["feature_no"], "value", {"n": F.count("*")}, read_once=is_wide)
+
+
 def approx_distinct_profile(customers: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Estimated cardinality of every column, id and label included, from HyperLogLog sketches.
 

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from holdfast.functions.values import constant_array
+from holdfast.workspace import checkpoint
 
-ROWS_PER_RANGE = 100_000
+ROWS_PER_RANGE = 200_000
 MAX_CUTS = 65_535
+DRAWS_PER_CUT = 8
 
 
 @dataclass(frozen=True)
@@ -38,12 +40,13 @@ class Cuts:
         """
         drawn = (
             rows.select(value)
-            .sample(1 / ROWS_PER_RANGE, seed=0)
+            .sample(min(1.0, DRAWS_PER_CUT / ROWS_PER_RANGE), seed=0)
             .orderBy(F.rand(seed=1))
-            .limit(MAX_CUTS)
-            .agg(F.collect_set(value).alias("cuts"))
+            .limit(DRAWS_PER_CUT * MAX_CUTS)
         )
-        text, size = drawn.select(F.to_json("cuts"), F.size("cuts")).first()
+        ascending = F.sort_array(F.collect_list(value))
+        cuts = F.array_distinct(F.filter(ascending, lambda _, no: (no + 1) % DRAWS_PER_CUT == 0))
+        text, size = drawn.agg(F.to_json(cuts), F.size(cuts)).first()
         array_type = ArrayType(rows.schema[value].dataType)
         return cls(F.sort_array(F.from_json(F.lit(text), array_type)), size)
 
@@ -68,15 +71,21 @@ def running_counts(
     value: str,
     counts: Mapping[str, Column],
     descending: bool = False,
+    read_once: bool = False,
 ) -> DataFrame:
     """One row per group and distinct ``value``, with running totals in the order of the values.
 
     ``counts`` names aggregate expressions. For a name ``n`` the result has ``n`` at the value,
     ``n_so_far`` up to and including it, ``n_total`` over the group, and ``n_next`` at the value
     that follows (null at the last). The ``by`` columns must hold no nulls.
+
+    Choosing the ranges takes a pass of its own. Where ``rows`` are costly to produce,
+    ``read_once`` checkpoints the distinct values and makes that pass over them instead.
     """
-    cuts = Cuts.balancing(rows, value)
     distinct = rows.groupBy(*by, value).agg(*(count.alias(n) for n, count in counts.items()))
+    if read_once:
+        rows = distinct = checkpoint(distinct)
+    cuts = Cuts.balancing(rows, value)
     order = F.desc if descending else F.asc
     if not cuts.size:
         return accumulate(distinct, by, order(value), counts)
@@ -123,10 +132,3 @@ def accumulate(
         *(F.sum(n).over(whole).alias(f"{n}_total") for n in names),
         *(F.lead(n).over(ordered).alias(f"{n}_next") for n in names),
     )
-
-
-def exact_quantile(rows: DataFrame, value: str, parts: int, of: int) -> float | None:
-    """The value at place ``n * parts / of``, rounded up, of the n non-missing ascending values."""
-    ladder = running_counts(rows.select(value).dropna(), [], value, {"rows": F.count("*")})
-    reached = F.col("rows_so_far") * of >= F.col("rows_total") * parts
-    return ladder.where(reached).agg(F.min(value)).first()[0]

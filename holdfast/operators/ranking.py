@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import InputError
 from holdfast.functions.decisions import Costs
 from holdfast.functions.values import constant_array, ratio_or_zero
+from holdfast.operators.frames import numbered
 from holdfast.operators.ranges import Cuts, accumulate, running_counts
 from holdfast.operators.thresholds import BY_MODEL
 
@@ -24,10 +25,13 @@ def _class_counts() -> dict[str, Column]:
 
 
 def score_ladder(
-    scores: DataFrame, by: Sequence[str] = BY_MODEL, score: str = "probability"
+    scores: DataFrame,
+    by: Sequence[str] = BY_MODEL,
+    score: str = "probability",
+    read_once: bool = False,
 ) -> DataFrame:
     """The exact ladder. Any ordered column can serve as the ``score``."""
-    return running_counts(scores, by, score, _class_counts(), descending=True)
+    return running_counts(scores, by, score, _class_counts(), descending=True, read_once=read_once)
 
 
 def sketched_ladder(scores: DataFrame, slices: int = 2_000) -> DataFrame:
@@ -91,9 +95,9 @@ def ranking_metrics(ladder: DataFrame, by: Sequence[str] = BY_MODEL, *more: Colu
     )
 
 
-def grouped_metrics(scores: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+def grouped_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """``ranking_metrics`` straight from scores."""
-    return ranking_metrics(score_ladder(scores, by), by, *more)
+    return ranking_metrics(score_ladder(scores, by), by)
 
 
 def mistakes_at(threshold: float, costs: Costs = Costs()) -> list[Column]:
@@ -111,15 +115,20 @@ def fold_summary(scores: DataFrame) -> DataFrame:
         .groupBy("model_name")
         .agg(
             F.count("*").cast("int").alias("folds"),
-            # A decimal sum does not depend on the order of its terms, so equal models tie exactly.
-            F.avg(F.col("average_precision").cast("decimal(26,24)"))
-            .cast("double")
-            .alias("mean_pr_auc"),
+            F.avg("average_precision").alias("mean_pr_auc"),
             F.stddev_pop("average_precision").alias("std_pr_auc"),
         )
     )
 
 
+def with_model_rank(summary: DataFrame, name: str = "model_rank") -> DataFrame:
+    """Rank a ``fold_summary`` by falling mean, ties by name.
+
+    The last bits of a mean depend on the order in which tasks finish, so they break no tie.
+    """
+    return numbered(summary, name, -F.round("mean_pr_auc", 12), F.col("model_name"))
+
+
 def _with_origin(ladder: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each rung as ``threshold``, ``fp`` and ``tp``, and per group a point that flags nobody."""
     rung = F.expr("struct(probability AS threshold, actives_so_far AS fp, churners_so_far AS tp)")

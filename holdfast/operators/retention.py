@@ -11,7 +11,7 @@ from holdfast.functions.decisions import Costs
 from holdfast.functions.risk import RiskBands
 from holdfast.functions.values import above, is_probability, nan_to_null
 from holdfast.operators.customers import BALANCE, largest_balance
-from holdfast.operators.ranges import exact_quantile
+from holdfast.operators.profiling import exact_percentile
 
 ACTIONS = ("escalate", "deposit_offer", "reengage", "manager_call")
 
@@ -48,7 +48,7 @@ class Portfolio:
 
     @cached_property
     def high_balance(self) -> float | None:
-        return exact_quantile(self.labelled, BALANCE, self.policy.high_value_percentile, 100)
+        return exact_percentile(self.labelled, BALANCE, self.policy.high_value_percentile)
 
     def logs_in_rarely(self) -> Column:
         return F.col(LOGINS) < _double(self.means[LOGINS])
@@ -73,7 +73,8 @@ def peak_probability(predictions: DataFrame) -> DataFrame:
 
 def open_complaints(customers: DataFrame) -> DataFrame:
     """The customers with unresolved complaints, and their largest count."""
-    return customers.where(above(COMPLAINTS, 0)).groupBy(ID).agg(F.max(COMPLAINTS).alias(COMPLAINTS))
+    complaining = customers.where(above(COMPLAINTS, 0))
+    return complaining.groupBy(ID).agg(F.max(COMPLAINTS).alias(COMPLAINTS))
 
 
 def escalations(

@@ -72,7 +72,8 @@ CSV_TYPE_INFERENCE = f"""
 WITH {_FIELDS},
 counted AS (
     SELECT line_id, file_name, column_no, value FROM cells
-    WHERE line_id IN (SELECT line_id FROM data_lines WHERE is_complete AND line_text != header_text))
+    WHERE line_id IN (
+        SELECT line_id FROM data_lines WHERE is_complete AND line_text != header_text))
 SELECT file_name, column_no, column_name, count(value) AS value_count,
     count(line_id) - count(value) AS missing_count, CASE
     WHEN value_count = 0 THEN 'empty'

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.decisions import DEPLOYED_THRESHOLD, Costs
 from holdfast.operators import customers, distributions, ranking
-from holdfast.operators.frames import numbered
 from holdfast.sources.tables import PRODUCTION, Tables
 from holdfast.workspace import checkpoint
 
@@ -41,11 +40,9 @@ def average_precision_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models ranked by mean average precision, with the gap to the model in use."""
     summary = checkpoint(ranking.fold_summary(Tables(spark, data_dir).backtest))
-    mean, model = F.col("mean_pr_auc"), F.col("model_name")
-    in_use = summary.where(model == PRODUCTION).select(mean).scalar()
-    return numbered(summary, "model_rank", -mean, model).withColumn(
-        "gain_over_production", mean - in_use
-    )
+    mean = F.col("mean_pr_auc")
+    in_use = summary.where(F.col("model_name") == PRODUCTION).select(mean).scalar()
+    return ranking.with_model_rank(summary).withColumn("gain_over_production", mean - in_use)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +69,7 @@ def segment_model_quality(spark: SparkSession, data_dir: str, costs: Costs = Cos
     """Each model's average precision and cost of mistakes per customer segment."""
     tables = Tables(spark, data_dir)
     by = ["model_name", "customer_segment"]
-    joined = customers.with_category(tables.backtest, tables.labelled, "customer_segment")
-    scores = checkpoint(joined.select(*by, "churn", "probability"))
-    metrics = ranking.grouped_metrics(scores, by, *ranking.mistakes_at(DEPLOYED_THRESHOLD, costs))
+    scores = customers.with_category(tables.backtest, tables.labelled, "customer_segment")
+    ladder = ranking.score_ladder(scores, by, read_once=True)
+    metrics = ranking.ranking_metrics(ladder, by, *ranking.mistakes_at(DEPLOYED_THRESHOLD, costs))
     return metrics.drop("no_skill", "roc_auc")

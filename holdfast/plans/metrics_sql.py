@@ -55,7 +55,8 @@ FROM scores GROUP BY 1, 2
 CAMPAIGN_GAINS = f"""
 WITH {SCORES}, {CURVE},
 deciles AS (
-    SELECT model_name, decile::INT AS decile, falling[(decile * len(falling) + 9) // 10] AS threshold
+    SELECT model_name, decile::INT AS decile,
+        falling[(decile * len(falling) + 9) // 10] AS threshold
     FROM (SELECT model_name, list(probability ORDER BY probability DESC) AS falling
           FROM scores GROUP BY model_name),
         range(1, 11) AS tenths(decile))

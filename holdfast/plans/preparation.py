@@ -6,7 +6,7 @@ from holdfast.features import ID, LABEL, features_of, numeric, require_columns,
 from holdfast.functions.values import quoted
 from holdfast.operators import encoding, folds, profiling
 from holdfast.operators.customers import both_extracts
-from holdfast.operators.encoding import OrdinalEncoder, Slot, high_slot, low_slot, slot_values
+from holdfast.operators.encoding import OrdinalEncoder, Slot, slot_values
 from holdfast.operators.frames import constant_rows
 from holdfast.sources.sinks import Output
 from holdfast.sources.tables import Tables
@@ -40,9 +40,8 @@ def category_dictionary(
 def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring customers' text features as the codes of the labelled extract; unseen is -1."""
     tables = Tables(spark, data_dir)
-    texts = textual(features_of(tables.labelled))
-    encoded = OrdinalEncoder.fit(tables.labelled, texts).encode(tables.scoring)
-    return encoded.select(ID, *(quoted(feature.name) for feature in texts))
+    encoder = OrdinalEncoder.fit(tables.labelled, features_of(tables.labelled))
+    return encoder.encode(tables.scoring).select(ID, *(quoted(f.name) for f in encoder.texts))
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +59,8 @@ def encoded_feature_matrix(
     varying = list(profiling.varying_extents(tables.labelled, features_of(tables.labelled)))
     names = [{"place": place, "feature_name": f.name} for place, f in enumerate(varying)]
     output.table("feature_names", constant_rows(spark, names, "place int, feature_name string"))
-    values = slot_values([Slot(feature.name) for feature in varying]).alias("features")
     encoded = OrdinalEncoder.fit(tables.labelled, varying).encode(rows)
+    values = slot_values(encoded, [Slot(feature) for feature in varying]).alias("features")
     return output.table("matrix", encoded.select("dataset", ID, LABEL, values), ["dataset"])
 
 
@@ -72,12 +71,12 @@ def missing_dual_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     learned = profiling.varying_extents(tables.labelled, numeric(features_of(tables.labelled)))
     complete = [feature for feature, extent in learned.items() if not extent.missing_count]
     gaps = learned | profiling.extents(tables.scoring, complete)
-    gappy = [(feature, extent) for feature, extent in learned.items() if gaps[feature].missing_count]
+    gappy = [(f, extent) for f, extent in learned.items() if gaps[f].missing_count]
     return rows.select(
         "dataset",
         ID,
-        slot_values([low_slot(*pair) for pair in gappy]).alias("low_values"),
-        slot_values([high_slot(*pair) for pair in gappy]).alias("high_values"),
+        slot_values(rows, [Slot.low(*pair) for pair in gappy]).alias("low_values"),
+        slot_values(rows, [Slot.high(*pair) for pair in gappy]).alias("high_values"),
     )
 
 

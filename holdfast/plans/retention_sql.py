@@ -73,7 +73,8 @@ customers AS (
         bool_or(is_upset) AS manager_call
     FROM judged GROUP BY customer_id),
 choices AS (
-    UNPIVOT (SELECT *, escalate OR deposit_offer OR reengage OR manager_call AS "any" FROM customers)
+    UNPIVOT (
+        SELECT *, escalate OR deposit_offer OR reengage OR manager_call AS "any" FROM customers)
     ON COLUMNS(* EXCLUDE (churned)) INTO NAME rule_name VALUE chosen)
 SELECT rule_name, count(*) FILTER (chosen) AS selected,
     count(*) FILTER (chosen AND churned) AS reached,

@@ -25,7 +25,10 @@ def stored_model_scores(
 
 
 def stored_model_staged_loss(
-    spark: SparkSession, data_dir: str, threshold: float = DEPLOYED_THRESHOLD, costs: Costs = Costs()
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = DEPLOYED_THRESHOLD,
+    costs: Costs = Costs(),
 ) -> DataFrame:
     """How log loss and business cost develop as the stored model's trees are added."""
     tables = Tables(spark, data_dir)

@@ -51,7 +51,9 @@ class KeyedTable:
         parts = []
         for name in finished_folders(self.spark, self.folder):
             if version is None or _version_of(name) <= version:
-                parts = [name] if name.endswith("snapshot") else [*parts, name]
+                parts.insert(0, name)
+                if name.endswith("snapshot"):
+                    break
         return parts
 
     def _scan(self, parts: list[str]) -> DataFrame:

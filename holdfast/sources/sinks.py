@@ -1,13 +1,15 @@
 """Writing a job's outputs, each into a subfolder of its own."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.errors import InputError
 from holdfast.workspace import output_folder
 
+_MARKERS = "_holdfast"
 _KEEP_NULL_KEYS = {"ignoreNullFields": "false"}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -16,8 +18,9 @@ _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace":
 class Output:
     """A job's output folder.
 
-    Writing an output again replaces that subfolder whole and touches nothing else. Writers
-    return what they wrote as read back from storage, so later steps do not compute it again.
+    Writing an output again replaces that subfolder whole and touches nothing else. A subfolder
+    that something else has made is never written to. Writers return what they wrote as read back
+    from storage, so that later steps do not compute it again.
     """
 
     folder: str
@@ -29,6 +32,15 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def claim(self, spark: SparkSession, name: str) -> str:
+        """The path of an output that is about to be written, marked as this library's own."""
+        file_system, marker = _locate(spark, f"{self.folder}/{_MARKERS}/{name}")
+        if not file_system.exists(marker):
+            if file_system.exists(_locate(spark, self.path(name))[1]):
+                raise InputError(f"{self.path(name)} is in the way; choose another output folder.")
+            file_system.mkdirs(marker)
+        return self.path(name)
+
     def table(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Parquet, with a folder for each value of the ``split_by`` columns."""
         return self._write(name, rows, "parquet", split_by, partitionOverwriteMode="static")
@@ -43,7 +55,7 @@ class Output:
 
     def lines(self, name: str, rows: DataFrame) -> None:
         """The single string column of ``rows`` as text files."""
-        rows.write.mode("overwrite").text(self.path(name))
+        rows.write.mode("overwrite").text(self.claim(rows.sparkSession, name))
 
     def json_array(self, name: str, page: DataFrame) -> DataFrame:
         """One JSON array, ordered by the leading columns. Only for results of a fixed size."""
@@ -54,16 +66,21 @@ class Output:
     def _write(
         self, name: str, rows: DataFrame, file_format: str, split_by: Sequence[str] = (), **options
     ) -> DataFrame:
-        path = self.path(name)
+        path = self.claim(rows.sparkSession, name)
         rows.write.save(path, file_format, "overwrite", list(split_by), **options)
         stored = rows.sparkSession.read.load(path, file_format, rows.schema, **options)
         return stored.select(rows.columns) if split_by else stored
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the subfolders of ``parent`` that a write has run to its end in."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    markers = hadoop_path(f"{parent}/*/_SUCCESS")
-    file_system = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = file_system.globStatus(markers) or []
-    return sorted(status.getPath().getParent().getName() for status in found)
+def finished_folders(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The names of the subfolders in which a write has run to its end, in descending order."""
+    file_system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
+    for status in reversed(file_system.globStatus(pattern) or []):
+        yield status.getPath().getParent().getName()
+
+
+def _locate(spark: SparkSession, location: str) -> tuple:
+    """Hadoop's file system and path for a location on any storage that Spark can write to."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path

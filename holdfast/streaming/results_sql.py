@@ -66,6 +66,7 @@ WITH {TUNING}
 SELECT model_name, row_count, churners, tuned.threshold, tuned.cost AS tuned_cost,
     untuned.cost AS default_cost, untuned.cost - tuned.cost AS savings
 FROM tuned JOIN untuned USING (model_name) JOIN (
-    SELECT model_name, count(*) AS row_count, sum(churn)::BIGINT AS churners FROM scores GROUP BY ALL
+    SELECT model_name, count(*) AS row_count, sum(churn)::BIGINT AS churners
+    FROM scores GROUP BY ALL
 ) USING (model_name)
 """

@@ -25,9 +25,9 @@ class Pace:
 def read_stream(tables: Tables, name: str, schema: str, pace: Pace) -> DataFrame:
     """A table as a stream of its files, under the declared schema."""
     load(tables.spark.read.format("parquet").schema(schema), tables.path(name))
-    reader = tables.spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
+    reader = tables.spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
     # A stream takes a folder or a pattern. This pattern matches the table, be it folder or file.
-    return reader.parquet(tables.path(f"{{{name}}}"))
+    return reader.schema(schema).parquet(tables.path(f"{{{name}}}"))
 
 
 def run(writer: DataStreamWriter, output: Output, pace: Pace) -> None:

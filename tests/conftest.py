@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from holdfast.operators import folds, joins, ranges
+from holdfast.operators import deliveries, encoding, folds, joins, ranges
 from holdfast.session import build_session
 from tests.odd_tables import OddTables, write_tables
 
@@ -38,6 +38,9 @@ def large_data_paths(monkeypatch):
     """Lower the size limits until a few rows take the ways that are meant for billions."""
     monkeypatch.setattr(ranges, "ROWS_PER_RANGE", 3)
     monkeypatch.setattr(ranges, "MAX_CUTS", 40)
+    monkeypatch.setattr(ranges, "DRAWS_PER_CUT", 2)
+    monkeypatch.setattr(encoding, "SHORT_LIST_BYTES", 0)
+    monkeypatch.setattr(deliveries, "COMMON_LAYOUTS", 1)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     monkeypatch.setattr(folds, "BUCKET_BITS", 2)

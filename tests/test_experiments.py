@@ -123,7 +123,8 @@ def test_an_offer_to_those_most_at_risk_looks_harmful_until_adjusted(spark):
         effects.Program("offer", "true", "offers > 0", ["offers"]),
         effects.Program("unused", "true", "offers > 9", ["offers"]),
     ]
-    offer, unused = sorted(effects.program_effects(spark.createDataFrame(customers), programs).collect())
+    estimates = effects.program_effects(spark.createDataFrame(customers), programs)
+    offer, unused = sorted(estimates.collect())
     true_effect = (given - without)[offered].mean()
     assert offer.naive_effect > 0.1
     assert offer.effect_low < true_effect < offer.effect_high < 0

@@ -2,6 +2,7 @@ import csv
 import datetime
 import math
 import random
+import re
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -79,8 +80,8 @@ def test_split_fields_keeps_a_very_long_quoted_field_whole(spark):
 @pytest.mark.parametrize(
     ("type_name", "fitting", "unfit"),
     [
-        ("int", [None, "0", "+7", "-2147483648", "007"], ["2147483648", "1.0", " 1", "1\n", "1e3"]),
-        ("bigint", ["9223372036854775807"], ["9223372036854775808", "+", "1L"]),
+        ("int", ["NA", "0", "+7", "-2147483648", "007"], ["2147483648", "1.0", " 1", "1\n", "1e3"]),
+        ("bigint", ["-12", str(2**63 - 1)], [str(2**63), "+", "1L", "1 2", "--1", "1\x7f"]),
         ("double", ["1", "1.", ".5", "-1.5E-3"], [".", "1e", "1d", "0x1p3", "inf", "1e999", "1%"]),
         ("string", ["anything", " "], []),
     ],
@@ -89,3 +90,5 @@ def test_only_plain_spellings_fit_a_numeric_type(spark, type_name, fitting, unfi
     fits = csv_fields.fits(F.col("x"), F.lit(type_name))
     expected = [True] * len(fitting) + [False] * len(unfit)
     assert evaluate(spark, fits, fitting + unfit, "string") == expected
+    assert re.fullmatch(csv_fields.plain_pattern(type_name), fitting[0])
+    assert not any(re.fullmatch(csv_fields.plain_pattern(type_name), field) for field in unfit)

@@ -1,10 +1,12 @@
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from holdfast.errors import InputError
-from holdfast.operators.encoding import OrdinalEncoder
 from holdfast.features import features_of
+from holdfast.operators.encoding import OrdinalEncoder
 from holdfast.plans import preparation, profiling
 from tests.comparing import assert_rows, rows_of
 from tests.odd_tables import OddTables, write_tables
@@ -57,9 +59,8 @@ def test_an_empty_extract_still_has_a_row_per_feature(spark, tmp_path):
 def test_missing_text_is_a_category_and_unseen_text_is_minus_one(spark, either_path):
     schema = "customer_id bigint, `odd name.1` string, day date, flag boolean"
     labelled = spark.createDataFrame([(1, t, None, True) for t in ("b", "a", None)], schema)
-    scoring = spark.createDataFrame([(n, t, None, False) for n, t in enumerate("ac")], schema).union(
-        spark.sql("SELECT 2L, NULL, DATE '2025-01-01', NULL")
-    )
+    rows = [(0, "a", None, False), (1, "c", None, False), (2, None, date(2025, 1, 1), None)]
+    scoring = spark.createDataFrame(rows, schema)
     encoded = OrdinalEncoder.fit(labelled, features_of(labelled)).encode(scoring)
     assert_rows(encoded, [(0, 0, 0, False), (1, -1, 0, False), (2, 2, -1, None)])
 

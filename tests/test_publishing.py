@@ -61,6 +61,14 @@ def test_export_replaces_only_its_own_output_and_loses_no_row(spark, odd_dir, tm
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_folder_that_something_else_made_is_never_replaced(spark, odd_dir, tmp_path):
+    (tmp_path / "predictions").mkdir()
+    (tmp_path / "predictions" / "notes.txt").write_text("someone else's file")
+    with pytest.raises(InputError, match="predictions is in the way"):
+        predictions.export_valid_predictions(spark, odd_dir, str(tmp_path))
+    assert [path.name for path in (tmp_path / "predictions").iterdir()] == ["notes.txt"]
+
+
 def test_json_records_parse_back_to_the_published_values(spark, odd_dir, tmp_path):
     result = predictions.predictions_json_records(spark, odd_dir, str(tmp_path)).collect()
     source = {row.line_no: row for row in Tables(spark, odd_dir).published.collect()}
@@ -90,7 +98,8 @@ def test_a_rerun_leaves_no_risk_level_of_the_run_before(spark, tmp_path):
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         for name, probability in {"first": 0.9, "second": 0.2}.items():
-            data = write_tables(tmp_path / name, published_predictions=published((1, 1, probability)))
+            rows = published((1, 1, probability))
+            data = write_tables(tmp_path / name, published_predictions=rows)
             predictions.risk_bands(spark, data, str(out))
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")

@@ -59,8 +59,7 @@ def test_sketched_metrics_stay_close_wherever_scores_crowd(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "values",
-    [list(np.linspace(0.013, 0.97, 101)), list(np.random.default_rng(0).random(300) ** 4), [0.2] * 3],
+    "values", [np.linspace(0.013, 0.97, 101), np.random.default_rng(0).random(300) ** 4, [0.2] * 3]
 )
 def test_histogram_is_that_of_numpy(spark, values):
     heights, edges = np.histogram(values, bins=50)

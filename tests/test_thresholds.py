@@ -2,7 +2,6 @@ import math
 from itertools import product
 
 import numpy as np
-import pytest
 
 from holdfast.functions.decisions import Costs
 from holdfast.plans import dashboard, thresholds
@@ -23,7 +22,8 @@ PORTFOLIO = scores((1291, 1, 0.9), (11, 1, 0.0315), (1, 0, 0.7), (29, 0, 0.2), (
 
 
 def test_cost_report_of_a_portfolio_worked_out_by_hand(spark, tmp_path):
-    report = thresholds.executive_cost_report(spark, write_tables(tmp_path, holdout_scores=PORTFOLIO))
+    data = write_tables(tmp_path, holdout_scores=PORTFOLIO)
+    report = thresholds.executive_cost_report(spark, data)
     assert_rows(
         report.drop("model_name"),
         [
@@ -33,6 +33,26 @@ def test_cost_report_of_a_portfolio_worked_out_by_hand(spark, tmp_path):
     )
 
 
+def test_cards_show_the_figures_of_that_portfolio(spark, tmp_path):
+    node = {"tree_no": 0, "node_no": 0, "feature_name": "escalation_count", "split_gain": 2.0}
+    data = write_tables(
+        tmp_path,
+        holdout_scores=PORTFOLIO,
+        labelled_customers=PORTFOLIO,
+        scoring_customers=[],
+        published_predictions=[{"churn_prediction": None}],
+        model_nodes=[node, node | {"feature_name": "age", "split_gain": 1.0}],
+    )
+    assert rows_of(dashboard.dashboard_cards(spark, data)) == [
+        (1, "Average precision", "0.99981", "mean of 1 folds"),
+        (2, "F1 when tuned", "0.98861", "at threshold 0.0310"),
+        (3, "Cost savings", "96.6%", "from INR 440,500 to INR 15,000"),
+        (4, "Top churn driver", "Complaint Escalations", "66.7% of the model's importance"),
+        (5, "Predicted churners", "0", None),
+        (6, "Labelled customers", "8,101", "97 features, 16.1% churn"),
+    ]
+
+
 def test_smallest_of_equally_cheap_thresholds_is_stored_with_its_costs(spark, tmp_path):
     data = write_tables(tmp_path, holdout_scores=scores((1, 1, 0.7), (3, 0, 0.8), (1, 0, 0.2)))
     out = str(tmp_path / "out")

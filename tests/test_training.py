@@ -37,7 +37,7 @@ def planted_customers(rows: int, seed: int = 0) -> pd.DataFrame:
     return customers.assign(churn=leaves.astype(int))
 
 
-def test_standard_run_is_accurate_and_its_report_follows_from_its_scores(spark, data_root, tmp_path):
+def test_standard_run_is_accurate_and_reports_what_its_scores_give(spark, data_root, tmp_path):
     data = str(data_root / "sf0.01")
     report = training.training_run_report(spark, data, str(tmp_path)).first()
     scores = pd.read_parquet(tmp_path / "oof_scores")
@@ -92,7 +92,7 @@ def test_whole_run_on_csv_reports_its_steps_and_saves_a_usable_model(spark, tmp_
     truth = planted_customers(90, seed=1)
     truth.drop(columns="churn").iloc[:, ::-1].to_csv(scoring, index=False)
     result = training.train_and_publish(spark, labelled, scoring, out, QUICK)
-    assert result.toPandas().sort_values("customer_id").churn_prediction.tolist() == list(truth.churn)
+    assert list(result.toPandas().sort_values("customer_id").churn_prediction) == list(truth.churn)
 
     report = json.loads(next((tmp_path / "out" / "report").glob("part-*")).read_text())
     assert (report["labelled_rows"], report["labelled_columns"]) == (400, 6)
@@ -163,7 +163,8 @@ def test_restart_trains_only_unfinished_folds_of_the_same_data(spark, tmp_path,
 def test_saved_model_gives_exactly_the_scores_of_the_fitted_one(spark, odd_dir):
     tables = Tables(spark, odd_dir)
     fitted = ChurnModel.fit(tables.labelled, QUICK.boosting).predict(tables.scoring, "customer_id")
-    assert rows_of(training.fit_save_reload_score(spark, odd_dir, training=QUICK)) == rows_of(fitted)
+    reloaded = training.fit_save_reload_score(spark, odd_dir, training=QUICK)
+    assert rows_of(reloaded) == rows_of(fitted)
 
 
 @pytest.mark.parametrize("gaps_churn", [0, 1])
