@@ -25,27 +25,24 @@ class Extent:
 def extents(customers: DataFrame, features: Sequence[Feature]) -> dict[Feature, Extent]:
     """Each feature's ``Extent``, from one pass that shuffles a row per task and feature.
 
-    A feature varies exactly if its minimum is below its maximum, so no distinct count is needed.
+    A feature varies if its minimum is below its maximum, so no distinct count is needed. Texts are
+    compared by a 64-bit hash, because Spark sorts all rows to find the minimum of strings.
     """
-    found = (
-        number_cells(customers, features)
-        .groupBy("feature_no")
-        .agg(
-            F.count_if(F.col("value").isNull()).alias("missing_count"),
-            (F.min("value") < F.max("value")).alias("varies"),
-            F.min("value").alias("minimum"),
-            F.max("value").alias("maximum"),
-        )
+    value = F.col("value")
+    missing_count = F.count_if(value.isNull()).alias("missing_count")
+    hashed = F.when(value.isNotNull(), F.xxhash64(value))
+    numbers, texts = (cells.groupBy("feature_no") for cells in _both_kinds(customers, features))
+    found = stack(
+        [
+            numbers.agg(
+                missing_count,
+                (F.min(value) < F.max(value)).alias("varies"),
+                F.min(value).alias("minimum"),
+                F.max(value).alias("maximum"),
+            ),
+            texts.agg(missing_count, (F.min(hashed) < F.max(hashed)).alias("varies")),
+        ]
     )
-    # The minimum of strings per group would make Spark sort all cells; without groups it does not.
-    texts = [
-        f"struct({f.no} AS feature_no, count_if({f.value_sql} IS NULL) AS missing_count, "
-        f"min({f.value_sql}) < max({f.value_sql}) AS varies)"
-        for f in textual(features)
-    ]
-    if texts:
-        in_one_row = customers.selectExpr(f"array({', '.join(texts)}) AS texts")
-        found = stack([found, in_one_row.select(F.inline("texts"))])
     by_no = {
         row.feature_no: Extent(row.missing_count, bool(row.varies), row.minimum, row.maximum)
         for row in found.collect()

@@ -39,13 +39,13 @@ def sketched_ladder(scores: DataFrame, slices: int = 2_000) -> DataFrame:
 
     Its edges are quantiles of each model's churner scores, so they follow the scores wherever
     these crowd. A score on an edge is a rung of its own, which keeps large ties exact. Any other
-    rung holds about ``1 / slices`` of the churners at most, and only their order is lost.
+    rung holds at most ``2 / slices`` of the churners, and only their order is lost.
     """
     shares = constant_array([k / slices for k in range(slices + 1)], "double")
     edges = (
         scores.where(F.col("churn") == 1)
         .groupBy(*BY_MODEL)
-        .agg(F.percentile_approx("probability", shares, 5 * slices).alias("edges"))
+        .agg(F.percentile_approx("probability", shares, 2 * slices).alias("edges"))
         .select(F.explode(F.array_distinct("edges")))
         .take(MAX_SKETCH_EDGES + 1)
     )

@@ -5,15 +5,28 @@ from holdfast.plans.common_sql import (
     IMPORTANCE,
     NULL_CELLS,
     OUTCOME,
-    TUNING,
     number,
     precision_by,
     risk_level,
 )
 from holdfast.plans.stored_model_sql import TOP_DRIVERS
 
+
+def _in_use(steps: int) -> str:
+    """The scores of the model in use, and its outcomes over a grid, also if it has no scores."""
+    return f"""
+scores AS (
+    SELECT * FROM holdout_scores WHERE model_name = 'production' AND probability BETWEEN 0 AND 1),
+sweep AS (
+    SELECT threshold, {OUTCOME}
+    FROM (SELECT k * (1 / {steps}) AS threshold FROM generate_series(0, {steps}) AS steps(k))
+    LEFT JOIN scores ON true GROUP BY threshold),
+tuned AS (SELECT * FROM sweep ORDER BY cost, threshold LIMIT 1),
+untuned AS (SELECT * FROM sweep WHERE threshold = 0.5)"""
+
+
 DASHBOARD_SUMMARY = f"""
-WITH {TUNING}, {IMPORTANCE},
+WITH {_in_use(1000)}, {IMPORTANCE},
 published AS (
     SELECT count(*) AS pred_rows, count(*) FILTER (churn_prediction = 1) AS pred_churners,
         count(*) FILTER (churn_prediction = 0) AS pred_active, {NULL_CELLS} AS null_count
@@ -24,18 +37,17 @@ SELECT (SELECT count(*) FROM labelled_customers) AS train_rows,
     (SELECT 100 * avg(churn) FROM labelled_customers) AS churn_rate_train,
     100 * pred_churners / nullif(pred_churners + pred_active, 0) AS churn_rate_pred,
     pred_churners, pred_active,
-    (SELECT avg(average_precision) FROM ({precision_by("model_name, fold")})
-     WHERE model_name = 'production') AS pr_auc,
+    (SELECT avg(average_precision) FROM ({precision_by("fold")})) AS pr_auc,
     untuned.f1 AS f1_default, tuned.f1 AS f1_optimized, tuned.threshold,
     untuned.cost AS cost_default, tuned.cost AS cost_optimized,
     untuned.cost - tuned.cost AS cost_savings,
     100 * cost_savings / nullif(untuned.cost, 0) AS cost_savings_pct,
     (SELECT feature_name FROM importance WHERE driver_rank = 1) AS top_driver, null_count
-FROM published, tuned JOIN untuned USING (model_name) WHERE model_name = 'production'
+FROM published, tuned, untuned
 """
 
 DASHBOARD_CHART_DATA = f"""
-WITH {TUNING}, {IMPORTANCE},
+WITH {_in_use(1000)}, {IMPORTANCE},
 shown AS (
     SELECT churn_probability AS p FROM published_predictions WHERE p BETWEEN 0 AND 1),
 span AS (
@@ -57,9 +69,9 @@ UNION ALL
 SELECT 'feature_imp', driver_rank, feature_name, importance, NULL
 FROM importance WHERE driver_rank <= 10
 UNION ALL
-SELECT 'cost_compare', 1, NULL, cost, threshold FROM untuned WHERE model_name = 'production'
+SELECT 'cost_compare', 1, NULL, cost, threshold FROM untuned
 UNION ALL
-SELECT 'cost_compare', 2, NULL, cost, threshold FROM tuned WHERE model_name = 'production'
+SELECT 'cost_compare', 2, NULL, cost, threshold FROM tuned
 """
 
 PREDICTION_LISTING = f"""
@@ -73,12 +85,7 @@ FROM (SELECT *, 100 * churn_probability AS pct FROM published_predictions) QUALI
 """
 
 EVALUATION_FIGURE_DATA = f"""
-WITH scores AS (
-    SELECT * FROM holdout_scores WHERE model_name = 'production' AND probability BETWEEN 0 AND 1),
-{CURVE},
-sweep AS (
-    SELECT threshold, {OUTCOME}
-    FROM scores, (SELECT k * 1e-2 AS threshold FROM range(101) AS steps(k)) GROUP BY threshold)
+WITH {_in_use(100)}, {CURVE}
 SELECT 'class' AS series, churn::DOUBLE AS x, count(*)::DOUBLE AS y, NULL::VARCHAR AS label
 FROM scores GROUP BY churn
 UNION ALL

@@ -5,7 +5,8 @@ from holdfast.plans.common_sql import CELLS, TEXT_NAMES
 _LEARNED = f"""{CELLS},
 cardinalities AS (
     SELECT feature_name, count(DISTINCT value) AS distinct_values
-    FROM cells WHERE dataset = 'labelled' GROUP BY feature_name),
+    FROM features LEFT JOIN (FROM cells WHERE dataset = 'labelled') USING (feature_name)
+    GROUP BY feature_name),
 kept AS (
     SELECT feature_name, row_number() OVER (ORDER BY feature_no)::INT AS kept_no
     FROM cardinalities JOIN features USING (feature_name) WHERE distinct_values > 1),
@@ -42,10 +43,12 @@ FROM texts ANTI JOIN codes USING (feature_name, category) GROUP BY feature_name,
 """
 
 ENCODED_FEATURE_MATRIX = f"""
-WITH {_LEARNED}
-SELECT dataset, customer_id, churn, list(value ORDER BY kept_no) AS features
-FROM (FROM numbers UNION ALL FROM coded) JOIN kept USING (feature_name)
-GROUP BY row_no, dataset, customer_id, churn
+WITH {_LEARNED},
+matrix AS (
+    SELECT row_no, list(value ORDER BY kept_no) AS features
+    FROM (FROM numbers UNION ALL FROM coded) JOIN kept USING (feature_name) GROUP BY row_no)
+SELECT dataset, customer_id, churn, coalesce(features, []) AS features
+FROM extracts LEFT JOIN matrix USING (row_no)
 """
 
 MISSING_DUAL_COLUMNS = f"""

@@ -1,6 +1,6 @@
 """The results of the profiling jobs in DuckDB SQL."""
 
-from holdfast.plans.common_sql import CELLS, auc_by
+from holdfast.plans.common_sql import CELLS, NUMBER_NAMES, auc_by
 
 NULL_PROFILE = f"""
 WITH {CELLS}
@@ -16,7 +16,9 @@ NUMERIC_PROFILE = f"""
 WITH {CELLS}
 SELECT dataset, feature_name, count(value) AS value_count, min(value) AS min_value,
     max(value) AS max_value, avg(value) AS mean_value, stddev_pop(value) AS std_value
-FROM numbers GROUP BY ALL
+FROM (SELECT unnest(['labelled', 'scoring']) AS dataset, feature_name FROM features)
+LEFT JOIN numbers USING (dataset, feature_name)
+WHERE feature_name IN {NUMBER_NAMES} GROUP BY dataset, feature_name
 """
 
 CUSTOMER_ID_AUDIT = f"""
@@ -50,8 +52,8 @@ shares AS (
         greatest(count(*) FILTER (dataset = 'scoring')
             / (SELECT nullif(count(*), 0) FROM scoring_customers), 1e-4) AS b
     FROM bucketed GROUP BY feature_name, bucket)
-SELECT feature_name, count(*) AS buckets, sum((b - a) * ln(b / a)) AS stability_index
-FROM shares GROUP BY feature_name
+SELECT feature_name, count(a) AS buckets, coalesce(sum((b - a) * ln(b / a)), 0) AS stability_index
+FROM features LEFT JOIN shares USING (feature_name) GROUP BY feature_name
 """
 
 _RATES = """count(*) AS row_count, sum(churn)::BIGINT AS churners, avg(churn) AS churn_rate,
@@ -79,7 +81,8 @@ means AS (
     SELECT feature_name, count(value) FILTER (churn = 1) AS churner_values,
         count(value) FILTER (churn = 0) AS active_values,
         avg(value) FILTER (churn = 1) AS churner_mean, avg(value) FILTER (churn = 0) AS active_mean
-    FROM known GROUP BY feature_name)
+    FROM features LEFT JOIN known USING (feature_name)
+    WHERE feature_name IN {NUMBER_NAMES} GROUP BY feature_name)
 SELECT means.*, auc AS feature_auc
 FROM means LEFT JOIN ({auc_by("feature_name", "value", "known")}) USING (feature_name)
 """

@@ -81,7 +81,8 @@ SELECT rule_name, count(*) FILTER (chosen) AS selected,
     count(*) FILTER (churned AND NOT chosen) AS missed,
     reached / nullif(selected, 0) AS precision_score,
     40000 * missed + 500 * (selected - reached) AS cost
-FROM choices GROUP BY rule_name
+FROM (SELECT unnest(['escalate', 'deposit_offer', 'reengage', 'manager_call', 'any']) AS rule_name)
+LEFT JOIN choices USING (rule_name) GROUP BY rule_name
 """
 
 BALANCE_AT_RISK = f"""

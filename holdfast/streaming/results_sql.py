@@ -20,9 +20,9 @@ arrived AS (
         FROM texts AS known WHERE known.dataset = 'labelled'
             AND known.feature_name = texts.feature_name AND known.value = texts.value)
     FROM texts WHERE dataset = 'scoring')
-SELECT feature_name, count(*) AS row_count, count(*) FILTER (is_missing) AS missing_count,
+SELECT feature_name, count(is_missing) AS row_count, count(*) FILTER (is_missing) AS missing_count,
     count(*) FILTER (NOT is_missing AND NOT is_known) AS novel_count
-FROM arrived GROUP BY feature_name
+FROM features LEFT JOIN arrived USING (feature_name) GROUP BY feature_name
 """
 
 DAILY_RISK_COUNTS = f"""

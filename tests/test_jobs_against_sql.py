@@ -16,6 +16,7 @@ from holdfast.plans import (
 )
 from holdfast.streaming import results_sql
 from tests.comparing import assert_matches_sql
+from tests.odd_tables import SCHEMAS, write_tables
 
 JOBS = jobs()
 BATCH_SQL = {
@@ -68,6 +69,22 @@ SIZE_DEPENDENT = [
     "unseen_categories",
 ]
 
+# The jobs that owe a row per feature, rule or grid point even if no input row speaks to it.
+FIXED_SHAPE = [
+    "dashboard_chart_data",
+    "dashboard_summary",
+    "evaluation_figure_data",
+    "feature_churn_contrast",
+    "feature_drift",
+    "feature_roles",
+    "null_profile",
+    "numeric_profile",
+    "prediction_quality_gate",
+    "rule_backtest",
+    "stream_dashboard_kpis",
+    "stream_input_monitor",
+]
+
 
 @pytest.mark.parametrize("name", SQL)
 def test_on_sample_tables(spark, data_root, name):
@@ -83,3 +100,9 @@ def test_on_odd_tables(spark, odd_dir, name):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_on_the_paths_for_large_data(spark, odd_dir, large_data_paths, name):
     assert_matches_sql(JOBS[name](spark, odd_dir), SQL[name], odd_dir)
+
+
+@pytest.mark.parametrize("name", FIXED_SHAPE)
+def test_on_empty_tables(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, **{table: [] for table in SCHEMAS})
+    assert_matches_sql(JOBS[name](spark, data_dir), SQL[name], data_dir)
