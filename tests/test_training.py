@@ -103,6 +103,14 @@ def test_whole_run_on_csv_reports_its_steps_and_saves_a_usable_model(spark, tmp_
     assert rows_of(again) == rows_of(result.drop("threshold"))
 
 
+def test_a_bad_number_in_the_scoring_csv_stops_the_run_before_training(spark, tmp_path):
+    labelled, scoring = str(tmp_path / "labelled.csv"), str(tmp_path / "scoring.csv")
+    planted_customers(1).to_csv(labelled, index=False)
+    planted_customers(1).assign(credit_card_flag="12%").to_csv(scoring, index=False)
+    with pytest.raises(InputError, match="scoring.csv has '12%' where a number belongs"):
+        training.train_and_publish(spark, labelled, scoring)
+
+
 def test_delivered_lines_are_either_scored_or_quarantined(spark, odd_dir, tmp_path):
     result = training.csv_files_to_predictions(spark, odd_dir, str(tmp_path), QUICK)
     accepted = f"FROM ({deliveries_sql.INGEST_CUSTOMER_CSV}) WHERE file_kind = 'scoring'"
