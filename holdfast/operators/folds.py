@@ -10,8 +10,9 @@ their rows are shuffled and ranked; all others know their part from their bucket
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate as running_sums
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from holdfast.errors import InputError
@@ -24,7 +25,8 @@ FOLD = "fold"
 HELD_OUT = 1
 
 BUCKET_BITS = 16
-COPIES_PER_TASK = 50_000
+ROWS_PER_TASK = 50_000
+_BOOKKEEPING = ("_start", "_draw", "_copies")
 
 
 def class_sizes(labelled: DataFrame) -> dict[int, int]:
@@ -61,25 +63,14 @@ def _cut(labelled: DataFrame, sizes: Mapping[int, Sequence[int]], seed: int) ->
     cuts = {label: list(running_sums(parts[:-1])) for label, parts in sizes.items()}
     draw = F.xxhash64(F.lit(seed), ID)
     bucket = _leading_bits(draw)
-
-    counted = labelled.groupBy(LABEL, bucket.alias("bucket")).count()
-    buckets = accumulate(counted, [LABEL], F.asc("bucket"), ["count"]).withColumn(
-        "start", F.col("count_so_far") - F.col("count")
-    )
-    cuts_before = _count_reached(F.col("start") - 1, cuts)
-    cuts_inside = _count_reached(F.col("count_so_far") - 1, cuts) - cuts_before
-    cut_buckets = (
-        buckets.select(LABEL, "bucket", "start", cuts_inside.alias("cuts"))
-        .where("cuts > 0")
-        .collect()
-    )
+    cut_buckets = _buckets_with_cuts(labelled, bucket, cuts)
 
     bucket_start = F.lit(None).cast("bigint")
     bucket_of_cut = {label: [] for label in cuts}
-    for row in cut_buckets:
-        is_there = (F.col(LABEL) == row[LABEL]) & (bucket == row.bucket)
-        bucket_start = F.when(is_there, row.start).otherwise(bucket_start)
-        bucket_of_cut[row[LABEL]] += [row.bucket] * row.cuts
+    for found in cut_buckets:
+        is_there = (F.col(LABEL) == found[LABEL]) & (bucket == found.bucket)
+        bucket_start = F.when(is_there, found.start).otherwise(bucket_start)
+        bucket_of_cut[found[LABEL]] += [found.bucket] * found.cuts
 
     between_cuts = labelled.where(bucket_start.isNull()).withColumn(
         FOLD, 1 + _count_reached(bucket, bucket_of_cut)
@@ -87,32 +78,66 @@ def _cut(labelled: DataFrame, sizes: Mapping[int, Sequence[int]], seed: int) ->
     near_cuts = labelled.where(bucket_start.isNotNull()).withColumns(
         {"_start": bucket_start, "_draw": draw}
     )
-    fold = (1 + _count_reached(F.col("_place"), cuts)).alias(FOLD)
-    return between_cuts.union(_with_places(near_cuts).select(*map(quoted, labelled.columns), fold))
+    tasks = ceil(sum(found.rows for found in cut_buckets) / ROWS_PER_TASK)
+    placed = _places_by_blocks(near_cuts, tasks) if tasks > 1 else _places_by_sorting(near_cuts)
+    folded = placed.withColumn(FOLD, 1 + _count_reached(F.col("_place"), cuts))
+    return between_cuts.union(folded.selectExpr(*map(quoted, between_cuts.columns)))
+
+
+def _buckets_with_cuts(
+    labelled: DataFrame, bucket: Column, cuts: Mapping[int, Sequence[int]]
+) -> list[Row]:
+    """The buckets that hold ``cuts``, with their ``rows`` and the place at which they ``start``."""
+    counted = labelled.groupBy(LABEL, bucket.alias("bucket")).agg(F.count("*").alias("rows"))
+    end = F.col("rows_so_far")
+    start = end - F.col("rows")
+    inside = _count_reached(end - 1, cuts) - _count_reached(start - 1, cuts)
+    return (
+        accumulate(counted, [LABEL], F.asc("bucket"), ["rows"])
+        .select(LABEL, "bucket", "rows", start.alias("start"), inside.alias("cuts"))
+        .where("cuts > 0")
+        .collect()
+    )
+
+
+def _with_tie_break(rows: DataFrame) -> DataFrame:
+    """Add ``_block`` and ``_content``, which order the differing rows of one customer."""
+    # Adding 0 turns -0.0 into 0.0, as grouping does.
+    cells = ", ".join(
+        f"{quoted(name)} + 0" if kind in ("double", "float") else quoted(name)
+        for name, kind in rows.dtypes
+        if name not in _BOOKKEEPING
+    )
+    return rows.withColumn("_content", F.expr(f"to_json(struct({cells}))")).withColumn(
+        "_block", _leading_bits(F.xxhash64("_content"))
+    )
+
 
+def _places_by_sorting(rows: DataFrame) -> DataFrame:
+    """Add each row's exact ``_place`` in its class, from its ``_draw`` and bucket ``_start``."""
+    in_bucket = Window.partitionBy(LABEL, "_start").orderBy("_draw", "_block", "_content")
+    place = F.col("_start") + F.row_number().over(in_bucket) - 1
+    return _with_tie_break(rows).withColumn("_place", place)
 
-def _with_places(rows: DataFrame) -> DataFrame:
-    """Add each row's exact ``_place`` in its class, from its ``_draw`` and bucket ``_start``.
 
-    One customer can hold any share of the rows. Copies are therefore ranked as one row with a
-    count, and a customer's differing rows are ranked in blocks by a hash of their content.
+def _places_by_blocks(rows: DataFrame, tasks: int) -> DataFrame:
+    """The same places for buckets that are too large to sort, as with a very frequent customer.
+
+    Copies are ranked as one row with a count and then written out again by many tasks. Differing
+    rows are ranked block by block.
     """
-    distinct = (
-        rows.groupBy(*map(quoted, rows.columns))
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_content", F.to_json(F.struct("*")))
-        .withColumn("_block", _leading_bits(F.xxhash64("_content")))
-    )
+    counted = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
+    distinct = _with_tie_break(counted)
     block_key = [LABEL, "_start", "_draw", "_block"]
     blocks = distinct.groupBy(block_key).agg(F.sum("_copies").alias("_rows"))
     blocks = accumulate(blocks, [LABEL, "_start"], F.struct("_draw", "_block"), ["_rows"])
     ranked = accumulate(distinct, block_key, F.asc("_content"), ["_copies"]).join(blocks, block_key)
     last = F.expr("_start + _rows_so_far - _rows + _copies_so_far - 1")
     first, piece = last - F.col("_copies") + 1, F.col("_piece")
-    places = F.sequence(piece, F.least(piece + COPIES_PER_TASK - 1, last))
+    places = F.sequence(piece, F.least(piece + ROWS_PER_TASK - 1, last))
     return (
-        ranked.withColumn("_piece", F.explode(F.sequence(first, last, F.lit(COPIES_PER_TASK))))
-        .repartition(shuffle_partitions(rows.sparkSession), piece)
+        ranked.withColumn("_piece", F.explode(F.sequence(first, last, F.lit(ROWS_PER_TASK))))
+        .repartition(min(tasks, shuffle_partitions(rows.sparkSession)), piece)
         .withColumn("_place", F.explode(places))
     )
 

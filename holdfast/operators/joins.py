@@ -49,6 +49,12 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     )
 
 
+def size_of(table: DataFrame) -> int:
+    """About how many bytes a table would take as the broadcast side of a join."""
+    row_size = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
+    return table.agg(F.sum(row_size)).first()[0] or 0
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, size: int | None = None) -> DataFrame:
     """Left-join a table that has one row per ``key`` and is usually small.
 
@@ -57,8 +63,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, size: int | None = None)
     """
     if size is None:
         table = checkpoint(table)
-        row_size = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
-        size = table.agg(F.sum(row_size)).first()[0] or 0
+        size = size_of(table)
     if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, "left")
     return salted_lookup(rows, table, key)

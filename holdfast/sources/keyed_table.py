@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.errors import InputError
 from holdfast.sources.sinks import Output, finished_folders
 
 
@@ -26,11 +27,16 @@ class KeyedTable:
     compact_every: int = 10
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Merge ``rows`` in as ``version``, by default the next. A replay changes nothing."""
+        """Merge ``rows`` in as ``version``, by default the next.
+
+        Repeating the latest version, or version 0 that fills the table, changes nothing.
+        """
         parts = self._live_parts()
         latest = _version_of(parts[-1]) if parts else -1
         if version is None:
             version = latest + 1
+        if 0 < version < latest:
+            raise InputError(f"{self.folder} is past version {version}; its stream has lost track.")
         if version <= latest:
             return
         if len(parts) >= self.compact_every:

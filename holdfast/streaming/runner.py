@@ -9,6 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from holdfast.sources.sinks import Output
 from holdfast.sources.tables import Tables, load
 
+# By default Spark skips a new file whose timestamp is a week behind those it has seen.
+_NEVER_TOO_OLD = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -25,7 +28,9 @@ class Pace:
 def read_stream(tables: Tables, name: str, schema: str, pace: Pace) -> DataFrame:
     """A table as a stream of its files, under the declared schema."""
     load(tables.spark.read.format("parquet").schema(schema), tables.path(name))
-    reader = tables.spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
+    reader = tables.spark.readStream.options(
+        maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_NEVER_TOO_OLD
+    )
     # A stream takes a folder or a pattern. This pattern matches the table, be it folder or file.
     return reader.schema(schema).parquet(tables.path(f"{{{name}}}"))
 

@@ -44,7 +44,7 @@ def large_data_paths(monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     monkeypatch.setattr(folds, "BUCKET_BITS", 2)
-    monkeypatch.setattr(folds, "COPIES_PER_TASK", 7)
+    monkeypatch.setattr(folds, "ROWS_PER_TASK", 7)
 
 
 @pytest.fixture(params=["small_data_paths", "large_data_paths"])

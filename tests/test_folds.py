@@ -51,6 +51,13 @@ def test_listed_folds_are_those_that_training_uses(spark, odd_dir, either_path):
     assert rows_of(stratified_folds(spark, odd_dir)) == rows_of(in_training)
 
 
+def test_size_limits_do_not_change_who_gets_which_fold(spark, odd_dir, monkeypatch):
+    labelled = Tables(spark, odd_dir).labelled
+    sorted_whole = with_folds(labelled)
+    monkeypatch.setattr("holdfast.operators.folds.ROWS_PER_TASK", 2)
+    assert with_folds(labelled).exceptAll(sorted_whole).isEmpty()
+
+
 def test_another_seed_gives_other_folds(spark):
     rows = spark.range(100).selectExpr("id AS customer_id", "int(id % 2) AS churn")
     assert rows_of(with_folds(rows, seed=1)) != rows_of(with_folds(rows, seed=2))

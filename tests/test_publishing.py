@@ -142,8 +142,10 @@ def ones(spark, keys):
 
 def test_keyed_table_ignores_replays_across_compactions(spark, totals):
     assert rows_of(totals.read()) == []
-    for version in (1, 1, 2, 3, 3, 2, 4):
+    for version in (1, 1, 2, 3, 3, 4):
         totals.upsert(ones(spark, version), version)
+    with pytest.raises(InputError, match="is past version 2"):
+        totals.upsert(ones(spark, 2), 2)
     assert rows_of(totals.read()) == [(0, 4), (1, 3), (2, 2), (3, 1)]
     assert rows_of(totals.read(version=2)) == [(0, 2), (1, 1)]
     assert rows_of(totals.read(keys=spark.range(2, 9))) == [(2, 2), (3, 1)]
