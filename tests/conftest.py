@@ -12,6 +12,7 @@ from tests.odd_tables import OddTables, write_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that a day which is taken in the session's zone shows up as wrong.
