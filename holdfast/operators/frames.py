@@ -20,6 +20,15 @@ def side_by_side(*records: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a table that has too few pieces to keep the cores busy, before costly row work.
+
+    A table of any real size has enough pieces and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however it is used afterwards.
 

@@ -7,6 +7,7 @@ from holdfast.functions.decisions import DEPLOYED_THRESHOLD, Costs
 from holdfast.models import explain
 from holdfast.models.ensemble import TreeEnsemble
 from holdfast.operators import importance
+from holdfast.operators.frames import spread
 from holdfast.plans.predictions import publish
 from holdfast.sources.sinks import Output
 from holdfast.sources.tables import Tables
@@ -33,13 +34,13 @@ def stored_model_staged_loss(
     """How log loss and business cost develop as the stored model's trees are added."""
     tables = Tables(spark, data_dir)
     model = TreeEnsemble.from_nodes(tables.model_nodes)
-    return explain.staged_loss(model, tables.labelled, threshold, costs)
+    return explain.staged_loss(model, spread(tables.labelled), threshold, costs)
 
 
 def customer_risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three features that push each high-risk customer's score up most."""
     tables = Tables(spark, data_dir)
-    return explain.risk_reasons(TreeEnsemble.from_nodes(tables.model_nodes), tables.scoring)
+    return explain.risk_reasons(TreeEnsemble.from_nodes(tables.model_nodes), spread(tables.scoring))
 
 
 def complaint_resolution_what_if(spark: SparkSession, data_dir: str) -> DataFrame:

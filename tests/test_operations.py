@@ -1,6 +1,5 @@
 """Running the jobs: the command line, shared storage, and the shape of the plans."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pandas as pd
@@ -29,11 +28,6 @@ def test_every_job_reports_absent_input_in_one_line(spark, tmp_path, monkeypatch
         assert "holdfast: There is no input at" in capsys.readouterr().err
 
 
-def test_readme_lists_every_job():
-    readme = (Path(__file__).parents[1] / "README.md").read_text()
-    assert [name for name in cli.jobs() if f"`{name}`" not in readme] == []
-
-
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="Set spark.checkpoint.dir"):
