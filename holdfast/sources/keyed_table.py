@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from holdfast.errors import InputError
 from holdfast.sources.sinks import Output, finished_folders
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -23,7 +25,7 @@ class KeyedTable:
     spark: SparkSession
     folder: str
     schema: str
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Merge
     compact_every: int = 10
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
@@ -50,7 +52,7 @@ class KeyedTable:
         rows = self._scan(parts)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi")
-        return rows if len(parts) == 1 else self.merge(rows)
+        return rows if len(parts) == 1 else self.merge(rows).select(rows.columns)
 
     def _live_parts(self, version: int | None = None) -> list[str]:
         """The latest snapshot and the changes after it."""
@@ -67,7 +69,7 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
-def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+def summed_by(*keys: str) -> Merge:
     """A ``merge`` that adds up all columns but the keys."""
 
     def merge(rows: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.decisions import Costs
 from holdfast.functions.values import is_probability
-from holdfast.operators.thresholds import STEP_COUNTS, step_counts, tune
-from holdfast.sources.keyed_table import KeyedTable, summed_by
+from holdfast.operators.thresholds import step_counts, tune
+from holdfast.sources.live_tables import LiveTables
 from holdfast.sources.schemas import HOLDOUT_SCORES
 from holdfast.sources.sinks import Output
 from holdfast.sources.tables import Tables
@@ -26,8 +26,7 @@ def stream_threshold_tuning(
     All that is kept of the scores is their number per model, class and grid step.
     """
     output = Output.of(spark, output_dir, "stream_threshold_tuning")
-    merge = summed_by("model_name", "step_no")
-    counts = KeyedTable(spark, output.path("step_counts"), STEP_COUNTS, merge, compact_every=1)
+    counts = LiveTables(spark, output.folder).step_counts
 
     def current_thresholds() -> DataFrame:
         return tune(counts.read(), costs=costs).select("model_name", *_PUBLISHED)

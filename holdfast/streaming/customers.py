@@ -7,14 +7,12 @@ from holdfast.functions.decisions import DEPLOYED_THRESHOLD
 from holdfast.functions.risk import RiskBands
 from holdfast.models.ensemble import TreeEnsemble
 from holdfast.operators.drift import Coverage
-from holdfast.sources.keyed_table import KeyedTable, summed_by
+from holdfast.sources.live_tables import LiveTables
 from holdfast.sources.schemas import PREDICTION_COLUMNS, SCORING_CUSTOMERS
 from holdfast.sources.sinks import Output
 from holdfast.sources.tables import Tables
 from holdfast.streaming.runner import Pace, read_stream, run, run_batches
 
-_INPUT_COUNTS = "feature_name string, row_count bigint, missing_count bigint, novel_count bigint"
-
 
 def stream_score_customers(
     spark: SparkSession,
@@ -39,7 +37,7 @@ def stream_input_monitor(
     """Count, per feature, the arriving values that are missing or that training never covered."""
     tables, output = Tables(spark, data_dir), Output.of(spark, output_dir, "stream_input_monitor")
     coverage = Coverage.of(tables.labelled)
-    counts = KeyedTable(spark, output.path("counts"), _INPUT_COUNTS, summed_by("feature_name"))
+    counts = LiveTables(spark, output.folder).input_counts
     customers = read_stream(tables, "scoring_customers", SCORING_CUSTOMERS, pace)
     run_batches(customers, lambda batch, no: counts.upsert(coverage.check(batch), no), output, pace)
     return counts.read()

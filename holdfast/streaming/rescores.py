@@ -8,8 +8,7 @@ from holdfast.functions.risk import RiskBands
 from holdfast.functions.values import MICROS_PER_HOUR, percentage, utc_day
 from holdfast.operators import feed, retention
 from holdfast.operators.frames import stack
-from holdfast.operators.retention import COMPLAINTS
-from holdfast.sources.keyed_table import KeyedTable, summed_by
+from holdfast.sources.live_tables import LiveTables
 from holdfast.sources.schemas import PREDICTION_FEED
 from holdfast.sources.sinks import Output
 from holdfast.sources.tables import Tables
@@ -18,20 +17,6 @@ from holdfast.workspace import checkpoint
 
 LATE_AFTER_MICROS = MICROS_PER_HOUR
 
-_DAILY = (
-    "scored_day date, risk_level string, event_count bigint, probability_sum double, "
-    "late_count bigint"
-)
-_LATEST = "customer_id bigint, scored_at timestamp, event_id bigint, churn_probability double"
-_ALERTS = (
-    "customer_id bigint, alert_day date, first_scored_at timestamp, peak_probability double, "
-    f"{COMPLAINTS} int"
-)
-_TALLY = (
-    "customers bigint, rescored_customers bigint, pred_churners bigint, pred_active bigint, "
-    "high_risk bigint"
-)
-
 
 def _events(tables: Tables, pace: Pace) -> DataFrame:
     return feed.scored_events(read_stream(tables, "prediction_feed", PREDICTION_FEED, pace))
@@ -58,7 +43,7 @@ def stream_daily_risk_counts(
 ) -> DataFrame:
     """Daily counts of re-scores by risk level; a late event corrects its own day."""
     output = Output.of(spark, output_dir, "stream_daily_risk_counts")
-    daily = KeyedTable(spark, output.path("daily"), _DAILY, summed_by("scored_day", "risk_level"))
+    daily = LiveTables(spark, output.folder).daily_counts
     delay = F.unix_micros("received_at") - F.unix_micros("scored_at")
     events = _events(Tables(spark, data_dir), pace).select(
         "event_id",
@@ -88,30 +73,15 @@ def stream_daily_risk_counts(
     )
 
 
-def _latest_event(events: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("scored_at", "event_id", "churn_probability")).alias("latest")
-    return events.groupBy(ID).agg(latest).select(ID, "latest.*")
-
-
 def stream_current_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """A table of each customer's latest score and risk level."""
     output = Output.of(spark, output_dir, "stream_current_risk")
-    current = KeyedTable(spark, output.path("current"), _LATEST, _latest_event)
+    current = LiveTables(spark, output.folder).current_risk
     events = _events(Tables(spark, data_dir), pace).drop("churn_prediction", "received_at")
-    run_batches(events, current.upsert, output, pace)
-    return current.read().select(
-        ID, "event_id", "scored_at", "churn_probability", RiskBands().level().alias("risk_level")
-    )
-
-
-def _merge_alerts(alerts: DataFrame) -> DataFrame:
-    return alerts.groupBy(ID, "alert_day").agg(
-        F.min("first_scored_at").alias("first_scored_at"),
-        F.max("peak_probability").alias("peak_probability"),
-        F.max(COMPLAINTS).alias(COMPLAINTS),
-    )
+    run_batches(events.withColumn("risk_level", RiskBands().level()), current.upsert, output, pace)
+    return current.read()
 
 
 def stream_complaint_escalations(
@@ -120,7 +90,7 @@ def stream_complaint_escalations(
     """One alert per customer and day on which someone with an open complaint scores high."""
     tables = Tables(spark, data_dir)
     output = Output.of(spark, output_dir, "stream_complaint_escalations")
-    alerts = KeyedTable(spark, output.path("alerts"), _ALERTS, _merge_alerts)
+    alerts = LiveTables(spark, output.folder).alerts
     complaints = checkpoint(retention.open_complaints(tables.scoring))
 
     def raise_alerts(events: DataFrame, batch_no: int) -> None:
@@ -163,8 +133,8 @@ def stream_dashboard_kpis(
     A batch takes its customers' earlier predictions out of the counts and puts the new ones in.
     """
     tables, output = Tables(spark, data_dir), Output.of(spark, output_dir, "stream_dashboard_kpis")
-    current = KeyedTable(spark, output.path("current"), feed.CANDIDATE, feed.current_predictions)
-    tally = KeyedTable(spark, output.path("tally"), _TALLY, summed_by(), compact_every=1)
+    live = LiveTables(spark, output.folder)
+    current, tally = live.current_predictions, live.prediction_tally
     current.upsert(feed.published_candidates(tables.published), version=0)
     tally.upsert(_tally(current.read(version=0)), version=0)
 
