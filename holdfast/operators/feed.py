@@ -92,7 +92,7 @@ def _in_periods(events: DataFrame) -> DataFrame:
         return in_one_piece
     is_busy = F.col(ID).isin(busy)
     cuts = Cuts.balancing(events.where(is_busy), "moment")
-    periods = cuts.locate(events.where(is_busy).distinct(), "moment", "period")
+    periods = events.where(is_busy).distinct().withColumn("period", cuts.below("moment"))
     next_period = F.lead("period").over(Window.partitionBy(ID).orderBy("period"))
     handed_on = (
         periods.groupBy(ID, "period")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from holdfast.functions.values import constant_array
+from holdfast.operators.frames import with_costly_column
 from holdfast.workspace import checkpoint
 
 ROWS_PER_RANGE = 200_000
@@ -45,24 +46,24 @@ class Cuts:
             .limit(DRAWS_PER_CUT * MAX_CUTS)
         )
         ascending = F.sort_array(F.collect_list(value))
-        cuts = F.array_distinct(F.filter(ascending, lambda _, no: (no + 1) % DRAWS_PER_CUT == 0))
+        cuts = F.filter(ascending, lambda _, no: (no + 1) % DRAWS_PER_CUT == 0)
         text, size = drawn.agg(F.to_json(cuts), F.size(cuts)).first()
         array_type = ArrayType(rows.schema[value].dataType)
         return cls(F.sort_array(F.from_json(F.lit(text), array_type)), size)
 
-    def locate(self, rows: DataFrame, value: str, name: str, inclusive: bool = False) -> DataFrame:
-        """Add, as ``name``, the number of cuts below ``value``; 0 for null.
+    def below(self, value: str, inclusive: bool = False) -> Column:
+        """The number of cuts below a value, by binary search; 0 for null.
 
-        With ``inclusive``, cuts equal to the value count too. This is a binary search with one
-        projection per step, which Spark fuses into the surrounding generated code.
+        With ``inclusive``, cuts equal to the value count too.
         """
-        located = rows.withColumn(name, F.lit(0))
-        for bit in reversed(range(self.size.bit_length())):
-            further = F.col(name) + (1 << bit)
-            cut = F.get(self.array, further - 1)
-            passed = cut <= F.col(value) if inclusive else cut < F.col(value)
-            located = located.withColumn(name, F.when(passed, further).otherwise(F.col(name)))
-        return located
+
+        def advance(passed: Column, stride: Column) -> Column:
+            cut = F.try_element_at(self.array, passed + stride)
+            is_passed = cut <= F.col(value) if inclusive else cut < F.col(value)
+            return F.when(is_passed, passed + stride).otherwise(passed)
+
+        strides = [1 << bit for bit in reversed(range(self.size.bit_length()))]
+        return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)
 
 
 def running_counts(
@@ -90,7 +91,7 @@ def running_counts(
     if not cuts.size:
         return accumulate(distinct, by, order(value), counts)
 
-    ranged = cuts.locate(distinct, value, "range_no")
+    ranged = with_costly_column(distinct, "range_no", cuts.below(value))
     range_key = [*by, "range_no"]
     opening = F.max_by if descending else F.min_by
     ranges = ranged.groupBy(*range_key).agg(

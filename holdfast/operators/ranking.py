@@ -54,7 +54,7 @@ def sketched_ladder(scores: DataFrame, slices: int = 2_000) -> DataFrame:
     cuts = Cuts.at({row[0] for row in edges})
     on_edge = F.get(cuts.array, F.col("edges_below")).eqNullSafe(F.col("probability"))
     rungs = (
-        cuts.locate(scores, "probability", "edges_below")
+        scores.withColumn("edges_below", cuts.below("probability"))
         .groupBy(*BY_MODEL, (2 * F.col("edges_below") + on_edge.cast("int")).alias("rung"))
         .agg(*(count.alias(name) for name, count in _class_counts().items()))
     )

@@ -57,8 +57,17 @@ def test_all_thresholds_are_priced_from_one_scan_without_a_join(spark, odd_dir,
 def test_ranges_are_balanced_however_tightly_values_crowd(spark, monkeypatch):
     monkeypatch.setattr(ranges, "ROWS_PER_RANGE", 1_000)
     rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, 0.5D, 0.5D + id * 1e-15) AS value")
-    located = ranges.Cuts.balancing(rows, "value").locate(rows.distinct(), "value", "range_no")
-    assert located.groupBy("range_no").count().agg(F.max("count")).first()[0] < 3_000
+    range_no = ranges.Cuts.balancing(rows, "value").below("value")
+    assert rows.distinct().groupBy(range_no).count().agg(F.max("count")).first()[0] < 3_000
+
+
+def test_running_totals_are_exact_with_the_most_cuts_there_can_be(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "ROWS_PER_RANGE", 1)
+    monkeypatch.setattr(ranges, "DRAWS_PER_CUT", 1)
+    rows = spark.range(100_000).selectExpr("id % 2 AS side", "id")
+    assert ranges.Cuts.balancing(rows, "id").size == ranges.MAX_CUTS
+    ladder = ranges.running_counts(rows, ["side"], "id", {"n": F.count("*")})
+    assert ladder.where("n_so_far = id div 2 + 1 AND n_total = 50000").count() == 100_000
 
 
 def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark):
