@@ -7,7 +7,7 @@ from holdfast.features import ID
 from holdfast.functions.risk import RiskBands
 from holdfast.functions.values import is_probability
 from holdfast.operators.frames import stack
-from holdfast.operators.joins import hot_keys
+from holdfast.operators.joins import HotKeys
 from holdfast.operators.quality import is_valid_prediction
 from holdfast.operators.ranges import Cuts
 
@@ -86,13 +86,12 @@ def _in_periods(events: DataFrame) -> DataFrame:
     A period is also handed the last event of the one before. That event comes first there, so it
     starts the step across the cut and ends none.
     """
-    in_one_piece = events.withColumn("period", F.lit(0))
-    busy = hot_keys(events, ID)
-    if not busy:
-        return in_one_piece
-    is_busy = F.col(ID).isin(busy)
-    cuts = Cuts.balancing(events.where(is_busy), "moment")
-    periods = events.where(is_busy).distinct().withColumn("period", cuts.below("moment"))
+    busy_accounts = HotKeys.of(events, ID)
+    if not busy_accounts:
+        return events.withColumn("period", F.lit(0))
+    marked = busy_accounts.mark(events, ID, "is_busy")
+    busy, calm = (marked.where(which).drop("is_busy") for which in ("is_busy", "NOT is_busy"))
+    periods = busy.distinct().withColumn("period", Cuts.balancing(busy, "moment").below("moment"))
     next_period = F.lead("period").over(Window.partitionBy(ID).orderBy("period"))
     handed_on = (
         periods.groupBy(ID, "period")
@@ -100,4 +99,4 @@ def _in_periods(events: DataFrame) -> DataFrame:
         .select(ID, "last.*", next_period.alias("period"))
         .where("period IS NOT NULL")
     )
-    return stack([in_one_piece.where(~is_busy), periods, handed_on])
+    return stack([calm.withColumn("period", F.lit(0)), periods, handed_on])

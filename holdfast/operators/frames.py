@@ -20,6 +20,15 @@ def side_by_side(*records: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def spare_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames uses."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a table that has too few pieces to keep the cores busy, before costly row work.
 

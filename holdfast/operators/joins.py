@@ -1,8 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.operators.frames import spare_name
 from holdfast.session import shuffle_partitions
 from holdfast.workspace import checkpoint
 
@@ -10,24 +13,45 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 64
 
 HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 1_000
+LISTED_HOT_KEYS = 1_000
 _HITS_TO_BE_HOT = 20
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The non-null keys that a sample puts at ``HOT_KEY_ROWS`` rows or more, largest first.
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of all keys that a sample puts at ``HOT_KEY_ROWS`` rows or more.
 
-    A key that is not listed is still processed in full, only by a single task. Beyond the first
-    ``MAX_HOT_KEYS``, none can hold more than a thousandth of the rows.
+    A few are listed in the plan, and any larger number stays in a frame. They only decide which
+    task sees a row, never a result.
     """
-    hits = (
-        rows.select(key)
-        .sample(min(1.0, _HITS_TO_BE_HOT / HOT_KEY_ROWS), seed=0)
-        .groupBy(key)
-        .agg(F.count(key).alias("_hits"))
-    )
-    hottest = hits.where(F.col("_hits") >= _HITS_TO_BE_HOT).orderBy(F.desc("_hits"))
-    return [row[0] for row in hottest.take(MAX_HOT_KEYS)]
+
+    hashes: list[int] | DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Column | str) -> "HotKeys":
+        hot = (
+            rows.select(F.xxhash64(key).alias("hash"))
+            .sample(min(1.0, _HITS_TO_BE_HOT / HOT_KEY_ROWS), seed=0)
+            .groupBy("hash")
+            .count()
+            .where(F.col("count") >= _HITS_TO_BE_HOT)
+            .select("hash")
+        )
+        listed = hot.orderBy("hash").take(LISTED_HOT_KEYS + 1)
+        if len(listed) <= LISTED_HOT_KEYS:
+            return cls([row.hash for row in listed])
+        hot = checkpoint(hot)
+        return cls(F.broadcast(hot) if size_of(hot) <= MAX_BROADCAST_BYTES else hot)
+
+    def __bool__(self) -> bool:
+        return isinstance(self.hashes, DataFrame) or bool(self.hashes)
+
+    def mark(self, rows: DataFrame, key: Column | str, name: str) -> DataFrame:
+        """Add the new column ``name``: whether the row's key is hot."""
+        if isinstance(self.hashes, list):
+            return rows.withColumn(name, F.xxhash64(key).isin(self.hashes))
+        joined = rows.join(self.hashes.toDF(name), F.xxhash64(key) == F.col(name), "left")
+        return joined.withColumn(name, F.col(name).isNotNull())
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -35,18 +59,17 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
     The rows of a hot key are spread over all tasks, and its table row is copied to each.
     """
-    hot = hot_keys(rows, key)
+    hot = HotKeys.of(rows, key)
     if not hot:
         return rows.join(table, key, "left")
     salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isin(hot)
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn("_salt", salt)
-        .join(table.withColumn("_salt", every_salt), [key, "_salt"], "left")
-        .drop("_salt")
-    )
+    salt = spare_name("salt", rows, table)
+    one_salt = F.when(F.col(salt), F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(F.col(salt), salts - 1).otherwise(0)))
+    table_key = F.col(key).try_cast(rows.schema[key].dataType)
+    copies = hot.mark(table, table_key, salt).withColumn(salt, every_salt)
+    salted = hot.mark(rows, key, salt).withColumn(salt, one_salt)
+    return salted.join(copies, [key, salt], "left").drop(salt)
 
 
 def size_of(table: DataFrame) -> int:

@@ -1,8 +1,8 @@
 """Shared storage for checkpoints, and for the output of jobs that were given no folder."""
 
 import logging
+import os
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,8 @@ log = logging.getLogger(__name__)
 def shared_root(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out. It then works in the folder that the
+    environment variable ``HOLDFAST_WORK_DIR`` names, or else in the session's warehouse.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -23,8 +24,8 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise InputError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="holdfast-"))
-    return context.getCheckpointDir()
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return os.environ.get("HOLDFAST_WORK_DIR") or f"{warehouse}/holdfast-work"
 
 
 def enable_checkpoints(spark: SparkSession) -> None:

@@ -9,8 +9,9 @@ from tests.odd_tables import OddTables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
@@ -26,6 +27,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of the sample tables.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -44,6 +47,7 @@ def large_data_paths(monkeypatch):
     monkeypatch.setattr(deliveries, "COMMON_LAYOUTS", 1)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    monkeypatch.setattr(joins, "LISTED_HOT_KEYS", 1)
     monkeypatch.setattr(folds, "BUCKET_BITS", 2)
     monkeypatch.setattr(folds, "ROWS_PER_TASK", 7)
 
