@@ -1,15 +1,19 @@
 """Writing a job's outputs, each into a subfolder of its own."""
 
+import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import InputError
+from holdfast.sources.storage import Storage
 from holdfast.workspace import output_folder
 
-_MARKERS = "_holdfast"
+_BOOKKEEPING = "_holdfast"
 _KEEP_NULL_KEYS = {"ignoreNullFields": "false"}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -18,12 +22,14 @@ _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace":
 class Output:
     """A job's output folder.
 
-    Writing an output again replaces that subfolder whole and touches nothing else. A subfolder
-    that something else has made is never written to. Writers return what they wrote as read back
-    from storage, so that later steps do not compute it again.
+    An output is written aside and takes its place only once it is complete, so a failed write
+    leaves the earlier one as it was. What an earlier run wrote is then kept in
+    ``_holdfast/_replaced``. A subfolder that something else has made is never touched. Writers
+    return what they wrote as read back from storage, so that later steps do not compute it again.
     """
 
     folder: str
+    _written: set[str] = field(default_factory=set, compare=False, repr=False)
 
     @classmethod
     def of(cls, spark: SparkSession, output_dir: str | None, job: str) -> "Output":
@@ -32,18 +38,26 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def claim(self, spark: SparkSession, name: str) -> str:
-        """The path of an output that is about to be written, marked as this library's own."""
-        file_system, marker = _locate(spark, f"{self.folder}/{_MARKERS}/{name}")
-        if not file_system.exists(marker):
-            if file_system.exists(_locate(spark, self.path(name))[1]):
-                raise InputError(f"{self.path(name)} is in the way; choose another output folder.")
-            file_system.mkdirs(marker)
-        return self.path(name)
+    @contextmanager
+    def replacing(self, spark: SparkSession, name: str) -> Iterator[str]:
+        """A new path to write to, which becomes the output ``name`` if the block ends well."""
+        storage, marker = Storage(spark), self.path(f"{_BOOKKEEPING}/{name}")
+        if storage.exists(self.path(name)) and not storage.exists(marker):
+            raise InputError(f"{self.path(name)} is in the way; choose another output folder.")
+        attempt = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        staged = self.path(f"{_BOOKKEEPING}/_staged/{attempt}")
+        try:
+            yield staged
+        except Exception:
+            storage.discard(staged)
+            raise
+        storage.make_folder(marker)
+        self._swap(storage, name, staged, self.path(f"{_BOOKKEEPING}/_replaced/{attempt}"))
+        spark.catalog.refreshByPath(self.path(name))
 
     def table(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Parquet, with a folder for each value of the ``split_by`` columns."""
-        return self._write(name, rows, "parquet", split_by, partitionOverwriteMode="static")
+        return self._write(name, rows, "parquet", split_by)
 
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
         """CSV files that each start with a header."""
@@ -55,7 +69,8 @@ class Output:
 
     def lines(self, name: str, rows: DataFrame) -> None:
         """The single string column of ``rows`` as text files."""
-        rows.write.mode("overwrite").text(self.claim(rows.sparkSession, name))
+        with self.replacing(rows.sparkSession, name) as staged:
+            rows.write.text(staged)
 
     def json_array(self, name: str, page: DataFrame) -> DataFrame:
         """One JSON array, ordered by the leading columns. Only for results of a fixed size."""
@@ -66,21 +81,22 @@ class Output:
     def _write(
         self, name: str, rows: DataFrame, file_format: str, split_by: Sequence[str] = (), **options
     ) -> DataFrame:
-        path = self.claim(rows.sparkSession, name)
-        rows.write.save(path, file_format, "overwrite", list(split_by), **options)
-        stored = rows.sparkSession.read.load(path, file_format, rows.schema, **options)
+        with self.replacing(rows.sparkSession, name) as staged:
+            rows.write.save(staged, file_format, partitionBy=list(split_by), **options)
+        stored = rows.sparkSession.read.load(self.path(name), file_format, rows.schema, **options)
         return stored.select(rows.columns) if split_by else stored
 
-
-def finished_folders(spark: SparkSession, parent: str) -> Iterator[str]:
-    """The names of the subfolders in which a write has run to its end, in descending order."""
-    file_system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
-    for status in reversed(file_system.globStatus(pattern) or []):
-        yield status.getPath().getParent().getName()
-
-
-def _locate(spark: SparkSession, location: str) -> tuple:
-    """Hadoop's file system and path for a location on any storage that Spark can write to."""
-    context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+    def _swap(self, storage: Storage, name: str, staged: str, replaced: str) -> None:
+        has_earlier = storage.exists(self.path(name))
+        if has_earlier:
+            storage.move(self.path(name), replaced)
+        try:
+            storage.move(staged, self.path(name))
+        except Exception:
+            if has_earlier:
+                storage.move(replaced, self.path(name))
+            raise
+        # A stream publishes after every batch, and need not keep its own superseded records.
+        if name in self._written:
+            storage.discard(replaced)
+        self._written.add(name)
