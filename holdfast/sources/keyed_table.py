@@ -1,71 +1,121 @@
 """A Parquet table with one row per key that takes upserts."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import json
+import uuid
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import InputError
-from holdfast.sources.sinks import Output, finished_folders
+from holdfast.session import shuffle_partitions
+from holdfast.sources.storage import Storage
+from holdfast.workspace import checkpoint
 
 Merge = Callable[[DataFrame], DataFrame]
+# The partition of a row, given the table's number of buckets. It may depend only on the key.
+Split = Callable[[int], Column]
+
+_VERSIONS_PER_FOLDER = 1_000
+
+
+def by_hash(key: str) -> Split:
+    return lambda buckets: F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
+def by_day(day: str) -> Split:
+    return lambda buckets: F.unix_date(day)
+
+
+def unsplit(buckets: int) -> Column:
+    return F.lit(0)
+
+
+@dataclass(frozen=True)
+class _Version:
+    """For each partition, the folders that make it up with their rows at most, oldest first."""
+
+    no: int
+    buckets: int
+    pieces: dict[str, list[tuple[str, int]]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Numbered upserts, each written once into a folder of its own and merged on reading.
+    """Numbered upserts that each write new files for the partitions they touch.
 
     ``merge`` reduces rows to one per key, and must give the same result in one go as in stages.
-    An upsert writes only its own keys; every ``compact_every``-th writes the whole table, which
-    keeps reads short. Finished folders never change, so a stop midway leaves the earlier table
-    readable. Those before the latest ``snapshot`` are no longer read and may be expired.
+    An upsert folds in a partition's older files only while they are at most twice its own size. So
+    its cost follows the batch, and a partition never has more than a few dozen pieces to merge on
+    reading. A version exists once its list of pieces is written, and files never change, so a stop
+    midway leaves the earlier table readable. A new table gets as many buckets as the session has
+    shuffle partitions.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     merge: Merge
-    compact_every: int = 10
+    split: Split = unsplit
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Merge ``rows`` in as ``version``, by default the next.
 
         Repeating the latest version, or version 0 that fills the table, changes nothing.
         """
-        parts = self._live_parts()
-        latest = _version_of(parts[-1]) if parts else -1
+        latest = self._version()
         if version is None:
-            version = latest + 1
-        if 0 < version < latest:
+            version = latest.no + 1
+        if 0 < version < latest.no:
             raise InputError(f"{self.folder} is past version {version}; its stream has lost track.")
-        if version <= latest:
+        if version <= latest.no:
             return
-        if len(parts) >= self.compact_every:
-            rows, parts = self._scan(parts).unionByName(rows), []
-        kind = "changes" if parts else "snapshot"
-        Output(self.folder).table(f"{version:012}-{kind}", self.merge(rows))
+
+        changes, part = checkpoint(self.merge(rows)), self.split(latest.buckets)
+        written, pieces, folded = f"data/{version}-{uuid.uuid4().hex}", latest.pieces, []
+        for name, size in _rows_by_partition(changes, part).items():
+            own = pieces.setdefault(name, [])
+            while own and own[-1][1] <= 2 * size:
+                folded.append(own.pop())
+                size += folded[-1][1]
+            own.append((f"{written}/part={name}", size))
+        if folded:
+            changes = self.merge(self._scan(folded).unionByName(changes))
+        by_part = changes.withColumn("part", part).hint("rebalance", "part")
+        by_part.write.parquet(f"{self.folder}/{written}", partitionBy="part")
+        listing = f"{self.folder}/versions/{version // _VERSIONS_PER_FOLDER:09}/{version:012}.json"
+        done = _Version(version, latest.buckets, pieces)
+        Storage(self.spark).write_text(listing, json.dumps(asdict(done)))
 
     def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table now or as of ``version``; with ``keys``, only the rows that match them."""
-        parts = self._live_parts(version)
-        rows = self._scan(parts)
+        """The table now or as of ``version``.
+
+        With ``keys``, only the rows that match them, and only their partitions are opened.
+        """
+        found = self._version(version)
+        part = self.split(found.buckets)
+        names = found.pieces if keys is None else _rows_by_partition(keys, part)
+        partitions = [found.pieces.get(name, []) for name in names]
+        rows = self._scan(piece for own in partitions for piece in own)
+        columns = rows.columns
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi")
-        return rows if len(parts) == 1 else self.merge(rows).select(rows.columns)
-
-    def _live_parts(self, version: int | None = None) -> list[str]:
-        """The latest snapshot and the changes after it."""
-        parts = []
-        for name in finished_folders(self.spark, self.folder):
-            if version is None or _version_of(name) <= version:
-                parts.insert(0, name)
-                if name.endswith("snapshot"):
-                    break
-        return parts
-
-    def _scan(self, parts: list[str]) -> DataFrame:
-        paths = [f"{self.folder}/{name}" for name in parts]
+        is_merged = partitions and all(len(own) == 1 for own in partitions)
+        return (rows if is_merged else self.merge(rows)).select(columns)
+
+    def _version(self, at_most: int | None = None) -> _Version:
+        """The latest version. However many there are, only their last folder is listed."""
+        storage = Storage(self.spark)
+        for folder in storage.matching(f"{self.folder}/versions/*"):
+            for listing in storage.matching(f"{folder}/*.json"):
+                found = _Version(**json.loads(storage.read_text(listing)))
+                if at_most is None or found.no <= at_most:
+                    return found
+        return _Version(-1, shuffle_partitions(self.spark), {})
+
+    def _scan(self, pieces: Iterable[tuple[str, int]]) -> DataFrame:
+        paths = [f"{self.folder}/{name}" for name, _ in pieces]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
@@ -79,5 +129,5 @@ def summed_by(*keys: str) -> Merge:
     return merge
 
 
-def _version_of(part: str) -> int:
-    return int(part.partition("-")[0])
+def _rows_by_partition(rows: DataFrame, part: Column) -> dict[str, int]:
+    return dict(rows.groupBy(part.cast("string")).count().collect())

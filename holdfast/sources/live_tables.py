@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from holdfast.features import ID
 from holdfast.operators import feed, thresholds
 from holdfast.operators.retention import COMPLAINTS
-from holdfast.sources.keyed_table import KeyedTable, Merge, summed_by
+from holdfast.sources.keyed_table import KeyedTable, by_day, by_hash, summed_by
+from holdfast.sources.storage import Storage
+
+PUBLISHED_BASE = "published_base"
 
 
 @dataclass(frozen=True)
@@ -18,24 +21,39 @@ class LiveTables:
     spark: SparkSession
     folder: str
 
+    def merged_predictions(self) -> DataFrame:
+        """Per customer, the row of ``latest_rescores``, or else the last of ``published_base``."""
+        return feed.current_predictions(self.published_base().union(self.latest_rescores.read()))
+
+    def published_base(self) -> DataFrame:
+        """The valid rows of the published file that was last merged; none before the first."""
+        stored = filter(Storage(self.spark).exists, [f"{self.folder}/{PUBLISHED_BASE}"])
+        return self.spark.read.schema(feed.CANDIDATE).parquet(*stored)
+
+    @property
+    def latest_rescores(self) -> KeyedTable:
+        """Per customer, the latest valid re-score that was merged."""
+        return self._table("latest_rescores", feed.CANDIDATE, feed.current_predictions, by_hash(ID))
+
     @property
     def current_predictions(self) -> KeyedTable:
         """Per customer, the latest valid re-score, or else the published prediction."""
-        return self._table("current_predictions", feed.CANDIDATE, feed.current_predictions)
+        merge = feed.current_predictions
+        return self._table("current_predictions", feed.CANDIDATE, merge, by_hash(ID))
 
     @property
     def prediction_tally(self) -> KeyedTable:
         """One row of counts over ``current_predictions``."""
         schema = """customers bigint, rescored_customers bigint, pred_churners bigint,
             pred_active bigint, high_risk bigint"""
-        return self._table("prediction_tally", schema, summed_by(), compact_every=1)
+        return self._table("prediction_tally", schema, summed_by())
 
     @property
     def current_risk(self) -> KeyedTable:
         """Per customer, the latest event and its risk level."""
         schema = """customer_id bigint, event_id bigint, scored_at timestamp,
             churn_probability double, risk_level string"""
-        return self._table("current_risk", schema, _latest_event)
+        return self._table("current_risk", schema, _latest_event, by_hash(ID))
 
     @property
     def daily_counts(self) -> KeyedTable:
@@ -44,27 +62,33 @@ class LiveTables:
             late_count bigint"""
         return self._table("daily_counts", schema, summed_by("scored_day", "risk_level"))
 
+    @property
+    def counted_events(self) -> KeyedTable:
+        """The events that ``daily_counts`` holds. The copies of an event share its day."""
+        schema = "scored_day date, event_id bigint"
+        return self._table("counted_events", schema, DataFrame.distinct, by_day("scored_day"))
+
     @property
     def alerts(self) -> KeyedTable:
         """Per customer and UTC day, one escalation."""
         schema = f"""customer_id bigint, alert_day date, first_scored_at timestamp,
             peak_probability double, {COMPLAINTS} int"""
-        return self._table("alerts", schema, _merge_alerts)
+        return self._table("alerts", schema, _merge_alerts, by_day("alert_day"))
 
     @property
     def input_counts(self) -> KeyedTable:
         """Per feature, how many arriving values were missing or new."""
         schema = "feature_name string, row_count bigint, missing_count bigint, novel_count bigint"
-        return self._table("input_counts", schema, summed_by("feature_name"), compact_every=1)
+        return self._table("input_counts", schema, summed_by("feature_name"))
 
     @property
     def step_counts(self) -> KeyedTable:
         """Per model and threshold step, the back-test scores of each class."""
         merge = summed_by("model_name", "step_no")
-        return self._table("step_counts", thresholds.STEP_COUNTS, merge, compact_every=1)
+        return self._table("step_counts", thresholds.STEP_COUNTS, merge)
 
-    def _table(self, name: str, schema: str, merge: Merge, **options) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, merge, **options)
+    def _table(self, name: str, *layout) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", *layout)
 
 
 def _latest_event(events: DataFrame) -> DataFrame:

@@ -22,48 +22,40 @@ def _events(tables: Tables, pace: Pace) -> DataFrame:
     return feed.scored_events(read_stream(tables, "prediction_feed", PREDICTION_FEED, pace))
 
 
-def _first_deliveries(events: DataFrame) -> DataFrame:
-    """Each event once, in the batch that first brings it; needs the 'update' output mode.
-
-    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a flood of one
-    event does not land on one task. A batch has a single timestamp, which a replay keeps, so an
-    event is new exactly while its first and last sighting agree. There is no watermark, since an
-    event counts however late it is.
-    """
-    return (
-        events.withColumn("seen_at", F.current_timestamp())
-        .groupBy(events.columns)
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-        .where("is_new")
-    )
-
-
 def stream_daily_risk_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Daily counts of re-scores by risk level; a late event corrects its own day."""
+    """Daily counts of re-scores by risk level; a late event corrects its own day.
+
+    An event counts however late it is, so the ids that were counted are kept in a table by day
+    and not in the executors' memory. A batch looks only at the days of its own events.
+    """
     output = Output.of(spark, output_dir, "stream_daily_risk_counts")
-    daily = LiveTables(spark, output.folder).daily_counts
+    live = LiveTables(spark, output.folder)
+    daily, counted = live.daily_counts, live.counted_events
     delay = F.unix_micros("received_at") - F.unix_micros("scored_at")
     events = _events(Tables(spark, data_dir), pace).select(
         "event_id",
         "churn_probability",
         utc_day("scored_at").alias("scored_day"),
-        (delay > LATE_AFTER_MICROS).alias("is_late"),
-    )
-    additions = _first_deliveries(events).select(
-        "scored_day",
-        RiskBands().level().alias("risk_level"),
-        F.lit(1).alias("event_count"),
-        F.col("churn_probability").alias("probability_sum"),
-        F.col("is_late").cast("int").alias("late_count"),
+        (delay > LATE_AFTER_MICROS).eqNullSafe(True).alias("is_late"),
     )
+    key = ["scored_day", "event_id"]
 
     def add(batch: DataFrame, batch_no: int) -> None:
-        # Computed even if the table has it already: a replay must also bring the state up to date.
-        daily.upsert(checkpoint(daily.merge(batch)), batch_no)
+        arrived = checkpoint(batch.distinct())
+        known = counted.read(batch_no - 1, keys=arrived.select(key))
+        additions = arrived.join(known, key, "left_anti").select(
+            "scored_day",
+            RiskBands().level().alias("risk_level"),
+            F.lit(1).alias("event_count"),
+            F.col("churn_probability").alias("probability_sum"),
+            F.col("is_late").cast("int").alias("late_count"),
+        )
+        daily.upsert(additions, batch_no)
+        counted.upsert(arrived.select(key), batch_no)
 
-    run_batches(additions, add, output, pace, "update")
+    run_batches(events, add, output, pace)
     return daily.read().selectExpr(
         "scored_day",
         "risk_level",

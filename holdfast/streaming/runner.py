@@ -46,15 +46,10 @@ def run(writer: DataStreamWriter, output: Output, pace: Pace) -> None:
 
 
 def run_batches(
-    stream: DataFrame,
-    apply: Callable[[DataFrame, int], None],
-    output: Output,
-    pace: Pace,
-    mode: str = "append",
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], output: Output, pace: Pace
 ) -> None:
     """Call ``apply`` with each batch and its number, from 1.
 
     After a stop, the last batch may come again with the same rows and number.
     """
-    writer = stream.writeStream.outputMode(mode)
-    run(writer.foreachBatch(lambda batch, batch_id: apply(batch, batch_id + 1)), output, pace)
+    run(stream.writeStream.foreachBatch(lambda batch, no: apply(batch, no + 1)), output, pace)
