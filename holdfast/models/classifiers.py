@@ -20,7 +20,7 @@ class Boosting:
     max_depth: int = 6
     learning_rate: float = 0.3
     seed: int = 42
-    max_bins: int = 64
+    max_bins: int = 256
     min_leaf_rows: int = 20
     row_share: float = 1.0
     feature_share: float = 1.0

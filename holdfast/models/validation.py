@@ -6,9 +6,10 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark import inheritable_thread_target
+from pyspark.ml.linalg import Vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,27 +17,33 @@ from holdfast.errors import FitError
 from holdfast.features import ID, LABEL
 from holdfast.functions.decisions import Costs, Grid
 from holdfast.models.classifiers import Boosting, Classifier, with_probability
-from holdfast.operators import ranking
+from holdfast.operators import ranking, thresholds
 from holdfast.operators.folds import FOLD
-from holdfast.operators.frames import stack
-from holdfast.sources.sinks import Output, finished_folders
+from holdfast.operators.frames import digest, stack
+from holdfast.session import storage_bytes
+from holdfast.sources.sinks import Output
+from holdfast.sources.storage import Storage
 from holdfast.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 BOOSTED_TREES = "boosted_trees"
 
-# Boosting passes over the rows once per tree level. Fewer rows per task than the first number
-# are not worth a task; more than the second no longer cache comfortably.
-MIN_TASK_ROWS = 15_000
+# Boosting passes over the rows once per tree level, and every task adds to the cost of a pass. So
+# the tasks grow with the root of the rows, until their rows would no longer cache comfortably.
+ROWS_PER_SQUARED_TASK = 5_000
 MAX_TASK_ROWS = 1_000_000
 
+# What a running fit keeps in the executors' memory for each row, and for each value of its input.
+CACHED_ROW_BYTES = 200
+CACHED_VALUE_BYTES = 12
+
 
 @dataclass(frozen=True)
 class Training:
     """How a churn model is trained and tuned.
 
-    ``parallel_fits`` models are fitted at a time, each with a cached copy of its training rows.
+    Up to ``parallel_fits`` models are fitted at a time, which changes no result.
     """
 
     boosting: Boosting = Boosting()
@@ -50,6 +57,17 @@ class Training:
     def fold_numbers(self) -> range:
         return range(1, self.folds + 1)
 
+    def fits_at_once(self, table: DataFrame) -> int:
+        """As many fits as can each keep their own copy of ``table`` in the executors' memory."""
+        values = max(len(cell) for cell in table.first() if isinstance(cell, Vector))
+        copy_bytes = table.count() * (CACHED_ROW_BYTES + CACHED_VALUE_BYTES * values)
+        return max(1, min(self.parallel_fits, storage_bytes(table.sparkSession) // copy_bytes))
+
+    def tune(self, scores: DataFrame) -> DataFrame:
+        """Each model's cheapest threshold under these costs."""
+        counts = thresholds.step_counts(scores, grid=self.grid)
+        return thresholds.tune(counts, costs=self.costs, grid=self.grid)
+
 
 def in_parallel[T](spark: SparkSession, fits: Sequence[Callable[[], T]], at_once: int) -> list[T]:
     """Submit independent fits side by side; one alone leaves executors idle between its jobs."""
@@ -62,12 +80,25 @@ def in_parallel[T](spark: SparkSession, fits: Sequence[Callable[[], T]], at_once
 
 
 def training_table(rows: DataFrame, row_count: int) -> DataFrame:
-    """Labels and input vectors in even partitions, checkpointed for all fits to share."""
+    """Labels and input vectors, checkpointed for all fits to share.
+
+    MLlib draws its samples partition by partition. Both the partition of a row and its place there
+    follow from the rows alone, so the same rows and seed give the same model on any cluster.
+    """
     if row_count < 2:
         raise FitError(f"A model cannot be trained on {row_count} rows.")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(ceil(row_count / MIN_TASK_ROWS), cores), ceil(row_count / MAX_TASK_ROWS))
-    return checkpoint(rows.repartition(tasks))
+    tasks = ceil(max(sqrt(row_count / ROWS_PER_SQUARED_TASK), row_count / MAX_TASK_ROWS))
+    content, copies, turn = F.xxhash64(*rows.columns), F.col("_copies"), F.col("_turn")
+    # Equal rows are dealt out in turn, since by their hash they would all go to one task.
+    shares = (
+        rows.groupBy(rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(tasks)) - 1)))
+        .repartitionById(tasks, F.pmod(content % tasks + turn, F.lit(tasks)).cast("int"))
+        .sortWithinPartitions(content)
+    )
+    each_copy = F.explode(F.sequence(turn, copies - 1, F.lit(tasks)))
+    return checkpoint(shares.withColumn("_turn", each_copy).select(rows.columns))
 
 
 def score_fold(table: DataFrame, name: str, classifier: Classifier, fold: int) -> DataFrame:
@@ -90,10 +121,14 @@ def fold_fits(
 
 
 def held_out_scores(
-    table: DataFrame, classifiers: Mapping[str, Classifier], folds: Sequence[int], at_once: int
+    table: DataFrame,
+    classifiers: Mapping[str, Classifier],
+    training: Training,
+    folds: Sequence[int] | None = None,
 ) -> DataFrame:
-    """The scores of the given folds under every classifier, told apart by ``model_name``."""
-    return stack(in_parallel(table.sparkSession, fold_fits(table, classifiers, folds), at_once))
+    """The scores of all or the given folds under every classifier, told apart by ``model_name``."""
+    fits = fold_fits(table, classifiers, folds or training.fold_numbers)
+    return stack(in_parallel(table.sparkSession, fits, training.fits_at_once(table)))
 
 
 def resumable_scores(table: DataFrame, training: Training, folder: str) -> DataFrame:
@@ -102,20 +137,18 @@ def resumable_scores(table: DataFrame, training: Training, folder: str) -> DataF
     They lie under a digest of the rows and the settings, so other input never meets stale folds.
     """
     spark = table.sparkSession
-    content = F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))
-    identity = repr((table.agg(content).first()[0], training.boosting, training.folds))
+    identity = repr((digest(table), training.boosting, training.folds))
     saved = Output(f"{folder}/{hashlib.sha256(identity.encode()).hexdigest()[:16]}")
-    finished = set(finished_folders(spark, saved.folder))
 
     def scores_of(fold: int) -> DataFrame:
         name = f"fold-{fold}"
-        if name in finished:
+        if Storage(spark).exists(saved.path(name)):
             log.info("Fold %d was finished by an earlier run", fold)
             return spark.read.parquet(saved.path(name))
         return saved.table(name, score_fold(table, BOOSTED_TREES, training.boosting, fold))
 
     fits = [partial(scores_of, fold) for fold in training.fold_numbers]
-    return stack(in_parallel(spark, fits, training.parallel_fits))
+    return stack(in_parallel(spark, fits, training.fits_at_once(table)))
 
 
 def fold_metrics(scores: DataFrame) -> DataFrame:

@@ -20,6 +20,11 @@ def side_by_side(*records: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def digest(rows: DataFrame) -> int:
+    """A number that stands for the content of a table, whatever the order of its rows."""
+    return int(rows.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0] or 0)
+
+
 def spare_name(stem: str, *frames: DataFrame) -> str:
     """A name for a working column that none of the frames uses."""
     taken = {name.lower() for frame in frames for name in frame.columns}
