@@ -10,7 +10,7 @@ from holdfast.features import Feature, features_of, require_columns
 from holdfast.operators.cells import for_every_feature, number_cells, per_feature, text_cells
 from holdfast.operators.frames import stack
 from holdfast.operators.profiling import Extent, extents
-from holdfast.operators.ranges import running_counts
+from holdfast.operators.quantiles import exact_quantiles
 from holdfast.workspace import checkpoint
 
 
@@ -47,22 +47,18 @@ def _text_buckets(both: DataFrame, features: Sequence[Feature]) -> DataFrame:
 
 
 def _number_buckets(both: DataFrame, features: Sequence[Feature], quantiles: int) -> DataFrame:
-    """Quantile j is below a value if at least ``j / quantiles`` of the old values are.
-
-    So a value's bucket follows from its rank, and the quantiles need never be found.
-    """
-    counts = {
-        "old": F.expr("count_if(is_old)"),
-        "new": F.expr("count_if(NOT is_old)"),
-        "ranked": F.expr("count_if(is_old AND value IS NOT NULL)"),
-    }
-    cells = number_cells(both, features, "is_old")
-    ladder = running_counts(cells, ["feature_no"], "value", counts, read_once=True)
-    passed = F.expr(f"{quantiles} * (ranked_so_far - ranked) div greatest(ranked_total, 1)")
-    bucket = F.when(F.col("value").isNotNull(), F.least(passed, F.lit(quantiles - 1)))
+    """A value's bucket is the number of the old values' quantiles that lie below it."""
+    old = number_cells(both.where("is_old"), features)
+    cuts = {feature: [] for feature in features}
+    found = exact_quantiles(old, ["feature_no"], "value", quantiles, range(1, quantiles))
+    for feature_no, _, value in found.collect():
+        cuts[features[feature_no]].append(value)
+    below = " + ".join(f"IF(get(cuts, {no}) < value, 1, 0)" for no in range(quantiles - 1))
     return (
-        ladder.groupBy("feature_no", bucket.alias("bucket"))
-        .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+        number_cells(both, features, "is_old")
+        .withColumn("cuts", per_feature(cuts, "array<double>"))
+        .groupBy("feature_no", F.expr(f"IF(value IS NULL, -1, {below}) AS bucket"))
+        .agg(F.expr("count_if(is_old) AS old"), F.expr("count_if(NOT is_old) AS new"))
         .drop("bucket")
     )
 

@@ -133,12 +133,15 @@ def unseen_categories(
     labelled: DataFrame, scoring: DataFrame, features: Sequence[Feature]
 ) -> DataFrame:
     """The categories that only ``scoring`` has, with the rows and customers that they touch."""
-    key = F.concat_ws(":", "feature_no", "category").alias("key")
-    known = category_cells(labelled, features).distinct().select(key, F.lit(True).alias("known"))
-    cells = category_cells(scoring, features, ID).select("*", key)
+    key = F.struct("feature_no", "category").alias("key")
+    new, known = (category_cells(rows, features).distinct() for rows in (scoring, labelled))
+    unseen = new.join(known, new.columns, "left_anti").select(key, F.lit(True).alias("is_unseen"))
+    unseen = checkpoint(unseen)
+    touched = {row[0] for row in unseen.select("key.feature_no").distinct().collect()}
+    cells = category_cells(scoring, [f for f in features if f.no in touched], ID).select("*", key)
     return (
-        joins.lookup(cells, known, "key")
-        .where("known IS NULL")
+        joins.lookup(cells, unseen, "key", joins.size_of(unseen))
+        .where("is_unseen")
         .groupBy(feature_name(features), "category")
         .agg(F.count("*").alias("row_count"), F.count_distinct(ID).alias("customers"))
         .withColumn("row_share", F.col("row_count") / scoring.agg(F.count("*")).scalar())

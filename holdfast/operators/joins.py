@@ -59,8 +59,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
     The rows of a hot key are spread over all tasks, and its table row is copied to each.
     """
-    hot = HotKeys.of(rows, key)
-    if not hot:
+    if rows.isStreaming or not (hot := HotKeys.of(rows, key)):
         return rows.join(table, key, "left")
     salts = shuffle_partitions(rows.sparkSession)
     salt = spare_name("salt", rows, table)

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.features import ID, LABEL, Feature, features_of, numeric, textual
+from holdfast.functions import csv_fields
 from holdfast.operators.cells import feature_name, for_every_feature, number_cells, text_cells
 from holdfast.operators.frames import stack
+from holdfast.operators.quantiles import exact_quantiles
 from holdfast.operators.ranges import running_counts
 
 
@@ -118,8 +120,9 @@ def numeric_profile(customers: DataFrame) -> DataFrame:
 def exact_percentile(customers: DataFrame, name: str, percent: int) -> float | None:
     """Of a feature's n ascending values, the one at place ``n * percent / 100``, rounded up."""
     feature = [feature for feature in features_of(customers) if feature.name == name]
-    reached = value_ladder(customers, feature).where(f"100 * n_so_far >= {percent} * n_total")
-    return reached.agg(F.min("value")).first()[0]
+    cells = number_cells(customers, feature)
+    found = exact_quantiles(cells, ["feature_no"], "value", 100, [percent])
+    return found.agg(F.min("value")).first()[0]
 
 
 def value_ladder(customers: DataFrame, features: Sequence[Feature]) -> DataFrame:
@@ -181,3 +184,39 @@ def approx_quantiles_by_class(
         .select("*", F.posexplode(F.lit(list(percents))).alias("place", "pct"))
         .selectExpr("feature_name", LABEL, "pct", "value_count", "quantiles[place] quantile_value")
     )
+
+
+def text_column_profile(text: DataFrame) -> DataFrame:
+    """What each column of an extract that is still text holds: its kind, gaps and values.
+
+    A column is 'numeric' if all its fields are decimal numbers, and these then count by value.
+    """
+    columns = [Feature(no, name, True) for no, name in enumerate(text.columns)]
+    field, times = F.col("field"), F.col("count")
+    number = F.when(csv_fields.is_decimal(field), field.try_cast("double") + 0.0)
+    # Beyond this size, whole numbers that differ can be the same double.
+    digits = F.when(F.abs(number) >= 2**53, field.try_cast("decimal(38,0)"))
+    distinct = (
+        text.select(F.posexplode(F.array("*")).alias("feature_no", "field"))
+        .groupBy("feature_no", "field")
+        .count()
+        .withColumns({"number": number, "digits": F.coalesce(digits, F.lit(0))})
+    )
+    figures = distinct.groupBy("feature_no").agg(
+        F.sum(times).alias("row_count"),
+        F.sum(F.when(field.isNull(), times)).alias("missing_count"),
+        F.sum(F.when(field.contains("\n"), times)).alias("multiline_count"),
+        F.count(field).alias("texts"),
+        F.count("number").alias("numerals"),
+        F.count_distinct("number", "digits").alias("numbers"),
+        F.max("number").alias("largest"),
+    )
+    counts = ["row_count", "missing_count", "multiline_count"]
+    named = for_every_feature(figures, columns, [*counts, "texts", "numerals", "numbers"])
+    return named.selectExpr(
+        "feature_name AS column_name",
+        "IF(numerals = texts, 'numeric', 'text') AS column_kind",
+        *counts,
+        "IF(numerals = texts, numbers, texts) AS distinct_values",
+        "IF(numerals = texts, largest, NULL) AS max_value",
+    )

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from holdfast.functions.values import constant_array
 from holdfast.operators.frames import with_costly_column
@@ -19,6 +19,7 @@ from holdfast.workspace import checkpoint
 ROWS_PER_RANGE = 200_000
 MAX_CUTS = 65_535
 DRAWS_PER_CUT = 8
+CUT_CHARACTERS = 64
 
 
 @dataclass(frozen=True)
@@ -37,10 +38,12 @@ class Cuts:
         """Up to ``MAX_CUTS`` cuts that leave about ``ROWS_PER_RANGE`` rows between neighbours.
 
         They are drawn at random, as for Spark's own sorts. They only decide which task sees a
-        row, never a result, and as constants they stay the same when a task is run again.
+        row, never a result, and as constants they stay the same when a task is run again. The
+        start of a text cuts as well as the text itself, which bounds the cuts in bytes too.
         """
+        is_text = isinstance(rows.schema[value].dataType, StringType)
         drawn = (
-            rows.select(value)
+            rows.select(F.substring(value, 1, CUT_CHARACTERS).alias(value) if is_text else value)
             .sample(min(1.0, DRAWS_PER_CUT / ROWS_PER_RANGE), seed=0)
             .orderBy(F.rand(seed=1))
             .limit(DRAWS_PER_CUT * MAX_CUTS)

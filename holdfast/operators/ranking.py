@@ -10,15 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.errors import InputError
 from holdfast.functions.decisions import Costs
 from holdfast.functions.values import constant_array, ratio_or_zero
 from holdfast.operators.frames import numbered
-from holdfast.operators.ranges import Cuts, accumulate, running_counts
+from holdfast.operators.joins import lookup
+from holdfast.operators.ranges import accumulate, running_counts
 from holdfast.operators.thresholds import BY_MODEL
 
-MAX_SKETCH_EDGES = 1_000_000
-
 
 def _class_counts() -> dict[str, Column]:
     return {"churners": F.count_if(F.col("churn") == 1), "actives": F.count_if(F.col("churn") == 0)}
@@ -42,21 +40,17 @@ def sketched_ladder(scores: DataFrame, slices: int = 2_000) -> DataFrame:
     rung holds at most ``2 / slices`` of the churners, and only their order is lost.
     """
     shares = constant_array([k / slices for k in range(slices + 1)], "double")
-    edges = (
-        scores.where(F.col("churn") == 1)
-        .groupBy(*BY_MODEL)
-        .agg(F.percentile_approx("probability", shares, 2 * slices).alias("edges"))
-        .select(F.explode(F.array_distinct("edges")))
-        .take(MAX_SKETCH_EDGES + 1)
-    )
-    if len(edges) > MAX_SKETCH_EDGES:
-        raise InputError("There are too many models to sketch at once; use the exact metrics.")
-    cuts = Cuts.at({row[0] for row in edges})
-    on_edge = F.get(cuts.array, F.col("edges_below")).eqNullSafe(F.col("probability"))
-    rungs = (
-        scores.withColumn("edges_below", cuts.below("probability"))
-        .groupBy(*BY_MODEL, (2 * F.col("edges_below") + on_edge.cast("int")).alias("rung"))
-        .agg(*(count.alias(name) for name, count in _class_counts().items()))
+    sketch = F.array_distinct(F.percentile_approx("probability", shares, 2 * slices))
+    edges = scores.where(F.col("churn") == 1).groupBy(*BY_MODEL).agg(sketch.alias("edges"))
+    below, score = F.col("edges_below"), F.col("probability")
+    placed = lookup(scores, edges, *BY_MODEL).withColumn("edges_below", F.lit(0))
+    # A binary search in plain steps stays in generated code, where no row copies its edges.
+    for stride in (1 << bit for bit in reversed(range((slices + 1).bit_length()))):
+        further = F.when(F.get("edges", below + stride - 1) < score, below + stride)
+        placed = placed.withColumn("edges_below", further.otherwise(below))
+    on_edge = F.get("edges", below).eqNullSafe(score)
+    rungs = placed.groupBy(*BY_MODEL, (2 * below + on_edge.cast("int")).alias("rung")).agg(
+        *(count.alias(name) for name, count in _class_counts().items())
     )
     return accumulate(rungs, BY_MODEL, F.desc("rung"), list(_class_counts()))
 

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from holdfast import cli, workspace
 from holdfast.errors import InputError
 from holdfast.operators import joins, ranges
-from holdfast.plans import retention, thresholds
+from holdfast.operators.quantiles import exact_quantiles
+from holdfast.plans import deliveries, preparation, retention, thresholds
+from tests.comparing import assert_rows
+from tests.odd_tables import write_tables
 
 
 def test_command_line_passes_costs_and_output_folder_on(spark, odd_dir, tmp_path, monkeypatch):
@@ -54,6 +57,45 @@ def test_all_thresholds_are_priced_from_one_scan_without_a_join(spark, odd_dir,
     assert "Join" not in plan and "Python" not in plan
 
 
+def test_headers_are_found_without_sorting_the_lines(spark, odd_dir, capsys):
+    assert "Sort" not in plan_of(deliveries.csv_header_drift(spark, odd_dir), capsys)
+
+
+def test_only_features_with_unseen_categories_are_read_again(spark, tmp_path, capsys):
+    known = {"customer_id": 1, "gender": "f", "card_tier": "gold"}
+    arriving = [known, known | {"card_tier": "new"}]
+    data = write_tables(tmp_path, labelled_customers=[known], scoring_customers=arriving)
+    plan = plan_of(preparation.unseen_categories(spark, data), capsys)
+    assert "card_tier:string" in plan and "gender:string" not in plan
+    assert "SortMergeJoin" not in plan
+
+
+def test_cuts_of_long_texts_stay_short(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "ROWS_PER_RANGE", 20)
+    rows = spark.range(400).selectExpr("repeat(md5(string(id)), 200) AS text")
+    cuts = rows.select(ranges.Cuts.balancing(rows, "text").array).first()[0]
+    assert len(cuts) > 10 and set(map(len, cuts)) == {ranges.CUT_CHARACTERS}
+
+
+def test_quantiles_are_exact_for_crowded_and_for_scattered_values(spark, either_path):
+    groups = {
+        "crowded": [1 + no * 1e-13 for no in range(97)],
+        "scattered": [(-1.7) ** no for no in range(200)] + [0.0] * 90,
+        "single": [5.0],
+    }
+    rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
+    found = exact_quantiles(spark.createDataFrame(rows, ["g", "x"]), ["g"], "x", 10, range(1, 11))
+    tenths = [(name, no, sorted(values)) for name, values in groups.items() for no in range(1, 11)]
+    assert_rows(found, [(name, no, xs[(no * len(xs) - 1) // 10]) for name, no, xs in tenths])
+
+
+def test_any_number_of_hot_keys_is_found(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    rows = spark.range(90_000).selectExpr("IF(id < 60000, id % 3000, id) AS key")
+    marked = joins.HotKeys.of(rows, "key").mark(rows, "key", "is_hot")
+    assert marked.where("is_hot = (key < 3000)").count() == 90_000
+
+
 def test_ranges_are_balanced_however_tightly_values_crowd(spark, monkeypatch):
     monkeypatch.setattr(ranges, "ROWS_PER_RANGE", 1_000)
     rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, 0.5D, 0.5D + id * 1e-15) AS value")

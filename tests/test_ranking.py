@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from holdfast.operators import distributions
+from holdfast.operators import distributions, ranking
 from holdfast.plans import metrics
 from tests.comparing import assert_rows, rows_of
 from tests.odd_tables import write_tables
@@ -69,3 +69,11 @@ def test_histogram_is_that_of_numpy(spark, values):
 
 def test_histogram_of_nothing_has_no_bins(spark):
     assert distributions.histogram(spark.createDataFrame([(None,)], "p double"), "p").isEmpty()
+
+
+def test_any_number_of_models_is_sketched(spark, either_path):
+    scores = spark.range(1_200).selectExpr(
+        "string(id % 600) AS model_name", "int(id div 600) AS churn", "id / 1200 AS probability"
+    )
+    figures = ranking.ranking_metrics(ranking.sketched_ladder(scores))
+    assert figures.where("average_precision = 1 AND roc_auc = 1").count() == 600
