@@ -3,23 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.features import ID, LABEL, MISSING_CATEGORY
-from holdfast.functions.decisions import DEPLOYED_THRESHOLD, Costs, log_loss, sigmoid
+from holdfast.features import ID, LABEL, MISSING_CATEGORY, Feature
+from holdfast.functions.decisions import Costs, log_loss, sigmoid
 from holdfast.functions.values import above, constant_array
 from holdfast.models.ensemble import TreeEnsemble
-from holdfast.operators.frames import with_costly_column
+from holdfast.operators import importance
+from holdfast.operators.cells import number_cells
+from holdfast.operators.frames import spread, with_costly_column
+from holdfast.operators.quantiles import exact_quantiles
 from holdfast.operators.retention import COMPLAINTS
 
 
 def staged_loss(
     model: TreeEnsemble,
     labelled: DataFrame,
-    threshold: float = DEPLOYED_THRESHOLD,
+    threshold: float | None = None,
     costs: Costs = Costs(),
 ) -> DataFrame:
     """Log loss and business cost after each further tree."""
     log_odds, churn = F.col("log_odds"), F.col(LABEL)
-    flagged = sigmoid(log_odds) >= threshold
+    flagged = sigmoid(log_odds) >= (model.threshold if threshold is None else threshold)
     return (
         model.staged_scores(labelled, [LABEL])
         .groupBy("trees")
@@ -75,3 +78,27 @@ def without_open_complaints(
         )
         .withColumn("reduction_pct", 100 * (1 - F.try_divide("expected_after", "expected_before")))
     )
+
+
+def response_curves(model: TreeEnsemble, customers: DataFrame, levels: int = 10) -> DataFrame:
+    """Predicted churn over all customers if a top driver stood at each of its own deciles."""
+    names = importance.strongest(importance.split_importance(model.nodes)).collect()
+    drivers = [Feature(no, row.feature_name, False) for no, row in enumerate(names)]
+    cells = number_cells(model.encode(customers), drivers)
+    deciles = exact_quantiles(cells, ["feature_no"], "value", levels, range(1, levels + 1))
+    settings = sorted({(drivers[row.feature_no].name, row.value) for row in deciles.collect()})
+    listed = constant_array(
+        [{"feature_name": name, "feature_value": value} for name, value in settings],
+        "struct<feature_name string, feature_value double>",
+    )
+    return (
+        model.responses(spread(customers), settings)
+        .where("setting_no IS NOT NULL")
+        .groupBy("setting_no")
+        .agg(
+            F.avg(sigmoid(F.col("log_odds"))).alias("mean_probability"),
+            F.expr("count_if(log_odds > 0) AS high_risk"),
+        )
+        .withColumn("setting", listed[F.col("setting_no")])
+        .select("setting.*", "mean_probability", "high_risk")
+    )

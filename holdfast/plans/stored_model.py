@@ -1,9 +1,13 @@
-"""Jobs that apply and explain the stored model of boosted trees."""
+"""Jobs that apply and explain a stored model of boosted trees.
+
+The model lies among the input tables, or in ``model_dir``: an export of a trained model, or the
+folder that models are promoted in. Unless a threshold is given, the model's own applies.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.features import ID
-from holdfast.functions.decisions import DEPLOYED_THRESHOLD, Costs
+from holdfast.functions.decisions import Costs
 from holdfast.models import explain
 from holdfast.models.ensemble import TreeEnsemble
 from holdfast.operators import importance
@@ -17,43 +21,55 @@ def stored_model_scores(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    threshold: float = DEPLOYED_THRESHOLD,
+    threshold: float | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score all customers with the stored model, and publish the checked predictions as CSV."""
     tables, output = Tables(spark, data_dir), Output.of(spark, output_dir, "stored_model_scores")
-    scores = TreeEnsemble.from_nodes(tables.model_nodes).score(tables.scoring, [ID], threshold)
-    return publish(scores, tables.scoring.count(), output)
+    model = TreeEnsemble.load(spark, model_dir or data_dir)
+    return publish(model.score(tables.scoring, [ID], threshold), tables.scoring.count(), output)
 
 
 def stored_model_staged_loss(
     spark: SparkSession,
     data_dir: str,
-    threshold: float = DEPLOYED_THRESHOLD,
+    threshold: float | None = None,
     costs: Costs = Costs(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """How log loss and business cost develop as the stored model's trees are added."""
-    tables = Tables(spark, data_dir)
-    model = TreeEnsemble.from_nodes(tables.model_nodes)
-    return explain.staged_loss(model, spread(tables.labelled), threshold, costs)
+    model = TreeEnsemble.load(spark, model_dir or data_dir)
+    return explain.staged_loss(model, spread(Tables(spark, data_dir).labelled), threshold, costs)
 
 
-def customer_risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_risk_reasons(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The three features that push each high-risk customer's score up most."""
-    tables = Tables(spark, data_dir)
-    return explain.risk_reasons(TreeEnsemble.from_nodes(tables.model_nodes), spread(tables.scoring))
+    model = TreeEnsemble.load(spark, model_dir or data_dir)
+    return explain.risk_reasons(model, spread(Tables(spark, data_dir).scoring))
 
 
-def complaint_resolution_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaint_resolution_what_if(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """How far predicted churn would fall, by segment, if every open complaint were resolved."""
-    tables = Tables(spark, data_dir)
-    model = TreeEnsemble.from_nodes(tables.model_nodes)
-    return explain.without_open_complaints(model, tables.scoring)
+    model = TreeEnsemble.load(spark, model_dir or data_dir)
+    return explain.without_open_complaints(model, Tables(spark, data_dir).scoring)
 
 
-def top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_response_curves(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """In which direction, and from which level, each top driver moves predicted churn."""
+    model = TreeEnsemble.load(spark, model_dir or data_dir)
+    return explain.response_curves(model, Tables(spark, data_dir).scoring)
+
+
+def top_drivers(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The stored model's ten strongest churn drivers under readable names."""
-    tables = Tables(spark, data_dir)
-    strongest = importance.strongest(importance.split_importance(tables.model_nodes))
+    tables, model = Tables(spark, data_dir), TreeEnsemble.load(spark, model_dir or data_dir)
+    strongest = importance.strongest(importance.split_importance(model.nodes))
     return importance.with_catalog(strongest, tables.catalog).select(
         "driver_rank",
         "feature_name",
@@ -65,7 +81,9 @@ def top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def importance_by_feature_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def importance_by_feature_group(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """How much of the stored model rests on each banking domain."""
-    tables = Tables(spark, data_dir)
-    return importance.by_group(importance.split_importance(tables.model_nodes), tables.catalog)
+    tables, model = Tables(spark, data_dir), TreeEnsemble.load(spark, model_dir or data_dir)
+    return importance.by_group(importance.split_importance(model.nodes), tables.catalog)

@@ -52,6 +52,8 @@ LABELLED_CUSTOMERS = f"{SCORING_CUSTOMERS}, churn int"
 PREDICTIONS = "customer_id bigint, churn_prediction int, churn_probability double"
 PREDICTION_FEED = f"event_id bigint, {PREDICTIONS}, scored_at timestamp, received_at timestamp"
 HOLDOUT_SCORES = "customer_id bigint, model_name string, fold int, churn int, probability double"
+MODEL_NODES = """node_id bigint, tree_no int, node_no int, feature_name string, split_value double,
+    missing_left boolean, split_gain double, node_value double"""
 
 FEATURE_TYPES = dict(column.split() for column in _FEATURES.split(","))
 PREDICTION_COLUMNS = ("customer_id", "churn_prediction", "churn_probability")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.features import ID
-from holdfast.functions.decisions import DEPLOYED_THRESHOLD
 from holdfast.functions.risk import RiskBands
 from holdfast.models.ensemble import TreeEnsemble
 from holdfast.operators.drift import Coverage
@@ -19,12 +18,13 @@ def stream_score_customers(
     data_dir: str,
     output_dir: str | None = None,
     pace: Pace = Pace(),
-    threshold: float = DEPLOYED_THRESHOLD,
+    threshold: float | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score arriving customers with the stored model, and append each with its risk level."""
     tables, output = Tables(spark, data_dir), Output.of(spark, output_dir, "stream_score_customers")
     customers = read_stream(tables, "scoring_customers", SCORING_CUSTOMERS, pace)
-    scores = TreeEnsemble.from_nodes(tables.model_nodes).score(customers, [ID], threshold)
+    scores = TreeEnsemble.load(spark, model_dir or data_dir).score(customers, [ID], threshold)
     predictions = scores.select(*PREDICTION_COLUMNS, RiskBands().level().alias("risk_level"))
     path = output.path("predictions")
     run(predictions.writeStream.format("parquet").option("path", path), output, pace)
