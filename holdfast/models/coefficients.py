@@ -14,9 +14,22 @@ from holdfast.models.classifiers import Logistic, with_probability
 from holdfast.models.inputs import LINEAR_INPUT
 from holdfast.operators.folds import class_sizes
 from holdfast.operators.frames import constant_rows
-from holdfast.operators.importance import DRIVER_LABELS
 from holdfast.operators.profiling import numeric_profile
 
+# The columns of the ten known churn drivers.
+KNOWN_DRIVERS = (
+    "unresolved_complaint_count",
+    "balance_decline_percentage",
+    "total_digital_logins",
+    "relationship_manager_interaction_count",
+    "total_trans_count",
+    "escalation_count",
+    "avg_monthly_balance",
+    "campaign_response_count",
+    "cash_withdrawal_count",
+    "emi_payment_delay_count",
+)
+
 PRECISE_FIT = Logistic(penalty=1.0, standardise=False, max_iterations=200, tolerance=1e-10)
 
 # A fit has converged if no coefficient is further than this from the minimum.
@@ -25,7 +38,7 @@ MAX_DISTANCE = 1e-3
 
 def driver_coefficients(
     labelled: DataFrame,
-    drivers: Sequence[str] = tuple(DRIVER_LABELS),
+    drivers: Sequence[str] = KNOWN_DRIVERS,
     logistic: Logistic = PRECISE_FIT,
 ) -> DataFrame:
     """``coefficient`` and ``odds_ratio`` per standard deviation of each driver, and the intercept.

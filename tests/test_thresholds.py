@@ -5,6 +5,7 @@ import numpy as np
 
 from holdfast.functions.decisions import Costs
 from holdfast.plans import dashboard, thresholds
+from holdfast.plans.stored_model import top_drivers
 from tests.comparing import assert_rows, rows_of
 from tests.odd_tables import OddTables, write_tables
 
@@ -42,12 +43,14 @@ def test_cards_show_the_figures_of_that_portfolio(spark, tmp_path):
         scoring_customers=[],
         published_predictions=[{"churn_prediction": None}],
         model_nodes=[node, node | {"feature_name": "age", "split_gain": 1.0}],
+        feature_catalog=[{"feature_name": "escalation_count", "readable_label": "Cases raised"}],
     )
+    assert min(top_drivers(spark, data).collect()).readable_label == "Cases raised"
     assert rows_of(dashboard.dashboard_cards(spark, data)) == [
         (1, "Average precision", "0.99981", "mean of 1 folds"),
         (2, "F1 when tuned", "0.98861", "at threshold 0.0310"),
         (3, "Cost savings", "96.6%", "from INR 440,500 to INR 15,000"),
-        (4, "Top churn driver", "Complaint Escalations", "66.7% of the model's importance"),
+        (4, "Top churn driver", "Cases raised", "66.7% of the model's importance"),
         (5, "Predicted churners", "0", None),
         (6, "Labelled customers", "8,101", "97 features, 16.1% churn"),
     ]

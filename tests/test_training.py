@@ -6,13 +6,17 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from holdfast.errors import FitError, InputError
 from holdfast.models import validation
-from holdfast.models.churn_model import ChurnModel
+from holdfast.models.churn_model import ChurnModel, TrainingRun
 from holdfast.models.classifiers import Boosting
 from holdfast.models.validation import Training
 from holdfast.plans import deliveries_sql, preparation, training
+from holdfast.plans.dashboard import RunDashboard
+from holdfast.session import shuffle_partitions
 from holdfast.sources.csv_files import read_predictions
 from holdfast.sources.tables import Tables
 from tests.comparing import average_precision, rows_of, run_sql
@@ -197,3 +201,69 @@ def test_nothing_can_be_learned_from_constant_features(spark):
     rows = spark.range(9).selectExpr("id AS customer_id", "1 AS x", "int(id % 2) AS churn")
     with pytest.raises(FitError, match="No feature varies"):
         ChurnModel.fit(rows)
+
+
+def test_the_same_rows_give_the_same_run_on_any_cluster_and_file_layout(spark, tmp_path):
+    # Even the four fifths of a fold are more than the 256 ** 2 rows from which MLlib samples.
+    draw = np.random.default_rng(0)
+    customers = pd.DataFrame(draw.normal(size=(100_000, 2)), columns=["a", "b"])
+    customers["churn"] = (customers.a + customers.b + draw.normal(size=100_000) > 1).astype("int32")
+    customers["customer_id"] = customers.index
+    settings, runs = spark.sparkContext._jsc.sc().conf(), []
+    usual = settings.get("spark.default.parallelism"), shuffle_partitions(spark)
+    try:
+        for cores, files in ((1, 1), (7, 5)):
+            folder = tmp_path / f"{files}-files"
+            shuffled = customers.sample(frac=1, random_state=files)
+            shuffled.assign(part=shuffled.index % files).to_parquet(folder, partition_cols=["part"])
+            settings.set("spark.default.parallelism", str(cores))
+            spark.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+            assert spark.sparkContext.defaultParallelism == cores
+            labelled = spark.read.parquet(str(folder)).select(*customers.columns)
+            run = TrainingRun.on(labelled, QUICK)
+            scores = run.model.predict(labelled.where("customer_id < 2000"), "customer_id")
+            runs.append((rows_of(run.tuned), rows_of(scores)))
+    finally:
+        settings.set("spark.default.parallelism", usual[0])
+        spark.conf.set("spark.sql.shuffle.partitions", usual[1])
+    assert runs[0] == runs[1]
+
+
+def test_copies_of_one_row_are_spread_over_the_training_tasks(spark):
+    rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, -1, id) AS x")
+    table = validation.training_table(rows, 90_000)
+    sizes = [row["count"] for row in table.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 5 and max(sizes) < 19_000
+    assert table.exceptAll(rows).isEmpty() and sum(sizes) == 90_000
+
+
+@pytest.mark.parametrize(("memory", "fits"), [(10**9, 8), (700_000, 3), (1, 1)])
+def test_no_more_fits_run_at_once_than_the_executors_can_cache(spark, monkeypatch, memory, fits):
+    assert validation.storage_bytes(spark) > 10**8
+    monkeypatch.setattr(validation, "storage_bytes", lambda _: memory)
+    table = spark.range(1_000).select("id", array_to_vector(F.array("id", "id")))
+    assert Training().fits_at_once(table) == fits
+
+
+def test_the_dashboard_shows_the_run_that_it_was_built_from(spark, odd_dir, tmp_path, monkeypatch):
+    figures = training.training_run_dashboard(spark, odd_dir, str(tmp_path), QUICK).first()
+    report = training.training_run_report(spark, odd_dir, training=QUICK).first()
+    assert figures.pr_auc == pytest.approx(report.mean_pr_auc)
+    assert (figures.threshold, figures.top_driver) == (report.threshold, report.top_driver)
+    assert (figures.f1_default, figures.f1_optimized) == (report.default_f1, report.tuned_f1)
+    assert (figures.cost_optimized, figures.cost_savings) == (report.tuned_cost, report.savings)
+    labels = {row[0]: row.readable_label for row in Tables(spark, odd_dir).catalog.collect()}
+    assert figures.top_driver_label == (labels.get(report.top_driver) or report.top_driver)
+
+    exported = read_predictions(spark, f"{tmp_path}/run/predictions").toPandas()
+    counts = len(exported), exported.churn_prediction.sum(), 0
+    assert (figures.pred_rows, figures.pred_churners, figures.null_count) == counts
+    listing = spark.read.json(f"{tmp_path}/run/listing").orderBy("row_no").toPandas()
+    assert list(listing.customer_id) == sorted(exported.customer_id)[:100]
+    assert spark.read.json(f"{tmp_path}/run/charts").select("chart").distinct().count() == 5
+
+    files = set((tmp_path / "run").rglob("*"))
+    monkeypatch.setattr(RunDashboard, "listing", lambda _: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        training.training_run_dashboard(spark, odd_dir, str(tmp_path), QUICK)
+    assert set((tmp_path / "run").rglob("*")) == files
