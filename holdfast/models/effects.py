@@ -10,19 +10,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.features import LABEL
+from holdfast.features import ID, LABEL
 from holdfast.functions.values import nan_to_null
 from holdfast.models.classifiers import Logistic, with_probability
 from holdfast.models.inputs import Vectorizer
-from holdfast.models.validation import in_parallel, training_table
+from holdfast.models.validation import Training, in_parallel, training_table
 from holdfast.operators.customers import BALANCE
 from holdfast.operators.frames import stack
 
-# No untreated customer stands in for more treated ones than this propensity implies.
-MAX_PROPENSITY = 0.98
+CROSS_FITS = 5
 Z_95 = 1.96
 
 
@@ -67,14 +66,14 @@ PROGRAMS = (
 )
 
 
-def program_effects(
-    labelled: DataFrame, programs: Sequence[Program] = PROGRAMS
-) -> DataFrame:
+def program_effects(labelled: DataFrame, programs: Sequence[Program] = PROGRAMS) -> DataFrame:
     """One row per program with its effect on the customers who were treated.
 
     ``naive_effect`` is the plain difference in churn rate and ``adjusted_effect`` the corrected
-    one, with a 95% interval; below 0, the program helps. ``churners_saved`` and
-    ``deposits_saved`` total it over the treated. Without both groups the estimates are null.
+    one; below 0, the program helps. ``churners_saved`` and ``deposits_saved`` total it over the
+    treated. Effect and deposits come with 95% intervals. ``comparable_rows`` is the effective
+    number of untreated customers like the treated: where it is small, or ``top_propensity`` near
+    1, the groups hardly overlap. Without enough of both groups the estimates are null.
     """
     vectorizer = Vectorizer.fit(labelled)
     estimates = [partial(_estimate, labelled, vectorizer, program) for program in programs]
@@ -82,46 +81,51 @@ def program_effects(
 
 
 def _with_models(labelled: DataFrame, vectorizer: Vectorizer, program: Program) -> DataFrame:
-    """The eligible rows with their ``propensity`` to be treated and ``baseline`` churn if not."""
+    """The eligible rows with their ``propensity`` to be treated and ``baseline`` churn if not.
+
+    Each part of the customers is scored by models that were fitted to the other parts.
+    """
     eligible = (
         labelled.where(program.eligible)
         .withColumn("treated", F.expr(program.treated).cast("int"))
         .withColumn("balance", F.coalesce(nan_to_null(BALANCE), F.lit(0.0)))
+        .withColumn("part", F.pmod(F.xxhash64(ID), F.lit(CROSS_FITS)))
         .where("treated IS NOT NULL")
     )
-    sizes = dict(eligible.groupBy("treated").count().collect())
-    if len(sizes) < 2:
+    sizes = eligible.groupBy("treated", "part").count().collect()
+    if min(sum(row.treated == side for row in sizes) for side in (0, 1)) < 2:
         unknown = F.lit(None).cast("double")
         return eligible.withColumns({"propensity": unknown, "baseline": unknown})
     encoded = vectorizer.encode(eligible)
     causes = vectorizer.linear_vector(encoded, without=program.consequences)
-    table = training_table(encoded.select(LABEL, "treated", "balance", causes), sum(sizes.values()))
-    fits = [
-        partial(Logistic(label="treated").fit, table),
-        partial(Logistic().fit, table.where("treated = 0")),
-    ]
-    propensity, baseline = in_parallel(labelled.sparkSession, fits, len(fits))
-    return with_probability(baseline, with_probability(propensity, table, "propensity"), "baseline")
+    rows = encoded.select(LABEL, "treated", "balance", "part", causes)
+    table = training_table(rows, sum(row["count"] for row in sizes))
+
+    def scored(part: int) -> DataFrame:
+        others, own = table.where(F.col("part") != part), table.where(F.col("part") == part)
+        own = with_probability(Logistic(label="treated").fit(others), own, "propensity")
+        return with_probability(Logistic().fit(others.where("treated = 0")), own, "baseline")
+
+    fits = [partial(scored, part) for part in range(CROSS_FITS)]
+    return stack(in_parallel(labelled.sparkSession, fits, Training().fits_at_once(table)))
 
 
 def _estimate(labelled: DataFrame, vectorizer: Vectorizer, program: Program) -> DataFrame:
-    treated, churn, share = F.col("treated") == 1, F.col(LABEL), F.col("share")
-    propensity = F.least("propensity", F.lit(MAX_PROPENSITY))
-    weight = F.when(treated, 1.0).otherwise(-propensity / (1 - propensity))
-    rows = _with_models(labelled, vectorizer, program).withColumn(
-        "share", weight * (churn - F.col("baseline"))
-    )
+    treated, churn, propensity = F.col("treated") == 1, F.col(LABEL), F.col("propensity")
+    # The floor is the gap below 1 between doubles, so it only keeps a rounded 1 from dividing by 0.
+    odds = F.when(~treated, propensity / F.greatest(1 - propensity, F.lit(2.0**-53)))
     treated_rows = F.count_if(treated)
-    effect = F.try_divide(F.sum(share), treated_rows)
-    # The sum of (share - treated * effect) squared, which is each row's influence on the estimate.
-    spread = (
-        F.sum(share * share)
-        - 2 * effect * F.sum(F.when(treated, share))
-        + effect * effect * treated_rows
-    )
-    margin = Z_95 * F.try_divide(F.sqrt(F.abs(spread)), treated_rows)
+
+    def contrast(value: Column) -> tuple[Column, Column]:
+        """By how much the treated exceed the reweighted untreated, and the margin of error."""
+        ours, our_variance = _weighted_mean(value, F.when(treated, 1.0))
+        theirs, their_variance = _weighted_mean(value, odds)
+        return ours - theirs, Z_95 * F.sqrt(our_variance + their_variance)
+
+    effect, margin = contrast(churn - F.col("baseline"))
+    loss, loss_margin = contrast((churn - F.col("baseline")) * F.col("balance"))
     treated_rate, untreated_rate = F.avg(F.when(treated, churn)), F.avg(F.when(~treated, churn))
-    return rows.agg(
+    return _with_models(labelled, vectorizer, program).agg(
         F.lit(program.name).alias("program"),
         F.count("*").alias("eligible_rows"),
         treated_rows.alias("treated_rows"),
@@ -131,6 +135,18 @@ def _estimate(labelled: DataFrame, vectorizer: Vectorizer, program: Program) ->
         effect.alias("adjusted_effect"),
         (effect - margin).alias("effect_low"),
         (effect + margin).alias("effect_high"),
-        (-F.sum(share)).alias("churners_saved"),
-        (-F.sum(share * F.col("balance"))).alias("deposits_saved"),
+        (-effect * treated_rows).alias("churners_saved"),
+        (-loss * treated_rows).alias("deposits_saved"),
+        ((-loss - loss_margin) * treated_rows).alias("deposits_saved_low"),
+        ((-loss + loss_margin) * treated_rows).alias("deposits_saved_high"),
+        F.try_divide(F.sum(odds) ** 2, F.sum(odds * odds)).alias("comparable_rows"),
+        F.max(propensity).alias("top_propensity"),
     )
+
+
+def _weighted_mean(value: Column, weight: Column) -> tuple[Column, Column]:
+    """Aggregates: the mean under weights that are scaled to sum to 1, and its variance."""
+    mean = F.try_divide(F.sum(weight * value), F.sum(weight))
+    squares, values, ones = (F.sum(weight * weight * value**power) for power in (2, 1, 0))
+    spread = F.abs(squares - 2 * mean * values + mean * mean * ones)
+    return mean, F.try_divide(spread, F.sum(weight) ** 2)

@@ -7,9 +7,12 @@ import pytest
 from holdfast.errors import FitError
 from holdfast.models import coefficients, effects
 from holdfast.models.classifiers import Boosting
-from holdfast.models.experiments import compare_missing_strategies, search_boosting_settings
+from holdfast.models.experiments import (
+    BOOSTING_VARIANTS,
+    compare_missing_strategies,
+    search_boosting_settings,
+)
 from holdfast.models.validation import Training
-from holdfast.operators.importance import DRIVER_LABELS
 from holdfast.plans import experiments, retention
 from holdfast.sources.tables import Tables
 from tests.comparing import rows_of
@@ -49,6 +52,12 @@ def test_the_most_precise_boosting_variant_wins(spark, noisy_dir):
     assert ordered.mean_pr_auc.is_unique and ordered.mean_pr_auc.between(0.7, 0.95).all()
 
 
+def test_boosting_variants_differ_in_method_only():
+    variants = [replace(Boosting(), **change) for change in BOOSTING_VARIANTS.values()]
+    assert len(set(variants)) == 3
+    assert {replace(v, row_share=1.0, feature_share=1.0) for v in variants} == {Boosting()}
+
+
 def test_weighting_churners_misses_fewer_of_them(spark, noisy_dir):
     plain, weighted = sorted(experiments.cost_weighted_training(spark, noisy_dir, QUICK).collect())
     assert (plain.churner_weight, weighted.churner_weight) == (1, 80)
@@ -87,7 +96,7 @@ def test_missing_strategies_cope_with_odd_rows(spark, odd_dir):
 def test_driver_coefficients_minimise_the_penalised_loss(spark, data_root, odd_dir, tables):
     data = odd_dir if tables == "odd" else str(data_root / "sf0.01")
     labelled = pd.read_parquet(f"{data}/labelled_customers.parquet")
-    drivers = labelled[list(DRIVER_LABELS)]
+    drivers = labelled[list(coefficients.KNOWN_DRIVERS)]
     terms = ((drivers - drivers.mean()) / drivers.std(ddof=0)).fillna(0).assign(intercept=1)
     fitted = experiments.logistic_driver_coefficients(spark, data).toPandas().set_index("term")
     weights = fitted.coefficient[terms.columns]
@@ -106,13 +115,15 @@ def test_a_logistic_fit_that_does_not_converge_stops_the_job(spark, data_root):
         coefficients.driver_coefficients(labelled.where("churn = 0"))
 
 
-def test_an_offer_to_those_most_at_risk_looks_harmful_until_adjusted(spark):
+@pytest.mark.parametrize("strength", [0.8, 0.0])
+def test_an_offer_to_those_most_at_risk_looks_harmful_until_adjusted(spark, strength):
     draw = np.random.default_rng(0)
     risk = draw.normal(size=12_000)
     offered = draw.random(12_000) < sigmoid(1.5 * risk - 1)
-    without, given = sigmoid(2 * risk - 1), sigmoid(2 * risk - 1 - 0.8 * offered)
+    without, given = sigmoid(2 * risk - 1), sigmoid(2 * risk - 1 - strength * offered)
     customers = pd.DataFrame(
         {
+            "customer_id": range(12_000),
             "risk": np.sinh(risk),
             "offers": offered.astype(int),
             "avg_monthly_balance": 1000.0,
@@ -127,7 +138,11 @@ def test_an_offer_to_those_most_at_risk_looks_harmful_until_adjusted(spark):
     offer, unused = sorted(estimates.collect())
     true_effect = (given - without)[offered].mean()
     assert offer.naive_effect > 0.1
-    assert offer.effect_low < true_effect < offer.effect_high < 0
+    assert offer.effect_low < true_effect < offer.effect_high
+    assert (offer.effect_high < 0) == (strength > 0)
+    truly_saved = -1000 * true_effect * offered.sum()
+    assert offer.deposits_saved_low < truly_saved < offer.deposits_saved_high
+    assert 100 < offer.comparable_rows < (~offered).sum() / 2
     assert offer.effect_high - offer.effect_low < 0.08
     assert offer.churners_saved == pytest.approx(-offer.adjusted_effect * offered.sum())
     assert offer.deposits_saved == pytest.approx(1000 * offer.churners_saved)
@@ -138,4 +153,6 @@ def test_resolving_complaints_saves_customers_in_the_sample_tables(spark, data_r
     result = retention.retention_program_effect(spark, str(data_root / "sf0.001"))
     complaints, offers = sorted(result.collect())
     assert complaints.effect_low < complaints.adjusted_effect < complaints.effect_high < 0
-    assert offers.program == "retention_offer"
+    assert offers.naive_effect > offers.adjusted_effect
+    assert offers.deposits_saved_low < offers.deposits_saved < offers.deposits_saved_high
+    assert 0 < offers.comparable_rows <= offers.eligible_rows - offers.treated_rows
