@@ -11,6 +11,7 @@ from holdfast.functions.decisions import Costs
 from holdfast.functions.risk import RiskBands
 from holdfast.functions.values import above, is_probability, nan_to_null
 from holdfast.operators.customers import BALANCE, largest_balance
+from holdfast.operators.frames import constant_rows, stack
 from holdfast.operators.profiling import exact_percentile
 
 ACTIONS = ("escalate", "deposit_offer", "reengage", "manager_call")
@@ -184,7 +185,8 @@ def balance_at_risk(
     groups = ["customer_segment", "risk_level"]
     segment = F.coalesce(F.min("customer_segment"), F.lit(MISSING_CATEGORY))
     grain = F.when(F.grouping_id() == 0, "detail").when(F.grouping_id() == 1, "segment")
-    return (
+    sums = ["customers", "total_balance", "expected_loss"]
+    totals = (
         customers.groupBy(ID)
         .agg(segment.alias("customer_segment"), largest_balance())
         .join(peak_probability(predictions), ID, "left")
@@ -197,6 +199,8 @@ def balance_at_risk(
             F.sum(BALANCE).alias("total_balance"),
             F.sum(F.col(BALANCE) * F.col("churn_probability")).alias("expected_loss"),
         )
-        .fillna("(all)", groups)
-        .select("grain", *groups, "customers", "total_balance", "expected_loss")
     )
+    # A rollup of no rows has no total either, so one of nobody is added to it.
+    nobody = constant_rows(customers.sparkSession, [{"grain": "total"}], "grain string")
+    everyone = stack([totals, nobody]).fillna("(all)", groups).fillna(0, sums)
+    return everyone.groupBy("grain", *groups).agg(*(F.sum(name).alias(name) for name in sums))

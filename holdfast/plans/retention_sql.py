@@ -97,4 +97,5 @@ SELECT grain, IF(grain = 'total', '(all)', segment) AS customer_segment,
     IF(grain = 'detail', level, '(all)') AS risk_level, count(*) AS customers,
     sum(balance) AS total_balance, sum(balance * chance) AS expected_loss
 FROM customers, (SELECT unnest(['detail', 'segment', 'total']) AS grain) GROUP BY ALL
+UNION ALL SELECT 'total', '(all)', '(all)', 0, 0, 0 WHERE NOT EXISTS (FROM customers)
 """

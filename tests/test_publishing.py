@@ -11,7 +11,7 @@ from holdfast.errors import InputError, QualityError
 from holdfast.operators.retention import ACTIONS
 from holdfast.plans import dashboard, predictions, retention, stored_model
 from holdfast.sources.csv_files import read_predictions
-from holdfast.sources.keyed_table import KeyedTable, summed_by
+from holdfast.sources.keyed_table import KeyedTable, by_hash, summed_by
 from holdfast.sources.schemas import PREDICTION_COLUMNS, PREDICTIONS
 from holdfast.sources.sinks import Output
 from holdfast.sources.tables import Tables
@@ -39,6 +39,24 @@ def test_failed_checks_leave_the_earlier_predictions(spark, tmp_path, rows, comp
     assert_rows(read_predictions(spark, output.path("predictions")), [(1, 0, 0.25)])
 
 
+@pytest.mark.parametrize("writer", ["csv", "json", "table"])
+def test_a_write_that_dies_midway_leaves_the_earlier_output(spark, tmp_path, writer):
+    earlier = getattr(Output(str(tmp_path)), writer)("kpis", spark.range(3))
+    dying = spark.range(9).selectExpr("IF(id < 8, id, raise_error('storage is gone')) AS id")
+    with pytest.raises(PySparkException, match="is gone"):
+        getattr(Output(str(tmp_path)), writer)("kpis", dying)
+    assert rows_of(earlier) == [(0,), (1,), (2,)]
+
+
+def test_only_what_the_same_run_wrote_is_ever_removed(spark, tmp_path):
+    Output(str(tmp_path)).json("kpis", spark.range(1, 2))
+    later_run = Output(str(tmp_path))
+    for batch in (2, 3, 4):
+        later_run.json("kpis", spark.range(batch, batch + 1))
+    (kept,) = (tmp_path / "_holdfast" / "_replaced").iterdir()
+    assert (lines_in(kept), lines_in(tmp_path / "kpis")) == (['{"id":1}'], ['{"id":4}'])
+
+
 def test_gate_releases_a_sound_file_and_keeps_it_when_a_bad_one_follows(spark, tmp_path):
     customers, sound = [{"customer_id": 1}, {"customer_id": 2}], [(1, 0, 0.0), (2, 1, 1.0)]
     out = str(tmp_path / "out")
@@ -131,9 +149,22 @@ def test_merging_the_same_feed_again_changes_nothing(spark, odd_dir, tmp_path):
     assert rows_of(predictions.merge_prediction_feed(spark, odd_dir, str(tmp_path))) == once
 
 
+def test_a_newer_published_file_replaces_the_base_under_earlier_rescores(spark, tmp_path):
+    event = published((3, 1, 0.7))[0] | {"event_id": 1, "scored_at": pd.Timestamp(0, tz="UTC")}
+    runs = {
+        "first": (published((1, 0, 0.1), (3, 0, 0.2), (4, 0, 0.2)), [event]),
+        "second": (published((1, 1, 0.9), (2, 0, 0.3)), []),
+    }
+    for name, (rows, events) in runs.items():
+        data = write_tables(tmp_path / name, published_predictions=rows, prediction_feed=events)
+        merged = predictions.merge_prediction_feed(spark, data, str(tmp_path / "out"))
+    expected = [(1, 1, 0.9, "kept"), (2, 0, 0.3, "kept"), (3, 1, 0.7, "inserted")]
+    assert_rows(merged.drop("scored_at"), expected)
+
+
 @pytest.fixture
 def totals(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), "id bigint, n bigint", summed_by("id"), compact_every=2)
+    return KeyedTable(spark, str(tmp_path), "id bigint, n bigint", summed_by("id"), by_hash("id"))
 
 
 def ones(spark, keys):
@@ -159,3 +190,20 @@ def test_keyed_table_stays_readable_when_an_upsert_dies(spark, totals):
     assert rows_of(totals.read()) == [(0, 1), (1, 1)]
     totals.upsert(ones(spark, 3))
     assert rows_of(totals.read()) == [(0, 2), (1, 2), (2, 1)]
+
+
+def test_small_upserts_touch_one_partition_and_leave_its_bulk_alone(spark, totals, tmp_path):
+    totals.upsert(ones(spark, 4_000))
+    bulk = set(tmp_path.glob("data/*/*/*.parquet"))
+    for _ in range(12):
+        totals.upsert(ones(spark, 1))
+    added = set(tmp_path.glob("data/*/*/*.parquet")) - bulk
+    assert len({path.parent.name for path in bulk}) == 8
+    assert sum(len(pd.read_parquet(path)) for path in added) == 12
+
+    found = totals.read(keys=spark.range(1))
+    assert rows_of(found) == [(0, 13)]
+    opened = [Path(name).parent.name for name in found.inputFiles()]
+    assert len(opened) <= 4 and set(opened) == {path.parent.name for path in added} == {opened[0]}
+    totals.upsert(ones(spark, 4_000))
+    assert len(totals.read().inputFiles()) == 8
