@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators import churn_rates, customers, drift, profiling
+from holdfast.operators import churn_rates, correlation, customers, drift, profiling
 from holdfast.sources.tables import Tables
 
 
@@ -53,3 +53,8 @@ def churn_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_churn_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churners against active customers on every number, to find drivers and label leaks."""
     return churn_rates.class_contrast(Tables(spark, data_dir).labelled)
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of every two numeric features, each over all rows that have both."""
+    return correlation.pairwise_correlations(Tables(spark, data_dir).labelled)
