@@ -16,6 +16,7 @@ from holdfast.plans import (
     dashboard,
     deliveries,
     experiments,
+    follow_up,
     metrics,
     predictions,
     preparation,
@@ -41,6 +42,7 @@ _JOB_MODULES = (
     predictions,
     dashboard,
     retention,
+    follow_up,
     customers,
     rescores,
     backtests,
@@ -68,6 +70,10 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(name)
         if name == "output_dir":
             command.add_argument("--output-dir", help="default: a new folder in shared storage")
+        if name == "model_dir" and parameter.default is None:
+            command.add_argument("--model-dir", help="default: the model among the input tables")
+        if name == "multi_line":
+            command.add_argument("--multi-line", action="store_true", help="line breaks in quotes")
         if name == "schema":
             command.add_argument("--schema", help="of the labelled extract, e.g. 'age int, ...'")
         if name == "threshold":

@@ -75,3 +75,13 @@ class Tables:
     def catalog(self) -> DataFrame:
         """Each feature's banking domain and readable label."""
         return self.read("feature_catalog")
+
+    @cached_property
+    def service_events(self) -> DataFrame:
+        """The dated steps of complaints and retention offers."""
+        return self.read("service_events")
+
+    @cached_property
+    def closures(self) -> DataFrame:
+        """When customers closed their accounts."""
+        return self.read("account_closures")

@@ -33,8 +33,10 @@ SCHEMAS = {
     "published_predictions": f"line_no bigint, {schemas.PREDICTIONS}",
     "delivery_lines": "line_id bigint, file_name string, file_kind string, line_no bigint, "
     "line_text string",
-    "model_nodes": "node_id bigint, tree_no int, node_no int, feature_name string, "
-    "split_value double, missing_left boolean, split_gain double, node_value double",
+    "model_nodes": schemas.MODEL_NODES,
+    "service_events": "event_id bigint, customer_id bigint, case_id bigint, event_type string, "
+    "occurred_at timestamp",
+    "account_closures": "customer_id bigint, closed_at timestamp",
     "feature_catalog": "feature_name string, feature_group string, readable_label string",
 }
 
@@ -93,6 +95,8 @@ class OddTables:
             "prediction_feed": self.feed(),
             "model_nodes": self.model(),
             "feature_catalog": self.catalog(),
+            "service_events": self.service_events(),
+            "account_closures": self.closures(),
         }
 
     def _id(self) -> int:
@@ -254,3 +258,29 @@ class OddTables:
             }
             for name in ["retired_feature", *self.random.sample(list(schemas.FEATURE_TYPES), 70)]
         ]
+
+    def _moment(self) -> datetime.datetime | None:
+        """Mostly a time at which the feed can have an event too."""
+        since = datetime.timedelta(hours=3 * self.random.randrange(-12, 14))
+        midnight = datetime.datetime(2025, 3, 1, tzinfo=datetime.UTC)
+        return midnight + since if self.random.random() < 0.95 else None
+
+    def service_events(self, events: int = 500) -> list[dict]:
+        kinds = ["complaint_opened", "complaint_resolved"] * 3
+        kinds += ["complaint_escalated", "Complaint_Opened", "note_added"]
+        return self._with_copies(
+            [
+                {
+                    "event_id": event_id,
+                    "customer_id": self._prediction()["customer_id"],
+                    "case_id": self.random.randrange(2),
+                    "event_type": self.random.choice(kinds),
+                    "occurred_at": self._moment(),
+                }
+                for event_id in range(events)
+            ]
+        )
+
+    def closures(self) -> list[dict]:
+        ids = [BUSY_CUSTOMER, *self.random.choices(range(8, 80), k=60)]
+        return self._with_copies([{"customer_id": no, "closed_at": self._moment()} for no in ids])

@@ -6,6 +6,7 @@ from holdfast.cli import jobs
 from holdfast.plans import (
     dashboard_sql,
     deliveries_sql,
+    follow_up_sql,
     metrics_sql,
     predictions_sql,
     preparation_sql,
@@ -24,6 +25,7 @@ BATCH_SQL = {
     for module in (
         dashboard_sql,
         deliveries_sql,
+        follow_up_sql,
         metrics_sql,
         predictions_sql,
         preparation_sql,
@@ -52,6 +54,8 @@ SIZE_DEPENDENT = [
     "branch_thresholds",
     "campaign_gains",
     "category_dictionary",
+    "churn_warning_lead_time",
+    "complaint_sla_by_risk",
     "csv_rejected_lines",
     "csv_type_inference",
     "evaluation_figure_data",
@@ -71,6 +75,7 @@ SIZE_DEPENDENT = [
 
 # The jobs that owe a row per feature, rule or grid point even if no input row speaks to it.
 FIXED_SHAPE = [
+    "balance_at_risk",
     "dashboard_chart_data",
     "dashboard_summary",
     "evaluation_figure_data",
