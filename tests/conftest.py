@@ -8,6 +8,10 @@ from holdfast.session import build_session
 from tests.odd_tables import OddTables, write_tables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--all-trees", action="store_true", help="test model quality with 100 trees")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
