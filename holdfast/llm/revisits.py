@@ -8,13 +8,12 @@ Captures are matched by URL and time alone, and payloads move once, in the last
 of a URL that is captured very often is split over many tasks.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.warc import canonical_url, header, headers
-from holdfast.operators.frames import with_costly_column
-from holdfast.operators.joins import lookup, salted_lookup
-from holdfast.operators.ranges import Cuts
+from holdfast.operators.as_of import with_latest
+from holdfast.operators.joins import salted_lookup
 from holdfast.workspace import checkpoint
 
 # Headers that a 304 may not change: those of one connection, and those that describe stored bytes.
@@ -88,45 +87,19 @@ def resolve(records: DataFrame) -> DataFrame:
 
 
 def _with_original_id(captures: DataFrame) -> DataFrame:
-    """The revisits, each with id and time of the response before it in its URL's history.
-
-    All histories stand in one line, which is cut into even ranges. A range is scanned on its own,
-    and is told the last response of the ranges before it.
-    """
+    """The revisits, each with id and time of the response before it in its URL's history."""
     # A revisit stands before a response of the same instant, and so does not see it.
-    position = F.struct(
-        F.xxhash64("canonical_url").alias("page"),
+    order = F.struct(
         F.unix_micros("captured_at").alias("at"),
         F.col("revisit").isNull().alias("is_response"),
         "record_id",
     )
-    is_candidate = F.col("is_full") & F.col("captured_at").isNotNull()
-    response = F.when(is_candidate, F.struct("position", "canonical_url", "captured_at"))
-    line = captures.withColumn("position", position).withColumn("response", response)
-    cuts = Cuts.balancing(line, "position")
-    ranged = with_costly_column(line, "range_no", cuts.below("position"))
-
-    earlier_ranges = Window.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
-    handed_on = (
-        ranged.groupBy("range_no")
-        .agg(F.max("response").alias("response"))
-        .select("range_no", F.max("response").over(earlier_ranges).alias("handed_on"))
-    )
-    history = Window.partitionBy("range_no", "canonical_url").orderBy("position")
-    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    same_page = F.col("latest.canonical_url") == F.col("canonical_url")
+    named = F.expr("struct(record_id AS original_id, captured_at AS original_at)")
+    response = F.when(F.col("is_full") & F.col("captured_at").isNotNull(), named)
     return (
-        lookup(ranged, handed_on, "range_no")
-        .withColumn("latest", F.coalesce(F.max("response").over(so_far), "handed_on"))
+        with_latest(captures, "canonical_url", order, response, "latest")
         .where("revisit IS NOT NULL")
-        .select(
-            "record_id",
-            "revisit",
-            "canonical_url",
-            "captured_at",
-            F.when(same_page, F.col("latest.position.record_id")).alias("original_id"),
-            F.when(same_page, F.col("latest.captured_at")).alias("original_at"),
-        )
+        .select("record_id", "revisit", "canonical_url", "captured_at", "latest.*")
     )
 
 
