@@ -1,32 +1,34 @@
 """Turning documents into pieces of token ids that each fit a training sequence."""
 
-import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from holdfast.llm.texts import each, whole_text
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 600_000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PIECE_TYPES = pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()
-_CHUNK_BYTES = 1 << 18
-_WORDS_PER_CALL = 1_024
+_AT_ONCE = 512
 _SPACING_PROBE = " One two,  three\tfour.\r\nFive's 56 ( six )\x0b\x0cseven "
+# A rare word of one id, which shows where the ids of each word in a joined list end.
+_MARK = "\x01"
 
 
 class Encoder:
     """Encodes texts to the bytes of their ids, exactly as its tokenizer does.
 
-    Many tokenizers drop white space and never merge across it. For those, each distinct word is
-    encoded once and then looked up, which is several times faster.
+    Many tokenizers drop white space and never merge across it. For those, each distinct word of a
+    batch is encoded once and then looked up, which is several times faster. If they also ignore
+    case and keep punctuation apart, "Word," and "word" share that work too.
     """
 
     def __init__(self, definition: str):
@@ -34,31 +36,35 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         apart = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
-        self._by_word = apart == self._ids(_SPACING_PROBE)
-        self._known: dict[bytes, bytes] = {}
-        if self._by_word:
-            # No word holds a line feed, so one can mark where each word's ids end.
-            self._tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
+        self._by_word = apart == list(self._ids(_SPACING_PROBE)) and len(self._ids(_MARK)) == 1
+        simplified = " ".join(each(_simplified(pa.array(_SPACING_PROBE.split()))))
+        self._may_simplify = apart == list(self._ids(simplified))
 
-    def encode(self, texts: Iterable[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         if not self._by_word:
-            return [np.array(self._ids(text.decode()), ID_TYPE).tobytes() for text in texts]
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        unknown = set(itertools.chain.from_iterable(split)).difference(self._known)
-        for words in itertools.batched(unknown, _WORDS_PER_CALL):
-            self._learn(words)
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+            return (self._ids(text).tobytes() for text in each(texts))
+        return (ids for some in _by_lookup(texts, self._encode_spellings) for ids in each(some))
 
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        ids = np.array(self._ids(b"\n".join(words).decode() + "\n"), ID_TYPE)
-        ends = np.flatnonzero(ids == ids[-1]) * ID_TYPE.itemsize
-        spans = map(slice, [0, *(ends + ID_TYPE.itemsize).tolist()], ends.tolist())
-        self._known.update(zip(words, map(ids.tobytes().__getitem__, spans)))
+    def _encode_spellings(self, words: pa.Array) -> Iterator[pa.Array]:
+        def in_calls(plain: pa.Array) -> Iterator[pa.Array]:
+            starts = range(0, len(plain), _AT_ONCE)
+            return (self._encode_words(plain[start : start + _AT_ONCE]) for start in starts)
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return _by_lookup(_simplified(words), in_calls) if self._may_simplify else in_calls(words)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        listed = pa.ListArray.from_arrays([0, len(words)], words)
+        ids = self._ids(f"{pc.binary_join(listed, f' {_MARK} ')[0]} {_MARK}")
+        marks = np.flatnonzero(ids == ids[-1])
+        if len(marks) > len(words):
+            return pa.array([self._ids(word).tobytes() for word in each(words)])
+        ends = (marks - np.arange(len(marks))) * ID_TYPE.itemsize
+        buffers = np.append(0, ends).astype(np.int32), np.delete(ids, marks)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, buffers)])
+
+    def _ids(self, text: str) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -79,27 +85,33 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for doc_ids, texts in _chunks(batches):
+        for batch in batches:
             encoder = encoder or Encoder(definition.value)
-            encoded = zip(doc_ids, encoder.encode(texts))
-            pieces = [piece for doc_id, ids in encoded for piece in cut(doc_id, ids + ending)]
-            columns = list(map(pa.array, zip(*pieces), _PIECE_TYPES))
-            yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
+            encoded = zip(each(batch["doc_id"]), encoder.encode(batch["text"]))
+            pieces = (piece for doc_id, ids in encoded for piece in cut(doc_id, ids + ending))
+            for some in batched(pieces, _AT_ONCE):
+                columns = list(map(pa.array, zip(*some), _PIECE_TYPES))
+                yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
-    plain = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    plain = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return plain.mapInArrow(tokenize, _PIECES)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
-    """The ids and texts of a task's documents, about ``_CHUNK_BYTES`` at a time."""
-    for batch in batches:
-        doc_ids, texts, size = [], [], 0
-        for doc_id, text in zip(each(batch["doc_id"]), each(batch["text"])):
-            if size >= _CHUNK_BYTES:
-                yield doc_ids, texts
-                doc_ids, texts, size = [], [], 0
-            doc_ids.append(doc_id)
-            texts.append(text)
-            size += len(text)
-        if texts:
-            yield doc_ids, texts
+def _by_lookup(
+    texts: pa.Array, encode: Callable[[pa.Array], Iterator[pa.Array]]
+) -> Iterator[pa.Array]:
+    """The ids of the texts, some at a time, put together from those of their distinct words."""
+    words = pc.ascii_split_whitespace(texts)
+    starts, words = np.array(words.offsets), words.flatten().dictionary_encode()
+    known = pa.chunked_array(encode(words.dictionary), pa.binary()).combine_chunks()
+    for first in range(0, len(texts), _AT_ONCE):
+        own = starts[first : first + _AT_ONCE + 1]
+        parts = known.take(words.indices[own[0] : own[-1]])
+        yield pc.binary_join(pa.ListArray.from_arrays(own - own[0], parts), b"")
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Words of letters with A-Z in lower case, and a space between a-z and a closing , or ."""
+    is_plain = pc.utf8_is_alpha(pc.ascii_rtrim(words, ".,"))
+    spaced = pc.replace_substring_regex(pc.ascii_lower(words), r"([a-z])([.,])$", r"\1 \2")
+    return pc.if_else(is_plain, spaced, words)
