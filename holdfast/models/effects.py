@@ -65,6 +65,13 @@ PROGRAMS = (
     ),
 )
 
+# The same programs in a ``landmark_cohort``, all of whose other features are older than they are.
+_DATED = ("cases_still_open", "offers_sent")
+DATED_PROGRAMS = (
+    Program("complaint_resolution", "cases_opened > 0", "cases_still_open = 0", _DATED),
+    Program("retention_offer", "true", "offers_sent > 0", _DATED),
+)
+
 
 def program_effects(labelled: DataFrame, programs: Sequence[Program] = PROGRAMS) -> DataFrame:
     """One row per program with its effect on the customers who were treated.

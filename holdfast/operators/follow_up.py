@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.features import ID
+from holdfast.features import ID, LABEL
 from holdfast.functions.risk import RiskBands
 from holdfast.functions.values import MICROS_PER_DAY, MICROS_PER_HOUR, utc_day
 from holdfast.operators.as_of import with_latest
@@ -125,3 +125,32 @@ def warnings_before_closure(closures: DataFrame, feed: DataFrame) -> DataFrame:
             (lead / MICROS_PER_DAY).alias("lead_days"),
         )
     )
+
+
+def landmark_cohort(
+    customers: DataFrame, service_events: DataFrame, closures: DataFrame, months: int = 3
+) -> DataFrame:
+    """The customers who were still there at a landmark, with ``churn`` if they left after it.
+
+    The landmark is the end of the first ``months`` UTC months of the events. ``cases_opened``,
+    ``cases_still_open`` and ``offers_sent`` count only what came before it. So nothing that
+    follows from leaving, such as a win-back offer, can pass for its cause.
+    """
+    start = service_events.agg(F.trunc(F.min(utc_day("occurred_at")), "month")).first()[0]
+
+    def is_early(moment: str) -> Column:
+        return (utc_day(moment) < F.add_months(F.lit(start), months)).eqNullSafe(True)
+
+    cases = complaints(service_events).where(is_early("opened_at"))
+    offers = service_events.where(is_early("occurred_at") & (F.col("event_type") == "offer_sent"))
+    facts = stack([cases, offers.select(ID, F.col("case_id").alias("offer")).distinct(), closures])
+    counts = {
+        "cases_opened": F.count("opened_at"),
+        "cases_still_open": F.count("opened_at") - F.count_if(is_early("ended_at")),
+        "offers_sent": F.count("offer"),
+        LABEL: (F.count("closed_at") > 0).cast("int"),
+        "early_closures": F.count_if(is_early("closed_at")),
+    }
+    histories = facts.groupBy(ID).agg(*(count.alias(name) for name, count in counts.items()))
+    everyone = lookup(customers, histories, ID).fillna(0, list(counts))
+    return everyone.where("early_closures = 0").drop("early_closures")

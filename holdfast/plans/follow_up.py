@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.models.effects import DATED_PROGRAMS, program_effects
 from holdfast.operators import follow_up
 from holdfast.sources.tables import Tables
 
@@ -17,3 +18,10 @@ def churn_warning_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each customer who left, whether the live scores warned of it, and how long before."""
     tables = Tables(spark, data_dir)
     return follow_up.warnings_before_closure(tables.closures, tables.feed)
+
+
+def dated_program_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one quarter's resolved complaints and offers saved, judged by the closures after it."""
+    tables = Tables(spark, data_dir)
+    cohort = follow_up.landmark_cohort(tables.scoring, tables.service_events, tables.closures)
+    return program_effects(cohort, DATED_PROGRAMS)

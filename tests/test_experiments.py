@@ -13,9 +13,10 @@ from holdfast.models.experiments import (
     search_boosting_settings,
 )
 from holdfast.models.validation import Training
-from holdfast.plans import experiments, retention
+from holdfast.plans import experiments, follow_up, retention
 from holdfast.sources.tables import Tables
 from tests.comparing import rows_of
+from tests.odd_tables import write_tables
 
 QUICK = Training(Boosting(trees=10, max_depth=4))
 
@@ -156,3 +157,29 @@ def test_resolving_complaints_saves_customers_in_the_sample_tables(spark, data_r
     assert offers.naive_effect > offers.adjusted_effect
     assert offers.deposits_saved_low < offers.deposits_saved < offers.deposits_saved_high
     assert 0 < offers.comparable_rows <= offers.eligible_rows - offers.treated_rows
+
+
+def test_what_follows_from_leaving_is_not_taken_for_its_cause(spark, tmp_path):
+    """Offers and early resolutions go to every other customer, and change nothing."""
+    customers, events, closures = [], [], []
+
+    def happens(no, kind, month):
+        at = pd.Timestamp(2025, month, 1, tz="UTC")
+        events.append({"customer_id": no, "case_id": no, "event_type": kind, "occurred_at": at})
+        return at
+
+    for no in range(400):
+        customers.append({"customer_id": no, "age": 20 + no % 7, "avg_monthly_balance": 10.0})
+        happens(no, "complaint_opened", 2)
+        leaves_in = {0: 4, 1: 5}.get(no // 2 % 5)
+        for month in filter(None, (3 * (no % 2), leaves_in)):
+            happens(no, "complaint_resolved", month)
+            at = happens(no, "offer_sent", month)
+        if leaves_in:
+            closures.append({"customer_id": no, "closed_at": at})
+    data = write_tables(
+        tmp_path, scoring_customers=customers, service_events=events, account_closures=closures
+    )
+    for row in follow_up.dated_program_effect(spark, data).collect():
+        assert row[1:6] == (320, 160, 0.25, 0.25, 0.0)
+        assert row.effect_low < 0 < row.effect_high
