@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -49,11 +50,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session first, by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -91,6 +92,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if name == "pace":
             command.add_argument("--every", help="keep running at this interval, e.g. '1 minute'")
             command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
+    command.add_argument("--save-to", metavar="PATH", help="a new folder for the result as Parquet")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
 
 
@@ -107,10 +109,10 @@ def _argument(name: str, given: argparse.Namespace) -> object:
     return getattr(given, name)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    parser = argparse.ArgumentParser("holdfast", description="Churn scoring jobs on Spark.")
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> int:
+    parser = argparse.ArgumentParser("holdfast", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -126,6 +128,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except HoldfastError as error:
         print(f"holdfast: {error}", file=sys.stderr)
         return 1
+    if given.save_to:
+        result.write.parquet(given.save_to)
+        result = result.sparkSession.read.parquet(given.save_to)
     if given.show:
         result.show(given.show, truncate=40)
     return 0

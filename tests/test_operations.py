@@ -18,7 +18,8 @@ from tests.odd_tables import write_tables
 def test_command_line_passes_costs_and_output_folder_on(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     options = ["--output-dir", str(tmp_path), "--needless-offer-cost", "9"]
-    assert cli.main(["best_threshold", odd_dir, *options]) == 0
+    assert cli.main(["best_threshold", odd_dir, *options, "--save-to", f"{tmp_path}/result"]) == 0
+    assert "production" in set(pd.read_parquet(tmp_path / "result").model_name)
     assert set(pd.read_parquet(tmp_path / "thresholds").fp_cost) == {9}
 
 
