@@ -14,7 +14,11 @@ from holdfast.models.inputs import LINEAR_INPUT, TREE_INPUT
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees. ``row_share`` applies per tree and ``feature_share`` per split."""
+    """Gradient-boosted trees. ``row_share`` applies per tree and ``feature_share`` per split.
+
+    MLlib does not shrink the values of small leaves, so without ``min_leaf_rows`` they fit noise
+    and held-out precision falls.
+    """
 
     trees: int = 100
     max_depth: int = 6

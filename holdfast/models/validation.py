@@ -31,7 +31,7 @@ BOOSTED_TREES = "boosted_trees"
 
 # Boosting passes over the rows once per tree level, and every task adds to the cost of a pass. So
 # the tasks grow with the root of the rows, until their rows would no longer cache comfortably.
-ROWS_PER_SQUARED_TASK = 5_000
+ROWS_PER_SQUARED_TASK = 12_000
 MAX_TASK_ROWS = 1_000_000
 
 # What a running fit keeps in the executors' memory for each row, and for each value of its input.
@@ -87,7 +87,7 @@ def training_table(rows: DataFrame, row_count: int) -> DataFrame:
     """
     if row_count < 2:
         raise FitError(f"A model cannot be trained on {row_count} rows.")
-    tasks = ceil(max(sqrt(row_count / ROWS_PER_SQUARED_TASK), row_count / MAX_TASK_ROWS))
+    tasks = ceil(max(2, sqrt(row_count / ROWS_PER_SQUARED_TASK), row_count / MAX_TASK_ROWS))
     content, copies, turn = F.xxhash64(*rows.columns), F.col("_copies"), F.col("_turn")
     # Equal rows are dealt out in turn, since by their hash they would all go to one task.
     shares = (

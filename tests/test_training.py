@@ -233,7 +233,7 @@ def test_copies_of_one_row_are_spread_over_the_training_tasks(spark):
     rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, -1, id) AS x")
     table = validation.training_table(rows, 90_000)
     sizes = [row["count"] for row in table.groupBy(F.spark_partition_id()).count().collect()]
-    assert len(sizes) == 5 and max(sizes) < 19_000
+    assert len(sizes) > 2 and max(sizes) < 1.05 * 90_000 / len(sizes)
     assert table.exceptAll(rows).isEmpty() and sum(sizes) == 90_000
 
 
