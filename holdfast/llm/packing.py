@@ -1,8 +1,8 @@
 """Packing pieces of documents into as few training sequences as possible.
 
 The pieces are dealt at random into shards of a few thousand, and each shard is packed by bin
-completion in a task of its own. Every shard has the corpus's own spread of lengths, so sharding
-costs about half a sequence in two thousand.
+completion in a task of its own. Every shard has the corpus's own spread of lengths, so all that
+sharding costs is one part-filled sequence each. Those are gathered and packed once more.
 """
 
 import itertools
@@ -10,7 +10,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,9 @@ from holdfast.workspace import checkpoint
 
 PIECES_PER_SHARD = 8_192
 
+_IDS_PER_SHARD = 1 << 32
+_ORDER = ("length", "doc_id", "piece")
+
 
 def pack(pieces: DataFrame, capacity: int, search_steps: int = 500_000) -> DataFrame:
     """Add or replace ``sequence_id``, and ``offset``: the piece's place there, gapless from 0.
@@ -37,27 +40,44 @@ def pack(pieces: DataFrame, capacity: int, search_steps: int = 500_000) -> DataF
     if fitting < count:
         raise InputError(f"{count - fitting} pieces have no length from 1 to {capacity}.")
 
-    order, key = ("length", "doc_id", "piece"), F.struct("doc_id", "piece")
-    wrapped = pieces.select(*order, F.struct("*").alias("row"))
+    shards, key = max(1, math.ceil(count / PIECES_PER_SHARD)), F.struct("doc_id", "piece")
+    wrapped = pieces.select(*_ORDER, F.struct("*").alias("row"))
     # Rows that repeat by the thousand differ only by their place in the checkpoint.
     salt = F.when(F.col("is_hot"), F.monotonically_increasing_id())
-    shard = dealt(max(1, math.ceil(count / PIECES_PER_SHARD)), "shard", key, salt)
-    sharded = HotKeys.of(wrapped, key).mark(wrapped, key, "is_hot").withColumn("shard", shard)
+    marked = HotKeys.of(wrapped, key).mark(wrapped, key, "is_hot")
+    placed = _in_shards(marked, dealt(shards, "shard", key, salt), capacity, search_steps)
+    if shards > 1:
+        placed, is_lightest = checkpoint(placed), F.col("sequence_id") % _IDS_PER_SHARD == 0
+        rest = placed.where(is_lightest)
+        groups = math.ceil(rest.count() / PIECES_PER_SHARD)
+        shard = shards + dealt(groups, "rest", "sequence_id")
+        placed = placed.where(~is_lightest).union(_in_shards(rest, shard, capacity, search_steps))
+    return placed.select("row.*", "sequence_id", "offset")
+
+
+def _in_shards(wrapped: DataFrame, shard: Column, capacity: int, search_steps: int) -> DataFrame:
+    """Pack each shard's ``row``s, and number its sequences from the lightest.
+
+    Rows that already have their places keep them unless a sequence can be saved.
+    """
+    results = ["row", "sequence_id", "offset"]
 
     def pack_shard(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in order])
+        rows = rows.sort_by([(name, "ascending") for name in _ORDER])
         bins = bin_completion.pack(rows["length"].to_pylist(), capacity, search_steps)
+        if "sequence_id" in rows.column_names and len(rows["sequence_id"].unique()) <= len(bins):
+            return rows.select(results)
+        first_id = rows["shard"][0].as_py() * _IDS_PER_SHARD
         slots = sorted(
             (length, sequence_id, offset)
-            for sequence_id, lengths in enumerate(bins, rows["shard"][0].as_py() << 32)
+            for sequence_id, lengths in enumerate(sorted(bins, key=sum), first_id)
             for length, offset in zip(lengths, itertools.accumulate(lengths, initial=0))
         )
-        _, sequence_ids, offsets = np.array(slots).T
-        return pa.table({"row": rows["row"], "sequence_id": sequence_ids, "offset": offsets})
+        return pa.table([rows["row"], *np.array(slots).T[1:]], results)
 
-    schema = StructType().add("row", pieces.schema).add("sequence_id", "long").add("offset", "long")
-    placed = sharded.groupBy("shard").applyInArrow(pack_shard, schema)
-    return placed.select("row.*", "sequence_id", "offset")
+    schema = StructType([wrapped.schema["row"]]).add("sequence_id", "long").add("offset", "long")
+    keyed = wrapped.withColumns({name: F.col("row")[name] for name in _ORDER} | {"shard": shard})
+    return keyed.groupBy("shard").applyInArrow(pack_shard, schema)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
