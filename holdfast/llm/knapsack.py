@@ -2,8 +2,9 @@
 
 import numpy as np
 
-# How much of a budget, at least, is left for the exact search to fill.
+# The exact search is left at least so much of a budget, and room for so many middling documents.
 EXACT_BUDGET = 1 << 16
+EXACT_DOCUMENTS = 16
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
@@ -12,7 +13,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int)
     Taking short or long documents first would bend the mix. So most of a large budget goes to all
     lengths in proportion, and a bounded knapsack brings the rest as near as it can be brought.
     """
-    reserve = max(EXACT_BUDGET, 2 * int(lengths.max()))
+    reserve = max(EXACT_BUDGET, EXACT_DOCUMENTS * int(np.median(lengths)))
     share = max(0, budget - reserve) / int(lengths @ counts)
     taken, owed = np.zeros_like(counts), 0.0
     for no in np.argsort(-lengths):

@@ -4,7 +4,8 @@ Training counts the n-grams of every labelled text. Only sums per language and h
 shuffled, so the model has the same size for any corpus. Scoring shuffles nothing.
 
 Texts of any length are read to their end, a window at a time. Repeated rows count each time. Of
-languages that tie, the first in code point order wins.
+languages that tie, the first in code point order wins. Other columns are carried along whatever
+they hold, and no rows give no rows.
 """
 
 from collections.abc import Iterable, Iterator

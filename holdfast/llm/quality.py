@@ -2,7 +2,9 @@
 
 Each text is measured once, where it is read. Only the measurements meet the labels, so no text is
 ever shuffled. A null text counts as empty, and an empty text measures 0 throughout and gets a
-score like any other. Repeated rows are each scored.
+score like any other. A text of any length is measured to its end, and equal texts get equal
+scores. Repeated rows are each scored, other columns are carried along whatever they hold, and no
+rows give no rows.
 """
 
 import math

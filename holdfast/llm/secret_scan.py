@@ -5,7 +5,8 @@ is decoded, and reported only if it parses as a private key or a signed token, o
 with a secret in it. Each document is scanned where it is read, so nothing is shuffled.
 
 A null text counts as empty and has no secrets. A text of any length is scanned to its end, in
-time that grows with its length. Repeated rows are each scanned, and other columns may be null.
+time that grows with its length. Repeated rows are each scanned, other columns are carried along
+whatever they hold, and no rows give no rows.
 """
 
 import re

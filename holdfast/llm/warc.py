@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.errors import InputError
 from holdfast.sources.tables import load
 
 HEAD_END = "\r\n\r\n"
@@ -37,7 +36,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                     for records in _record_batches(content.as_buffer()):
                         yield pa.record_batch({"file": [name] * len(records), "record": records})
                 except (ValueError, OSError, EOFError, zlib.error) as error:
-                    raise InputError(f"{name} is not a whole web archive: {error}") from error
+                    raise ValueError(f"{name} is not a whole web archive: {error}") from error
 
     files = load(spark.read.format("binaryFile"), path).select("path", "content")
     return files.mapInArrow(split, "file string, record binary")
