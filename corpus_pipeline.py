@@ -1,13 +1,16 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py run DATA_DIR``.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given. The operators that the stages call say what
-becomes of nulls, empty texts and repeated rows.
+but the last return the columns that they were given, whatever their names. Every stage reads whole
+texts of any length, and turns no rows into no rows.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast import cli
 from holdfast.llm import jobs, mixing, secret_scan, simhash
 from holdfast.llm.language import LanguageModel
 from holdfast.llm.texts import word_count
@@ -17,28 +20,41 @@ from holdfast.sources.tables import Tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or are not likely in any language of the corpus."""
+    """Drop the documents that have no letter, or are not likely in any language of the corpus.
+
+    The languages are learned from the rows that have a ``lang``, and the others are judged alike.
+    Null and empty texts go, and repeated rows stay or go together.
+    """
     docs = spread(docs)
     return LanguageModel.fit(docs).keep_identified(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Texts without words are one group. Of repeated rows one stays, and rows without an id all stay.
+    """
     return simhash.deduplicated(docs, shingle_words=3, max_distance=3)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and count the characters again. All documents stay."""
+    """Mask every secret and count the characters again. All rows stay, and null stays null."""
     return secret_scan.redacted(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, under their own ids, until each source has its weight."""
+    """Leave out or repeat documents, under their own ids, until each source has its weight.
+
+    A null source is a source of its own, a null text has no words, and repeated rows share a fate.
+    """
     return mixing.mixed(docs, word_count(), jobs.SOURCE_WEIGHTS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of every copy of a document its place in a training sequence."""
+    """Give each piece of every copy of a document its place in a training sequence.
+
+    A null or empty text is a piece of one id, and each of several repeated rows is packed.
+    """
     return jobs.packing_plan(docs)
 
 
@@ -58,3 +74,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = output.table(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(cli.main(modules=[sys.modules[__name__]]))
