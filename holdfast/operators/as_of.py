@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.operators.frames import with_costly_column
+from holdfast.functions.values import quoted
+from holdfast.operators.frames import spare_name, with_costly_column
 from holdfast.operators.joins import lookup
 from holdfast.operators.ranges import Cuts
+from holdfast.workspace import checkpoint
 
 
 def with_latest(rows: DataFrame, key: str, order: Column, value: Column, name: str) -> DataFrame:
@@ -15,10 +17,13 @@ def with_latest(rows: DataFrame, key: str, order: Column, value: Column, name: s
     and ``order``, which is cut into even ranges. Each range is scanned on its own, and is told the
     last value of the ranges before it. A row whose key is null finds nothing.
     """
-    position = F.struct(F.xxhash64(key).alias("hash"), order.alias("place"))
+    # A stored row number lets the cuts also fall between the copies of one row.
+    row_no = spare_name("row_no", rows)
+    numbered = checkpoint(rows.withColumn(row_no, F.monotonically_increasing_id()))
+    position = F.struct(F.xxhash64(key).alias("hash"), order.alias("place"), row_no)
     entry = F.struct(position.alias("position"), F.col(key).alias("key"), value.alias("value"))
-    line = rows.select(
-        F.struct("*").alias("row"),
+    line = numbered.select(
+        F.struct(*map(quoted, rows.columns)).alias("row"),
         F.col(key).alias("key"),
         position.alias("position"),
         F.when(value.isNotNull(), entry).alias("entry"),
