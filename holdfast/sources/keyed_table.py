@@ -88,6 +88,9 @@ class KeyedTable:
         done = _Version(version, latest.buckets, pieces)
         Storage(self.spark).write_text(listing, json.dumps(asdict(done)))
 
+    def exists(self) -> bool:
+        return self._version().no >= 0
+
     def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table now or as of ``version``.
 

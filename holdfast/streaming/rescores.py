@@ -127,8 +127,9 @@ def stream_dashboard_kpis(
     tables, output = Tables(spark, data_dir), Output.of(spark, output_dir, "stream_dashboard_kpis")
     live = LiveTables(spark, output.folder)
     current, tally = live.current_predictions, live.prediction_tally
-    current.upsert(feed.published_candidates(tables.published), version=0)
-    tally.upsert(_tally(current.read(version=0)), version=0)
+    if not tally.exists():
+        current.upsert(feed.published_candidates(tables.published), version=0)
+        tally.upsert(_tally(current.read()), version=0)
 
     def move_customers(candidates: DataFrame, batch_no: int) -> None:
         changes = checkpoint(feed.current_predictions(candidates))
