@@ -67,7 +67,7 @@ def resolve(records: DataFrame) -> DataFrame:
         .select(F.col("record_id").alias("original_id"), content.alias("original"))
         .dropDuplicates(["original_id"])
     )
-    matched = _with_original_id(checkpoint(captures).where("is_full OR revisit IS NOT NULL"))
+    matched = checkpoint(_with_original_id(captures))
     has_page = F.col("outcome").isin("verified", "unverified")
     return (
         salted_lookup(matched, originals, "original_id")

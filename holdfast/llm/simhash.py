@@ -150,7 +150,8 @@ def _in_buckets(rows: DataFrame, width: int) -> DataFrame:
 def _verified(probes: DataFrame, entries: DataFrame, max_distance: int) -> DataFrame:
     table = entries.selectExpr("bucket", "node AS other", "fingerprint AS other_fingerprint")
     is_close = _distance("fingerprint", "other_fingerprint").between(1, max_distance)
-    return probes.join(table, "bucket").where(is_close).select("node", "other")
+    # All fingerprints of a crowded bucket ask for its neighbours, so a roomy one can be hot too.
+    return salted_lookup(probes, table, "bucket").where(is_close).select("node", "other")
 
 
 def _distance(left: str, right: str) -> Column:
