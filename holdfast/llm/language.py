@@ -75,7 +75,12 @@ class LanguageModel:
     def keep_identified(
         self, docs: DataFrame, least_score: float = 0.5, wanted: Iterable[str] | None = None
     ) -> DataFrame:
-        """The rows that reach ``least_score`` in a ``wanted`` language, by default in any."""
+        """The rows that reach ``least_score`` in a ``wanted`` language, by default in any.
+
+        A model that knows no language can only reject the texts without a letter.
+        """
+        if not self.languages and wanted is None:
+            return docs.where(whole_text().rlike(r"\p{L}"))
         verdict = self._verdict(docs)
         accepted = sorted(set(self.languages if wanted is None else wanted) - {UNDETERMINED})
         return docs.where(verdict.lang_pred.isin(accepted) & (verdict.score >= least_score))

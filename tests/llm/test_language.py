@@ -72,7 +72,8 @@ def test_ties_and_nothing_to_learn_from(spark):
     assert LanguageModel.fit(docs).with_language(docs).first()[-2:] == ("a", 0.5)
     ignorant = LanguageModel.fit(docs.limit(0))
     assert ignorant.with_language(docs).first()[-2:] == ("und", 0.0)
-    assert ignorant.keep_identified(docs).collect() == []
+    kept = ignorant.keep_identified(documents(spark, ["é", "1", None]))
+    assert [row.text for row in kept.collect()] == ["é"]
 
 
 def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):

@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from holdfast import cli
 from holdfast.llm import jobs
 from tests.llm.building import DOCUMENTS, ODD_TEXTS, frame, prose, with_clashing
 
@@ -46,3 +47,15 @@ def test_jobs_give_no_rows_for_empty_tables(spark, sample_dir, tmp_path):
         spark.read.parquet(str(sample_dir / table)).limit(0).write.parquet(str(tmp_path / table))
     for job in (jobs.secret_report, jobs.source_mix, jobs.quality_scores, jobs.languages):
         assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_bytes_that_are_not_utf8_and_tables_of_only_nulls(spark, tmp_path):
+    # The broken text is made up for the test.
+    broken = "IF(id = 0, string(X'61ff20c3'), NULL) AS text"
+    nulls = ["string(NULL) AS lang", "string(NULL) AS source", "int(NULL) AS quality"]
+    for table in ("documents.parquet", "labels.parquet"):
+        rows = spark.range(3).selectExpr("id AS doc_id", broken, *nulls)
+        rows.write.parquet(str(tmp_path / table))
+    for name, job in cli.jobs([jobs]).items():
+        assert "neighbours" in name or len(job(spark, str(tmp_path)).collect()) == 3
+    assert [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [0]

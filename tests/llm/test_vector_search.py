@@ -73,6 +73,13 @@ def test_exact_search_keeps_huge_scores_exact_and_stops_them_at_64_bits(spark):
     ]
 
 
+def test_the_largest_floats_can_be_quantized_and_searched(spark):
+    given = frame(spark, [(0, [3e38, 1.0]), (1, [-3e38, 0.0]), (2, [0.0, 1.0])], VECTORS)
+    whole = exact_search.quantized(given, 256)
+    found = exact_search.top_k(whole, whole.where("vec_id = 0"), 5)
+    assert found_by(found) == [(0, 1, 2, 256 * 256), (0, 2, 1, -(2**63))]
+
+
 def test_ball_tree_skips_most_leaves_and_all_under_a_high_floor(monkeypatch):
     points = (100 * clustered(8_192, 32)).astype(np.int64)
     tree, opened, products = BallTree.build(np.arange(8_192), points), [], ball_tree.inner_products
