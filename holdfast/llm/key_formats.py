@@ -3,12 +3,16 @@
 import base64
 import json
 import math
+from collections.abc import Iterator
 
 # ASN.1 tags.
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 # The object ids of password-based encryption begin with these bytes (PKCS #5 and PKCS #12).
 _ENCRYPTION_ARCS = bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c")
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# OpenPGP packet types, and the versions of a key packet (RFC 9580).
+_SIGNATURE_PACKET, _SECRET_KEY_PACKET = 2, 5
+_KEY_VERSIONS = b"\x04", b"\x05", b"\x06"
 
 # The bytes that a signature has under each algorithm of RFC 7518, RFC 8037 and RFC 8812.
 _SIGNATURE_BYTES = {
@@ -41,6 +45,8 @@ def private_key_kind(data: bytes) -> str | None:
     try:
         if data.startswith(_OPENSSH_MAGIC):
             return _openssh_kind(data.removeprefix(_OPENSSH_MAGIC))
+        if data[:1] >= b"\x80":
+            return _openpgp_kind(data)
         return _der_kind(_sequence(data))
     except ValueError:
         return None
@@ -127,3 +133,30 @@ def _after_strings(data: bytes, count: int) -> bytes:
         if at > len(data):
             raise ValueError("a string is longer than what holds it")
     return data[at:]
+
+
+def _openpgp_kind(data: bytes) -> str | None:
+    """A secret key packet, then more packets to the very end, among them the key's signature."""
+    (first, key), *others = _packets(data)
+    is_signed = any(kind == _SIGNATURE_PACKET for kind, _ in others)
+    is_key = first == _SECRET_KEY_PACKET and key.startswith(_KEY_VERSIONS)
+    return "openpgp_key" if is_key and is_signed else None
+
+
+def _packets(data: bytes) -> Iterator[tuple[int, bytes]]:
+    """Type and body of each packet, under the current and under the legacy form of header."""
+    at = 0
+    while at < len(data):
+        head, size = data[at : at + 2]
+        kind, digits = head & 0x3F, 1
+        if head < 0xC0:
+            kind, digits = head >> 2 & 0x0F, 1 << (head & 3)
+            size = int.from_bytes(data[at + 1 : at + 1 + digits])
+        elif size == 0xFF:
+            digits, size = 5, int.from_bytes(data[at + 2 : at + 6])
+        elif size >= 0xC0:
+            digits, size = 2, int.from_bytes(data[at + 1 : at + 3]) - 0xC000 + 192
+        at += 1 + digits + size
+        if head < 0x80 or at > len(data):
+            raise ValueError("not a whole packet")
+        yield kind, data[at - size : at]

@@ -29,9 +29,13 @@ _SHORTEST_ASSIGNED_VALUE = 12
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 _LOWER_HEX = re.compile(r"[0-9a-f]{16,}")
 
-_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([^-]+)-----END \1-----")
-# What wraps the lines of an armoured key in mail, comments and string literals.
-_WRAPPING = re.compile(r"""\\+[nr]|[\s"'\\>#*,]""")
+_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----((?:[^-]++|-(?!-))++)-----END \1-----")
+# What an armoured key holds beside its base64: headers, a checksum, and the marks that wrap its
+# lines in mail, comments and string literals.
+_NOT_KEY = re.compile(r"""(?<![\w-])[\w-]++: .*|(?<![\w+/=])=[\w+/]{4}|[\s"'\\>#*,]""")
+_ESCAPED_LINE_END = re.compile(r"\\[nr]")
+# The older way to encrypt a key names the cipher and its initial block, which is one block long.
+_CIPHER_HEADER = re.compile(r"DEK-Info: [\w-]+,((?:[0-9A-Fa-f]{16}){1,2})")
 _LONG_RUN = re.compile(r"[A-Za-z0-9+/_.-]{16,}={0,2}")
 _DOTTED = re.compile(r"[A-Za-z0-9_.-]{40,}")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{24,}={0,2}")
@@ -73,7 +77,8 @@ def find_secrets(text: str) -> list[Span]:
     """All secrets by their start, and at one start the ``PATTERN_KINDS`` first, in that order.
 
     The confirmed kinds are ``rsa_key``, ``dsa_key``, ``ec_key``, ``pkcs8_key``, ``encrypted_key``,
-    ``openssh_key``, ``web_token``, and ``encoded`` for base64 or hex of a text with a secret.
+    ``openssh_key``, ``openpgp_key``, ``web_token``, and ``encoded`` for base64 or hex of a text
+    with a secret.
     """
     runs = [run.span() for run in _LONG_RUN.finditer(text)]
     assigned = (m for m in _ASSIGNMENT.finditer(text) if len(m[2]) >= _SHORTEST_ASSIGNED_VALUE)
@@ -93,7 +98,7 @@ def _within(runs: list[tuple[int, int]], pattern: re.Pattern, text: str) -> Iter
 
 def _confirmed(text: str, runs: list[tuple[int, int]]) -> Iterator[Span]:
     for match in _ARMOURED.finditer(text):
-        if kind := private_key_kind(from_base64(_WRAPPING.sub("", match[2]))):
+        if kind := _armoured_kind(_ESCAPED_LINE_END.sub("\n", match[2])):
             yield Span(kind, *match.span())
     for match in _within(runs, _DOTTED, text):
         parts, start = match[0].split("."), match.start()
@@ -107,6 +112,13 @@ def _confirmed(text: str, runs: list[tuple[int, int]]) -> Iterator[Span]:
                 yield Span(kind, *match.span())
 
 
+def _armoured_kind(body: str) -> str | None:
+    data = from_base64(_NOT_KEY.sub("", body))
+    if cipher := _CIPHER_HEADER.search(body):
+        return "encrypted_key" if data and len(data) % (len(cipher[1]) // 2) == 0 else None
+    return private_key_kind(data)
+
+
 def _decoded_kind(data: bytes) -> str | None:
     """Each layer of encoding is shorter than the one around it, so the descent soon ends."""
     if kind := private_key_kind(data):

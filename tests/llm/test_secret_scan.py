@@ -53,6 +53,7 @@ KEYS = {
     "encrypted_key": der(48, der(48, der(6, bytes.fromhex("2a864886f70d01050d"))), der(4, RSA)),
     "openssh_key": b"openssh-key-v1\0%b\0\0\0\1%b"
     % (strings(b"none", b"none", b""), strings(b"\xf1" * 51, b"\xf2" * 136)),
+    "openpgp_key": b"\xc5\xc0\x08\x04%b\xb4\x04name\x89\x00\x09%b" % (b"\xf1" * 199, b"\xf2" * 9),
 }
 
 
@@ -90,6 +91,23 @@ def test_keys_are_confirmed_in_every_encoding_and_only_when_whole(kind):
         assert confirmed(f"{b64(damaged)} {damaged.hex()}") == []
 
 
+def test_armour_may_have_headers_and_a_checksum():
+    def armoured(label, *lines):
+        return "\n".join([f"-----BEGIN {label}-----", *lines, f"-----END {label}-----"])
+
+    block = armoured("PGP PRIVATE KEY BLOCK", "Comment: a-b", "", b64(KEYS["openpgp_key"]), "=Ab+1")
+    assert confirmed(block)[0] == ("openpgp_key", block)
+    headers = "Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{'F1' * 16}", ""
+    whole, cut = (armoured("RSA PRIVATE KEY", *headers, b64(b"\xf1" * n)) for n in (64, 60))
+    assert confirmed(f"{whole} {cut}") == [("encrypted_key", whole)]
+
+
+@pytest.mark.parametrize("filler", ["a", "\\", "-a", "a.", " ", "=", "-----BEGIN A-----", "token="])
+def test_hostile_texts_are_scanned_to_their_end(filler):
+    text = f"-----BEGIN A-----{filler * 100_000} -----END A----- {b64(RSA)}"
+    assert confirmed(text) == [("rsa_key", b64(RSA))]
+
+
 def test_public_keys_and_keys_whose_numbers_disagree_are_not_reported():
     public = der(48, RSA_ALGORITHM, der(3, b"\0", der(48, integers(3**160, 65537))))
     assert confirmed(f"{b64(public)} {b64(rsa(3**160 * 5**110 + 2))} {'word' * 30}") == []
