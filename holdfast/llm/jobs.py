@@ -9,18 +9,21 @@ from holdfast.errors import InputError
 from holdfast.llm import (
     exact_search,
     learned_partitions,
+    licenses,
     mixing,
     packing,
     quality,
+    revisits,
     secret_scan,
     simhash,
     tokens,
+    warc,
 )
 from holdfast.llm.language import LanguageModel
 from holdfast.llm.sampling import held_out
 from holdfast.llm.texts import word_count
 from holdfast.operators.frames import spread
-from holdfast.sources.tables import Tables
+from holdfast.sources.tables import Tables, load
 from holdfast.workspace import checkpoint
 
 SOURCE_WEIGHTS = mixing.cycling_weights((1, 2, 3))
@@ -106,14 +109,33 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(_documents(spark, data_dir))
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packed sequences themselves: their token ids, and where each document starts in them."""
+    pieces = _token_pieces(_documents(spark, data_dir), None)
+    return packing.sequences(packing.pack(pieces, SEQUENCE_TOKENS))
+
+
+def file_licenses(spark: SparkSession, files_path: str) -> DataFrame:
+    """The own or inherited licence of each file in a Parquet table of doc_id, path and text."""
+    return licenses.scan(load(spark.read.format("parquet"), files_path))
+
+
+def archive_revisits(spark: SparkSession, archive_path: str) -> DataFrame:
+    """The page and the headers behind each not-modified revisit in a folder of WARC files."""
+    return revisits.resolve(warc.parse_records(warc.read_records(spark, archive_path)))
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each piece's place in a sequence, with a checksum of its ids in place of the ids."""
+    pieces = _token_pieces(docs, tokenizer_dir)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def _token_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise InputError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
-    path = f"{folder}/{TOKENIZER_FILE}"
-    pieces = tokens.token_pieces(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return tokens.token_pieces(docs, f"{folder}/{TOKENIZER_FILE}", SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,8 +69,8 @@ class LanguageModel:
         A text that is null or has no letter is ``und`` with score 0, as is every text if the
         model had no rows to learn from.
         """
-        verdict = self._verdict(docs)
-        return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score")})
+        guess = self._guess(docs)
+        return docs.withColumns({name: guess[name] for name in ("lang_pred", "score")})
 
     def keep_identified(
         self, docs: DataFrame, least_score: float = 0.5, wanted: Iterable[str] | None = None
@@ -81,11 +81,11 @@ class LanguageModel:
         """
         if not self.languages and wanted is None:
             return docs.where(whole_text().rlike(r"\p{L}"))
-        verdict = self._verdict(docs)
+        guess = self._guess(docs)
         accepted = sorted(set(self.languages if wanted is None else wanted) - {UNDETERMINED})
-        return docs.where(verdict.lang_pred.isin(accepted) & (verdict.score >= least_score))
+        return docs.where(guess.lang_pred.isin(accepted) & (guess.score >= least_score))
 
-    def _verdict(self, docs: DataFrame) -> Column:
+    def _guess(self, docs: DataFrame) -> Column:
         ngrams, log_priors = self.ngrams, self.log_priors
         names = np.array([*self.languages, UNDETERMINED], object)
         if not self.languages:

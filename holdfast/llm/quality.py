@@ -94,12 +94,12 @@ def fit(
     The model is fitted to a seeded sample of at most ``max_training_rows`` labelled rows. Labels
     other than 0 and 1 are ignored, and a document with both counts as 0.
     """
-    verdicts = (
+    marks = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").cast("double").alias("quality"))
     )
-    examples = measured.select("doc_id", "signals").join(verdicts, "doc_id")
+    examples = measured.select("doc_id", "signals").join(marks, "doc_id")
     sample = bounded_sample(examples, max_training_rows, seed).toArrow()
     values = matrix(sample["signals"], len(SIGNALS))
     return AdditiveModel.fit(values, np.asarray(sample["quality"]), boosting)

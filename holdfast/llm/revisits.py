@@ -112,9 +112,9 @@ def _outcome() -> Column:
         ]
 
     pairs = zip(validators("revisit"), validators("original"))
-    verdicts = (F.when(new == old, "verified").when(new != old, "mismatch") for new, old in pairs)
+    checks = (F.when(new == old, "verified").when(new != old, "mismatch") for new, old in pairs)
     lacks_original = F.when(F.col("original_id").isNull(), "no_original")
-    return F.coalesce(lacks_original, *verdicts, F.lit("unverified"))
+    return F.coalesce(lacks_original, *checks, F.lit("unverified"))
 
 
 def _merged_headers() -> Column:

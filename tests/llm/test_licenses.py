@@ -3,7 +3,7 @@ import textwrap
 
 import pytest
 
-from holdfast.llm import licenses
+from holdfast.llm import jobs, licenses
 from holdfast.llm.license_templates import PROPRIETARY, TEMPLATES
 from tests.comparing import assert_rows
 from tests.llm.building import ODD_TEXTS, frame, prose, with_clashing
@@ -62,11 +62,12 @@ def test_files_inherit_from_the_nearest_licensed_folder(spark, either_path):
     ]
     files = frame(spark, [(None, *case[:2]) for case in cases], FILES)
     found = licenses.scan(with_clashing(files, "license", "folder", "match", "basis"))
-    expected = [(path, *verdict) for path, _, *verdict in cases]
+    expected = [(path, *applies) for path, _, *applies in cases]
     assert_rows(found.select("path", "license", "license_path", "basis"), expected)
 
 
-def test_a_licence_at_the_root_reaches_everything(spark):
-    found = licenses.scan(frame(spark, [(1, "LICENSE.md", MIT), (2, "x/y/z", "")], FILES))
+def test_a_licence_at_the_root_reaches_everything(spark, tmp_path):
+    frame(spark, [(1, "LICENSE.md", MIT), (2, "x/y/z", "")], FILES).write.parquet(f"{tmp_path}/f")
+    found = jobs.file_licenses(spark, f"{tmp_path}/f")
     assert_rows(found.select("doc_id", "license", "similarity"), [(1, "MIT", 1.0), (2, "MIT", 1.0)])
     assert licenses.scan(frame(spark, [], FILES)).collect() == []

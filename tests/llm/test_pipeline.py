@@ -1,10 +1,18 @@
 import pytest
 
 import corpus_pipeline
-from holdfast import cli
 from holdfast.llm import jobs
 from tests.llm.building import DOCUMENTS, ODD_TEXTS, frame, prose, with_clashing
 
+PER_DOCUMENT_JOBS = [
+    jobs.languages,
+    jobs.packed_pieces,
+    jobs.quality_scores,
+    jobs.secret_report,
+    jobs.simhash_components,
+    jobs.source_mix,
+]
+
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rows = [(no, prose(no, 40 + no % 9), "xx", "bulk" if no < 80 else "rare") for no in range(100)]
@@ -45,7 +53,7 @@ def test_odd_and_empty_tables_pass_through_every_stage(spark, tmp_path, texts):
 def test_jobs_give_no_rows_for_empty_tables(spark, sample_dir, tmp_path):
     for table in ("documents.parquet", "labels.parquet"):
         spark.read.parquet(str(sample_dir / table)).limit(0).write.parquet(str(tmp_path / table))
-    for job in (jobs.secret_report, jobs.source_mix, jobs.quality_scores, jobs.languages):
+    for job in PER_DOCUMENT_JOBS:
         assert job(spark, str(tmp_path)).collect() == []
 
 
@@ -56,6 +64,7 @@ def test_bytes_that_are_not_utf8_and_tables_of_only_nulls(spark, tmp_path):
     for table in ("documents.parquet", "labels.parquet"):
         rows = spark.range(3).selectExpr("id AS doc_id", broken, *nulls)
         rows.write.parquet(str(tmp_path / table))
-    for name, job in cli.jobs([jobs]).items():
-        assert "neighbours" in name or len(job(spark, str(tmp_path)).collect()) == 3
+    for job in PER_DOCUMENT_JOBS:
+        assert len(job(spark, str(tmp_path)).collect()) == 3
+    assert sorted(jobs.training_sequences(spark, str(tmp_path)).first().doc_ids) == [0, 1, 2]
     assert [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [0]

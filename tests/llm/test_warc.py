@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.errors import PythonException
 
-from holdfast.llm import revisits, warc
+from holdfast.llm import jobs, revisits, warc
 from tests.comparing import assert_rows
 from tests.llm.building import frame, with_clashing
 
@@ -43,6 +43,12 @@ def test_archives_are_read_back_to_the_byte(spark, tmp_path):
     assert_rows(found, 2 * [(str(no), 1_735_689_601, True, body) for no, body in enumerate(bodies)])
 
 
+def test_a_revisit_finds_its_page_in_another_archive(spark, tmp_path):
+    (tmp_path / "january.warc.gz").write_bytes(gzip.compress(record("a", 1, 200, body=b"page")))
+    (tmp_path / "february.warc").write_bytes(record("b", 2, 304))
+    assert_rows(jobs.archive_revisits(spark, str(tmp_path)).select("payload"), [(b"page",)])
+
+
 def test_an_archive_that_is_cut_short_is_named(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record("a", 1, 200, body=b"page")[:-2])
     with pytest.raises(PythonException, match="cut.warc is not a whole web archive"):
