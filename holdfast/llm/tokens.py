@@ -92,6 +92,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
             for some in batched(pieces, _AT_ONCE):
                 columns = list(map(pa.array, zip(*some), _PIECE_TYPES))
                 yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
+        # The worker lives on for other tasks, which have no use for this much memory.
+        pa.default_memory_pool().release_unused()
 
     plain = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return plain.mapInArrow(tokenize, _PIECES)
