@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.effects import DATED_PROGRAMS, program_effects
+from holdfast.models.ensemble import TreeEnsemble
 from holdfast.operators import follow_up
 from holdfast.sources.tables import Tables
+from holdfast.workspace import checkpoint
 
 
 def complaint_sla_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +23,12 @@ def churn_warning_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dated_program_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What one quarter's resolved complaints and offers saved, judged by the closures after it."""
+    """What one quarter's resolved complaints and offers saved, judged by the closures after it.
+
+    Offers go to those who look like leaving, so the stored model's score is adjusted for as well.
+    """
     tables = Tables(spark, data_dir)
-    cohort = follow_up.landmark_cohort(tables.scoring, tables.service_events, tables.closures)
+    scored = TreeEnsemble.load(spark, data_dir).score(tables.scoring, tables.scoring.columns)
+    customers = checkpoint(scored.drop("churn_prediction"))
+    cohort = follow_up.landmark_cohort(customers, tables.service_events, tables.closures)
     return program_effects(cohort, DATED_PROGRAMS)

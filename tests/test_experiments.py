@@ -16,7 +16,7 @@ from holdfast.models.validation import Training
 from holdfast.plans import experiments, follow_up, retention
 from holdfast.sources.tables import Tables
 from tests.comparing import rows_of
-from tests.odd_tables import write_tables
+from tests.odd_tables import OddTables, write_tables
 
 QUICK = Training(Boosting(trees=10, max_depth=4))
 
@@ -177,9 +177,8 @@ def test_what_follows_from_leaving_is_not_taken_for_its_cause(spark, tmp_path):
             at = happens(no, "offer_sent", month)
         if leaves_in:
             closures.append({"customer_id": no, "closed_at": at})
-    data = write_tables(
-        tmp_path, scoring_customers=customers, service_events=events, account_closures=closures
-    )
+    write_tables(tmp_path, scoring_customers=customers, model_nodes=OddTables().model())
+    data = write_tables(tmp_path, service_events=events, account_closures=closures)
     for row in follow_up.dated_program_effect(spark, data).collect():
         assert row[1:6] == (320, 160, 0.25, 0.25, 0.0)
         assert row.effect_low < 0 < row.effect_high
