@@ -6,7 +6,11 @@ the licence's own text.
 
 # The notice of a work that grants no licence.
 PROPRIETARY = "LicenseRef-Proprietary"
+# The licence of a licence file that matches no wording.
+UNRECOGNISED = "NOASSERTION"
 
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
+with or without fee is hereby granted"""
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met: Redistributions of
 source code must retain the above copyright notice, this list of conditions and the following
@@ -39,7 +43,21 @@ def _creative_commons(code: str, terms: str) -> tuple[str, ...]:
     )
 
 
+def _versioned(title: str, version: str) -> tuple[str, ...]:
+    return f"{title} Version {version}", f"Licensed under the {title} v{version}."
+
+
+def _free_documentation(version: str, date: str) -> tuple[str, ...]:
+    return (
+        f"GNU Free Documentation License Version {version}, {date}",
+        f"""Permission is granted to copy, distribute and/or modify this document under the terms of
+        the GNU Free Documentation License, Version {version} or any later version published by the
+        Free Software Foundation""",
+    )
+
+
 TEMPLATES = {
+    "0BSD": ("BSD Zero Clause License", f"{_ISC_GRANT}."),
     "AGPL-3.0": _gnu("Affero General Public License", "AGPL", "3", "19 November 2007"),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
@@ -47,12 +65,18 @@ TEMPLATES = {
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at""",
     ),
+    "Artistic-1.0": ('The "Artistic License"',),
+    "Artistic-2.0": ("The Artistic License 2.0",),
     "BSD-2-Clause": ("BSD 2-Clause License", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
     "BSD-3-Clause": (
         "BSD 3-Clause License",
         _BSD_NO_ENDORSEMENT,
         f"{_BSD_CONDITIONS} {_BSD_NO_ENDORSEMENT} {_BSD_DISCLAIMER}",
     ),
+    "BSL-1.0": (
+        "Boost Software License - Version 1.0 - August 17th, 2003",
+        "Distributed under the Boost Software License, Version 1.0.",
+    ),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
@@ -60,14 +84,20 @@ TEMPLATES = {
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "CC0-1.0": ("Dedicated to the public domain under CC0 1.0 Universal.", "CC0 1.0 Universal"),
+    "CDDL-1.0": _versioned("Common Development and Distribution License (CDDL)", "1.0"),
+    "EPL-1.0": _versioned("Eclipse Public License", "1.0"),
+    "EPL-2.0": _versioned("Eclipse Public License", "2.0"),
+    "GFDL-1.2": _free_documentation("1.2", "November 2002"),
+    "GFDL-1.3": _free_documentation("1.3", "3 November 2008"),
+    "GPL-1.0": _gnu("General Public License", "GPL", "1", "February 1989"),
     "GPL-2.0": _gnu("General Public License", "GPL", "2", "June 1991"),
     "GPL-3.0": _gnu("General Public License", "GPL", "3", "29 June 2007"),
     "ISC": (
         "Licensed under the ISC License.",
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or
-        without fee is hereby granted, provided that the above copyright notice and this permission
-        notice appear in all copies.""",
+        f"""{_ISC_GRANT}, provided that the above copyright notice and this permission notice appear
+        in all copies.""",
     ),
+    "LGPL-2.0": _gnu("Library General Public License", "LGPL", "2", "June 1991"),
     "LGPL-2.1": _gnu("Lesser General Public License", "LGPL", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("Lesser General Public License", "LGPL", "3", "29 June 2007"),
     "MIT": (
@@ -79,10 +109,18 @@ TEMPLATES = {
         publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
         to whom the Software is furnished to do so, subject to the following conditions:""",
     ),
+    "MPL-1.1": _versioned("Mozilla Public License", "1.1"),
     "MPL-2.0": (
         "Mozilla Public License Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
+    "PSF-2.0": _versioned("Python Software Foundation License", "2"),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "Zlib": (
+        "Licensed under the zlib License.",
+        """Permission is granted to anyone to use this software for any purpose, including
+        commercial applications, and to alter it and redistribute it freely, subject to the
+        following restrictions:""",
+    ),
     PROPRIETARY: ("All rights reserved.",),
 }

@@ -9,18 +9,25 @@ import itertools
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cache, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.license_templates import PROPRIETARY, TEMPLATES
+from holdfast.llm.license_templates import PROPRIETARY, TEMPLATES, UNRECOGNISED
 from holdfast.llm.texts import per_text, whole_text
 from holdfast.operators.joins import lookup
 from holdfast.workspace import checkpoint
 
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-.][^/]*)?$"
+# From this cosine up, a passage is a wording itself with little more than its names changed.
+VERBATIM_COSINE = 0.9
+
+_MATCH = "license string, similarity double, bundled array<string>"
+_LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-._][^/]*)?$"
+# Without a match to go by, only its ending tells a licence file from a program like license.py.
+_PROSE_FILE = r"(?i)(^|/)[^/.]*(\.\d+)*(\.(txt|md|rst))?$"
 # Every wording that can stand as a notice has one of these in it.
 _CUES = ("licen", "reserved", "permission", "redistribution", "domain", "cc0")
 _PARAGRAPH_BREAK = re.compile(r"\n[^\w\n]*\n")
@@ -28,6 +35,14 @@ _SENTENCE_BREAK = re.compile(r"(?<=\w\w\.)\s|\n")
 _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
 
 
+class Match(NamedTuple):
+    """A text's own licence with its cosine, and the other licences that it quotes."""
+
+    license: str
+    similarity: float
+    bundled: list[str]
+
+
 class TemplateIndex:
     """The wordings of licences as unit TF-IDF vectors of words and word pairs, listed by term.
 
@@ -42,6 +57,7 @@ class TemplateIndex:
         ]
         users = Counter(term for _, term in {(n, t) for n, text in wordings for t in _terms(text)})
         self.licenses = [name for name, _ in wordings]
+        self.longest = max(len(_WORD.findall(wording)) for _, wording in wordings)
         self.idf = {term: 1 + math.log(len(templates) / count) for term, count in users.items()}
         self.postings = defaultdict(list)
         for no, (_, wording) in enumerate(wordings):
@@ -63,14 +79,27 @@ class TemplateIndex:
                 sums[no] += weight * template_weight
         return ((self.licenses[no], round(cosine, 9)) for no, cosine in sums.items())
 
-    def identify(self, text: str, least_cosine: float) -> tuple[str, float] | None:
-        """The licence nearest to any passage of ``text``, and of equals the first by name.
+    def identify(self, text: str, least_cosine: float) -> Match | None:
+        """The first licence that ``text`` quotes, or else the one nearest to any of its passages.
 
-        Many open licences also say "all rights reserved", so that counts only if nothing else does.
+        A project states its own licence before those of the code that it bundles. Of equally near
+        ones the earlier passage wins, then the first by name. Many open licences also say "all
+        rights reserved", so that counts only if nothing else does.
         """
-        cosines = itertools.chain.from_iterable(map(self.cosines, _passages(text)))
-        close = (match for match in cosines if match[1] >= least_cosine)
-        return min(close, key=lambda m: (m[0] == PROPRIETARY, -m[1], m[0]), default=None)
+
+        def best(matches: Iterable[tuple[str, float] | None]) -> tuple[str, float] | None:
+            close = (match for match in matches if match and match[1] >= least_cosine)
+            return min(close, key=lambda m: (m[0] == PROPRIETARY, -m[1]), default=None)
+
+        nearest = cache(lambda passage: best(sorted(self.cosines(passage))))
+        by_paragraph = (best(map(nearest, some)) for some in _passages(text, self.longest))
+        found = [match for match in by_paragraph if match]
+        if not found:
+            return None
+        quoted = [m for m in found if m[1] >= VERBATIM_COSINE and m[0] != PROPRIETARY]
+        own, _ = quoted[0] if quoted else best(found)
+        similarity = max(cosine for name, cosine in found if name == own)
+        return Match(own, similarity, sorted({name for name, _ in quoted} - {own}))
 
 
 def scan(
@@ -78,27 +107,35 @@ def scan(
 ) -> DataFrame:
     """For each row of ``doc_id``, ``path`` and ``text``, the licence that applies to it.
 
-    Returns ``doc_id``, ``path``, ``license``, its cosine ``similarity``, the ``license_path`` of
-    the file that declares it, and ``basis``: 'license_file', 'notice', 'inherited', or 'none' with
-    the three before it null. A notice is found anywhere in a text of any length.
+    Returns ``doc_id``, ``path``, ``license``, its cosine ``similarity``, the other licences that
+    are ``bundled`` with it, the ``license_path`` of the file that declares it, and ``basis``:
+    'license_file', 'notice', 'inherited', or 'none' with the four before it null. A notice is found
+    anywhere in a text of any length.
 
-    A null or empty text has no notice, but inherits. A row without a path neither inherits nor
-    hands down. A licence file that matches nothing hands down nothing. Of several in one folder
-    the most similar wins, then the first by licence and path. Repeated rows are all returned,
-    other columns are ignored, and no rows give no rows.
+    A licence file that matches nothing declares ``UNRECOGNISED`` with similarity 0, so that a
+    folder under terms of its own is not taken to be under those of its parent. Of several in one
+    folder the most similar wins, then the first by licence and path.
+
+    A null or blank text declares nothing, but inherits. A row without a path neither inherits nor
+    hands down. Repeated rows are all returned, other columns are ignored, and no rows give no rows.
     """
     nearest_wording = partial(TemplateIndex(templates).identify, least_cosine=least_cosine)
-    identify = per_text(nearest_wording, "license string, similarity double")
+    identify = per_text(nearest_wording, _MATCH)
     # Folders begin with a slash, and the root is the empty name.
     tidy_path = F.regexp_replace(F.concat(F.lit("/"), "path"), r"/(\.?/)+", "/")
+    is_license_file, declares = F.col("path").rlike(_LICENSE_FILE), F.col("license").isNotNull()
+    has_terms = is_license_file & F.col("path").rlike(_PROSE_FILE) & whole_text().rlike(r"\S")
+    unrecognised = F.expr(
+        f"struct('{UNRECOGNISED}' AS license, 0D AS similarity, array() AS bundled)"
+    )
+    match = F.coalesce(identify(whole_text()), F.when(has_terms, unrecognised))
     matched = checkpoint(
-        files.select("doc_id", "path", identify(whole_text()).alias("match"))
+        files.select("doc_id", "path", match.alias("match"))
         .select("doc_id", "path", "match.*")
         .withColumn("folder", F.regexp_replace(tidy_path, r"/[^/]*\z", ""))
     )
 
-    is_license_file, declares = F.col("path").rlike(_LICENSE_FILE), F.col("license").isNotNull()
-    own = F.struct("license", "similarity", F.col("path").alias("license_path"))
+    own = F.struct("license", "similarity", "bundled", F.col("path").alias("license_path"))
     preferred = F.min_by(own, F.struct(-F.col("similarity"), "license", "path"))
     licensed = matched.where(is_license_file & declares).groupBy("folder").agg(preferred)
     nearest = _from_nearest_ancestor(matched.select("folder").dropna().distinct(), licensed)
@@ -123,16 +160,23 @@ def _from_nearest_ancestor(folders: DataFrame, licensed: DataFrame) -> DataFrame
     return found.groupBy("folder").agg(F.max_by("inherited", "depth").alias("inherited"))
 
 
-def _passages(text: str) -> set[str]:
-    """The whole text, its paragraphs, their lines and sentences, as far as they have a cue."""
+def _passages(text: str, reach: int) -> Iterator[list[str]]:
+    """The passages at each paragraph with a cue, in the order of the text.
+
+    They are the paragraph, its lines and sentences with a cue, and the ``reach`` words from its
+    start, since a wording may run over several paragraphs.
+    """
 
-    def cued(parts: Sequence[str]) -> list[str]:
-        return [part for part in parts if any(map(part.__contains__, _CUES))]
+    def has_cue(part: str) -> bool:
+        return any(map(part.__contains__, _CUES))
 
-    whole = cued([text.lower()])
-    paragraphs = [part for text in whole for part in cued(_PARAGRAPH_BREAK.split(text))]
-    pieces = (cued(part.splitlines() + _SENTENCE_BREAK.split(part)) for part in paragraphs)
-    return {*whole, *paragraphs, *itertools.chain.from_iterable(pieces)}
+    text, start = text.lower(), 0
+    for paragraph in filter(has_cue, _PARAGRAPH_BREAK.split(text) if has_cue(text) else []):
+        start = text.index(paragraph, start)
+        onward = " ".join(word[0] for word in itertools.islice(_WORD.finditer(text, start), reach))
+        pieces = paragraph.splitlines() + _SENTENCE_BREAK.split(paragraph)
+        yield [paragraph, onward, *filter(has_cue, pieces)]
+        start += len(paragraph)
 
 
 def _terms(text: str) -> list[str]:

@@ -4,7 +4,7 @@ import textwrap
 import pytest
 
 from holdfast.llm import jobs, licenses
-from holdfast.llm.license_templates import PROPRIETARY, TEMPLATES
+from holdfast.llm.license_templates import PROPRIETARY, TEMPLATES, UNRECOGNISED
 from tests.comparing import assert_rows
 from tests.llm.building import ODD_TEXTS, frame, prose, with_clashing
 
@@ -36,6 +36,16 @@ def test_reworded_notices_match_and_mere_mentions_do_not(text, name):
     assert (INDEX.identify(text, 0.6) or [None])[0] == name
 
 
+@pytest.mark.parametrize("name", ["BSD-2-Clause", "BSD-3-Clause"])
+def test_a_project_keeps_its_own_licence_ahead_of_those_it_bundles(name):
+    wording = " ".join(TEMPLATES[name][-1].split()).replace("the copyright holder nor", "Acme nor")
+    own = wording.replace(": ", ":\n\n* ").replace(". ", ".\n\n* ")
+    text = f"Copyright Acme.\nAll rights reserved.\n\n{own}\n\nWe bundle:\n\n{GPL}\n\n{MIT}"
+    match = INDEX.identify(text, 0.6)
+    assert (match.license, match.bundled) == (name, ["GPL-3.0", "MIT"])
+    assert INDEX.identify(own, 0.6).bundled == []
+
+
 def test_postings_give_the_plain_cosine():
     text = "licensed under the GNU public license by some author"
     own, wordings = INDEX.vector(text), map(INDEX.vector, TEMPLATES["GPL-3.0"])
@@ -53,7 +63,11 @@ def test_files_inherit_from_the_nearest_licensed_folder(spark, either_path):
         ("a/b/own.py", APACHE, "Apache-2.0", "a/b/own.py", "notice"),
         ("a/v/COPYING.txt", GPL, "GPL-3.0", "a/v/COPYING.txt", "license_file"),
         ("a/v/licence-mit", MIT, "MIT", "a/v/licence-mit", "license_file"),
-        ("a/v/w/LICENSE", "unheard of", "GPL-3.0", "a/v/COPYING.txt", "inherited"),
+        ("a/v/LICENSE", "unheard of", UNRECOGNISED, "a/v/LICENSE", "license_file"),
+        ("a/v/u/license.py", "code", "GPL-3.0", "a/v/COPYING.txt", "inherited"),
+        ("a/v/u/LICENSE", " \n", "GPL-3.0", "a/v/COPYING.txt", "inherited"),
+        ("a/v/w/LICENSE.md", "unheard of", UNRECOGNISED, "a/v/w/LICENSE.md", "license_file"),
+        ("a/v/w/x/y.py", "code", UNRECOGNISED, "a/v/w/LICENSE.md", "inherited"),
         ("ab/x.py", "code", None, None, "none"),
         ("", "code", None, None, "none"),
         (None, "code", None, None, "none"),
