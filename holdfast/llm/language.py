@@ -30,12 +30,16 @@ _DOCUMENTS = -1
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A log prior for each language, and a row of log probabilities with one for each bucket."""
+    """A log prior for each language, and a row of log probabilities with one for each bucket.
+
+    A bucket that no language has shown has 0 there, and ``log_unseen`` is what it would have.
+    """
 
     ngrams: HashedNgrams
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    log_unseen: np.ndarray
 
     @classmethod
     def fit(
@@ -61,13 +65,16 @@ class LanguageModel:
         known = counts.any(axis=0)
         totals = counts.sum(axis=1, keepdims=True) + smoothing * max(1, int(known.sum()))
         log_probabilities = np.log((counts + smoothing) / totals) * known
-        return cls(ngrams, languages, np.log(documents / documents.sum()), log_probabilities)
+        log_priors, log_unseen = np.log(documents / documents.sum()), np.log(smoothing / totals)
+        return cls(ngrams, languages, log_priors, log_probabilities, log_unseen.ravel())
 
     def with_language(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``lang_pred`` and its probability ``score``, from ``text`` alone.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if the
-        model had no rows to learn from.
+        model had no rows to learn from. A text that evenly random n-grams explain better than its
+        likeliest language does, such as one in a script that was never learned, keeps that language
+        but scores 0.
         """
         guess = self._guess(docs)
         return docs.withColumns({name: guess[name] for name in ("lang_pred", "score")})
@@ -86,7 +93,7 @@ class LanguageModel:
         return docs.where(guess.lang_pred.isin(accepted) & (guess.score >= least_score))
 
     def _guess(self, docs: DataFrame) -> Column:
-        ngrams, log_priors = self.ngrams, self.log_priors
+        ngrams, log_priors, log_unseen = self.ngrams, self.log_priors, self.log_unseen
         names = np.array([*self.languages, UNDETERMINED], object)
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
@@ -94,22 +101,37 @@ class LanguageModel:
 
         @F.arrow_udf("lang_pred string, score double")
         def identify(texts: pa.Array) -> pa.Array:
-            joint = np.repeat(log_priors[:, None].astype(float), len(texts), axis=1)
-            for rows, buckets, counts in ngrams.sparse_counts(each(texts)):
-                starts = np.flatnonzero(np.diff(rows, prepend=-1))
-                for sums, log_probabilities in zip(joint, shared.value):
-                    terms = log_probabilities[buckets] * counts
-                    sums[rows[starts]] += np.add.reduceat(terms, starts)
+            likelihoods, seen, unseen = _log_likelihoods(texts, ngrams, shared.value)
+            joint = likelihoods + log_priors[:, None]
+            best = joint.argmax(axis=0)
             # Each character is counted once for every n-gram length, which overstates the odds.
             odds = np.exp((joint - joint.max(axis=0)) / ngrams.longest)
+            as_language = likelihoods[best, np.arange(len(texts))] + unseen * log_unseen[best]
+            as_noise = -(seen + unseen) * np.log(ngrams.buckets)
             has_letter = np.array([any(map(str.isalpha, text)) for text in each(texts)], bool)
-            winner = pa.array(names[np.where(has_letter, joint.argmax(axis=0), -1)], pa.string())
-            score = pa.array(has_letter / odds.sum(axis=0))
+            winner = pa.array(names[np.where(has_letter, best, -1)], pa.string())
+            score = pa.array((has_letter & (as_language >= as_noise)) / odds.sum(axis=0))
             return pa.StructArray.from_arrays([winner, score], ["lang_pred", "score"])
 
         return identify(whole_text())
 
 
+def _log_likelihoods(
+    texts: pa.Array, ngrams: HashedNgrams, log_probabilities: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sums by language and text, and how many n-grams of each text were seen and unseen."""
+    sums = np.zeros((len(log_probabilities), len(texts)))
+    every, unseen = np.zeros((2, len(texts)))
+    for rows, buckets, counts in ngrams.sparse_counts(each(texts)):
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        owners = rows[starts]
+        for of_language, weights in zip(sums, log_probabilities):
+            of_language[owners] += np.add.reduceat(weights[buckets] * counts, starts)
+        every[owners] += np.add.reduceat(counts, starts)
+        unseen[owners] += np.add.reduceat(counts * (log_probabilities[0][buckets] == 0), starts)
+    return sums, every - unseen, unseen
+
+
 def _count_ngrams(labelled: DataFrame, languages: list[str], ngrams: HashedNgrams) -> pa.Table:
     """``count`` by ``bucket`` and by ``language``, which is a place in ``languages``."""
 

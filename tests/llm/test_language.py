@@ -67,6 +67,17 @@ def test_odd_rows_and_the_far_end_of_a_long_text(spark):
     assert len(ODD_TEXTS) not in [row.doc_id for row in northern.collect()]
 
 
+def test_texts_that_are_like_no_learned_language_are_rejected(spark):
+    rows = [(no, prose(no, 4_000, SYLLABLES[name]), name) for no, name in enumerate(SPOKEN)]
+    model = LanguageModel.fit(frame(spark, rows, DOCUMENTS))
+    northern, foreign = prose(20, 60, SYLLABLES["north"]), prose(21, 60, "ка ро ми ну ле")
+    texts = [northern, "taskø", f"{northern} {foreign[:40]}", foreign, prose(22, 60, "qx wz vj")]
+    docs = documents(spark, texts)
+    assert sorted(row.doc_id for row in model.keep_identified(docs).collect()) == [0, 1, 2]
+    for row in model.with_language(docs).where("doc_id > 2").collect():
+        assert row.lang_pred in SYLLABLES and row.score == 0
+
+
 def test_ties_and_nothing_to_learn_from(spark):
     docs = frame(spark, [(1, "same", "b"), (2, "same", "a")], DOCUMENTS)
     assert LanguageModel.fit(docs).with_language(docs).first()[-2:] == ("a", 0.5)
