@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by inner product, over learned partitions.
 
-A router that is fitted to a bounded sample puts every row into one partition. A query visits its
+A router that is fitted to bounded samples puts every row into one partition. A query visits its
 most probable partitions, and their rows are ranked by their true scores. Vectors of only zeros
 have no direction and take no part; ``vectors`` says what becomes of other odd rows.
 """
@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.values import constant_array
 from holdfast.llm import vectors
-from holdfast.llm.router import Router
+from holdfast.llm.router import NestedRouter, Router
 from holdfast.llm.sampling import bounded_sample, dealt
 from holdfast.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 SAMPLE_ROWS_PER_PARTITION = 64
+MAX_ROUTER_BYTES = 64 * 1024 * 1024
 
 _FOUND = "query_id long, vec_id long, score double, part long"
 _SCORES_AT_ONCE = 1 << 21
@@ -33,29 +34,27 @@ _SCORES_AT_ONCE = 1 << 21
 class PartitionIndex:
     """All rows with their partition ``part``, the partitions' sizes, and the router."""
 
-    router: Router
+    router: Router | NestedRouter
     rows: DataFrame
     sizes: np.ndarray
 
     @classmethod
     def build(cls, rows: DataFrame, sample_rows: int = 16_384, seed: int = 0) -> "PartitionIndex":
-        """Index every row. Only the router is fitted to a sample, of at most ``sample_rows``.
+        """Index every row. Only routers are fitted to samples, each of at most ``sample_rows``.
 
-        The number of partitions grows with the root of the number of rows, as long as each gets
-        ``SAMPLE_ROWS_PER_PARTITION`` rows of the sample to be learned from.
+        The number of partitions grows with the root of the number of rows, until the router, which
+        every task gets, takes about ``MAX_ROUTER_BYTES``. Where one sample is too small to teach
+        so many, it teaches regions, and each region is divided by a sample of its own.
         """
         rows = checkpoint(_with_direction(rows))
         count, width = vectors.shape_of(rows)
         _, sample = vectors.unpack(bounded_sample(rows, sample_rows, seed).toArrow(), width)
-        partitions = max(1, min(math.isqrt(count) // 2, len(sample) // SAMPLE_ROWS_PER_PARTITION))
-        router = Router.fit(sample, partitions, seed)
-
-        @F.arrow_udf("long")
-        def home(embeddings: pa.Array) -> pa.Array:
-            return pa.array(router.home(vectors.matrix(embeddings, width)))
-
-        indexed = checkpoint(rows.withColumn("part", home("embedding")))
-        return cls(router, indexed, _rows_per_partition(indexed, partitions))
+        partitions = min(math.isqrt(count) // 2, MAX_ROUTER_BYTES // (8 * (width + 1)))
+        router = _fitted(sample, partitions, seed)
+        if router.partitions < partitions and len(sample) < count:
+            router = _subdivided(rows, router, partitions, sample_rows, seed)
+        indexed = checkpoint(_with_part(rows, router))
+        return cls(router, indexed, _rows_per_partition(indexed, router.partitions))
 
     def recall_by_probes(
         self, queries: DataFrame, k: int, test_queries: int = 512, seed: int = 0
@@ -76,7 +75,7 @@ class PartitionIndex:
         truth = vectors.best_per_query(self.rows.mapInArrow(scan, _FOUND), k).toArrow()
         if not truth.num_rows:
             return np.ones(len(self.sizes))
-        turn = np.argsort(self.router.ranking(points), axis=1)
+        turn = np.vstack([some.argsort().astype(np.int32) for some in _ranked(self.router, points)])
         found_at = turn[np.searchsorted(ids, truth["query_id"]), truth["part"]]
         return np.bincount(found_at, minlength=len(self.sizes)).cumsum() / truth.num_rows
 
@@ -89,15 +88,18 @@ class PartitionIndex:
         """
         router, sizes = self.router, self.sizes
 
-        @F.arrow_udf("array<long>")
-        def route(embeddings: pa.Array) -> pa.Array:
-            ranking = router.ranking(vectors.matrix(embeddings, router.width))
+        def probed(ranking: np.ndarray) -> pa.Array:
             held = sizes[ranking]
             wanted = (np.arange(len(sizes)) < probes) | (held.cumsum(axis=1) - held <= k)
             wanted &= held > 0
             ends = np.append(0, wanted.sum(axis=1).cumsum())
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ranking[wanted])
 
+        @F.arrow_udf("array<long>")
+        def route(embeddings: pa.Array) -> pa.Array:
+            rankings = _ranked(router, vectors.matrix(embeddings, router.width))
+            return pa.concat_arrays(list(map(probed, rankings)))
+
         def rerank(visitors: pa.Table, residents: pa.Table) -> pa.Table:
             return _nearest(*vectors.unpack(visitors, router.width), residents, k)
 
@@ -137,6 +139,50 @@ def _with_direction(rows: DataFrame) -> DataFrame:
     return vectors.usable(rows.where(has_direction), "double")
 
 
+def _fitted(sample: np.ndarray, partitions: int, seed: int) -> Router:
+    """A router to as many of ``partitions`` as each get ``SAMPLE_ROWS_PER_PARTITION`` rows."""
+    teachable = len(sample) // SAMPLE_ROWS_PER_PARTITION
+    return Router.fit(sample, max(1, min(partitions, teachable)), seed)
+
+
+def _subdivided(
+    rows: DataFrame, regions: Router, partitions: int, sample_rows: int, seed: int
+) -> NestedRouter:
+    """Share ``partitions`` among the regions by size, and learn each region's in a task."""
+    placed, width = _with_part(rows, regions), regions.width
+    sizes = np.maximum(1, _rows_per_partition(placed, regions.partitions))
+    shares = np.round(partitions * sizes / sizes.sum()).astype(int)
+
+    def fit(region: pa.Table) -> pa.Table:
+        no = region["part"][0].as_py()
+        chosen = region.sort_by([("draw", "ascending"), ("vec_id", "ascending")])[:sample_rows]
+        router = _fitted(vectors.matrix(chosen["embedding"], width), shares[no], seed)
+        return pa.table({"part": [no], "weights": [router.weights.ravel()], "bias": [router.bias]})
+
+    draw = dealt(constant_array(sizes.tolist(), "long")[F.col("part")], f"region {seed}", "vec_id")
+    samples = placed.withColumn("draw", draw).where(F.col("draw") < sample_rows).groupBy("part")
+    fitted = samples.applyInArrow(fit, "part long, weights array<double>, bias array<double>")
+    within = [Router.fit(np.empty((0, width)), 1, seed)] * regions.partitions
+    for no, weights, bias in zip(*fitted.toArrow().columns):
+        slopes = np.asarray(weights.values).reshape(width, -1)
+        within[no.as_py()] = Router(slopes, np.asarray(bias.values))
+    return NestedRouter(regions, within)
+
+
+def _with_part(rows: DataFrame, router: Router | NestedRouter) -> DataFrame:
+    @F.arrow_udf("long")
+    def home(embeddings: pa.Array) -> pa.Array:
+        return pa.array(router.home(vectors.matrix(embeddings, router.width)))
+
+    return rows.withColumn("part", home("embedding"))
+
+
+def _ranked(router: Router | NestedRouter, points: np.ndarray) -> Iterator[np.ndarray]:
+    """The router's rankings, for as many points at a time as keeps them small."""
+    step = max(1, _SCORES_AT_ONCE // router.partitions)
+    return (router.ranking(points[start : start + step]) for start in range(0, len(points), step))
+
+
 def _rows_per_partition(rows: DataFrame, partitions: int) -> np.ndarray:
     counts = dict(rows.groupBy("part").count().collect())
     return np.array([counts.get(part, 0) for part in range(partitions)])

@@ -2,7 +2,8 @@
 
 After Dong, Indyk, Razenshteyn and Wagner, "Learning Space Partitions for Nearest Neighbor Search"
 (2020): cut the neighbour graph of a sample into balanced parts, then train a classifier that
-extends the parts to all of space.
+extends the parts to all of space. For more parts than one sample can teach, the same is done
+again within each part.
 """
 
 import math
@@ -46,6 +47,10 @@ class Router:
     def width(self) -> int:
         return len(self.weights)
 
+    @property
+    def partitions(self) -> int:
+        return len(self.bias)
+
     def home(self, vectors: np.ndarray) -> np.ndarray:
         """The most probable partition of each vector."""
         return self._logits(vectors).argmax(axis=1)
@@ -54,10 +59,47 @@ class Router:
         """For each vector, all partitions from the most to the least probable."""
         return np.argsort(-self._logits(vectors), axis=1, kind="stable")
 
+    def log_probabilities(self, directions: np.ndarray) -> np.ndarray:
+        """For each vector of length 1, the log of every partition's probability."""
+        logits = directions @ self.weights + self.bias
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
     def _logits(self, vectors: np.ndarray) -> np.ndarray:
         return _directions(vectors) @ self.weights + self.bias
 
 
+@dataclass(frozen=True)
+class NestedRouter:
+    """A router to ``regions``, and one ``within`` each. Partitions are numbered across regions."""
+
+    regions: Router
+    within: list[Router]
+
+    @property
+    def width(self) -> int:
+        return self.regions.width
+
+    @property
+    def partitions(self) -> int:
+        return sum(router.partitions for router in self.within)
+
+    def home(self, vectors: np.ndarray) -> np.ndarray:
+        """The most probable partition in the most probable region of each vector."""
+        regions = self.regions.home(vectors)
+        parts = np.cumsum([0, *(router.partitions for router in self.within)])[regions]
+        for no in np.unique(regions):
+            parts[regions == no] += self.within[no].home(vectors[regions == no])
+        return parts
+
+    def ranking(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, all partitions by their region's probability times their own in it."""
+        directions = _directions(vectors)
+        outer = self.regions.log_probabilities(directions).T[:, :, None]
+        inner = (router.log_probabilities(directions) for router in self.within)
+        return np.argsort(-np.hstack([*map(np.add, outer, inner)]), axis=1, kind="stable")
+
+
 def neighbour_graph(points: np.ndarray, degree: int) -> np.ndarray:
     """For each point, the row numbers of the ``degree`` others with the largest inner product."""
     graph = np.empty((len(points), degree), np.int64)

@@ -119,6 +119,20 @@ def test_few_probes_suffice_for_clustered_vectors(spark):
     assert index.recall_by_probes(queries, 10)[3] == pytest.approx(reached)
 
 
+def test_regions_are_divided_where_one_sample_cannot_teach_all_partitions(spark):
+    rows = dict(enumerate(clustered(6_000, 90).tolist()))
+    rows |= {i: rows[7] for i in range(6_000, 9_000)}
+    given = frame(spark, rows.items(), VECTORS)
+    index, queries = PartitionIndex.build(given, sample_rows=512), given.where("vec_id % 200 = 0")
+    assert index.router.regions.partitions == 8
+    assert np.count_nonzero(index.sizes) >= 24 and index.sizes.sum() == 9_000
+
+    truth = brute_force(rows, range(0, 9_000, 200), 10)
+    reached = recall(found_by(index.search(queries, 10, probes=5)), truth)
+    assert reached >= 0.9
+    assert index.recall_by_probes(queries, 10)[4] == pytest.approx(reached)
+
+
 def test_probing_everything_equals_brute_force_with_a_hot_vector(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK_COMPONENTS", 16 * 40)
     rows = dict(enumerate(clustered(400, 5).tolist()))
