@@ -11,7 +11,7 @@ of a URL that is captured very often is split over many tasks.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.warc import canonical_url, header, headers
+from holdfast.llm.warc import canonical_url, computed_once, header, headers
 from holdfast.operators.as_of import with_latest
 from holdfast.operators.joins import salted_lookup
 from holdfast.workspace import checkpoint
@@ -131,5 +131,4 @@ def _merged_headers() -> Column:
     def updated(fresh: Column) -> Column:
         return F.concat(without(headers("original.http_head"), fresh["name"]), fresh)
 
-    # A value that is passed as the one element of an array is computed once, not once per header.
-    return F.transform(F.transform(F.array(withheld), permitted), updated)[0]
+    return computed_once(computed_once(withheld, permitted), updated)

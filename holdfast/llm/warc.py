@@ -4,7 +4,7 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +18,12 @@ _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re
 _GZIP_MAGIC = b"\x1f\x8b"
 _BATCH_BYTES = 1 << 23
 
+_HOST_PATH_QUERY = r"^([^/?]*)([^?]*)\??(.*)"
 # Query parameters that only say where a visitor came from.
 _TRACKING_PARAMETER = r"(?i)^(utm_\w+|gclid|fbclid|msclkid)(=|$)|^$"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+# The escapes of letters, digits and -._~, which never need one (RFC 3986).
+_NEEDLESS_ESCAPE = r"(?i)%(2[de]|3\d|[46][1-9a-f]|[57][\da]|5f|7e)"
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -110,16 +114,48 @@ def canonical_url(url: Column | str) -> Column:
     """The form under which web archives take two spellings for one page.
 
     It has no http or https, user, "www.", default port, closing slash, fragment or tracking
-    parameters. Its host is in lower case, and its other parameters are sorted.
+    parameters, no "." or ".." in its path and no needless escapes. Its host is in lower case, its
+    other escapes are in upper case, and its other parameters are sorted.
     """
+
+    def tidied(bare: Column) -> Column:
+        host, path, query = (F.regexp_extract(bare, _HOST_PATH_QUERY, n) for n in (1, 2, 3))
+        parameters = F.filter(F.split(query, "&"), lambda pair: ~pair.rlike(_TRACKING_PARAMETER))
+        return F.concat(
+            F.regexp_replace(F.lower(host), r"^www\d*\.|:(80|443)$", ""),
+            F.rtrim(computed_once(path, _without_dot_segments), F.lit("/")),
+            F.rtrim(F.concat(F.lit("?"), F.array_join(F.sort_array(parameters), "&")), F.lit("?")),
+        )
+
     bare = F.regexp_replace(F.substring_index(F.trim(url), "#", 1), r"(?i)^https?://([^/?]*@)?", "")
-    host, path, query = (F.regexp_extract(bare, r"^([^/?]*)([^?]*)\??(.*)", n) for n in (1, 2, 3))
-    parameters = F.filter(F.split(query, "&"), lambda pair: ~pair.rlike(_TRACKING_PARAMETER))
-    return F.concat(
-        F.regexp_replace(F.lower(host), r"^www\d*\.|:(80|443)$", ""),
-        F.rtrim(path, F.lit("/")),
-        F.rtrim(F.concat(F.lit("?"), F.array_join(F.sort_array(parameters), "&")), F.lit("?")),
-    )
+    return computed_once(computed_once(bare, _with_plain_escapes), tidied)
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. As the one element of an array, it is not computed again at each mention."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _with_plain_escapes(url: Column) -> Column:
+    def plain(piece: Column) -> Column:
+        escape = F.substring(piece, 1, 3)
+        character = F.unhex(F.substring(piece, 2, 2)).cast("string")
+        spelled = F.when(escape.rlike(_NEEDLESS_ESCAPE), character)
+        spelled = spelled.when(escape.rlike(_ESCAPE), F.upper(escape)).otherwise(escape)
+        return F.concat(spelled, F.substr(piece, F.lit(4)))
+
+    pieces = F.transform(F.split(url, f"(?={_ESCAPE})"), plain)
+    return F.when(url.contains("%"), F.array_join(pieces, "")).otherwise(url)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def follow(walked: Column, segment: Column) -> Column:
+        stays = F.when(segment == ".", walked)
+        goes_up = stays.when(segment == "..", F.regexp_replace(walked, r"/[^/]*\z", ""))
+        return goes_up.otherwise(F.concat(walked, F.lit("/"), segment))
+
+    walked = F.aggregate(F.split(F.substr(path, F.lit(2)), "/"), F.lit(""), follow)
+    return F.when(path.contains("/."), walked).otherwise(path)
 
 
 def _record_batches(content: pa.Buffer) -> Iterator[list[bytes]]:

@@ -61,6 +61,10 @@ def test_canonical_urls(spark):
         ("http://example.org?gclid=1", "example.org"),
         ("http://example.org:8080/", "example.org:8080"),
         ("http://m.example.org/x@y", "m.example.org/x@y"),
+        ("http://example.org/a/./b/../%7ec/.d?q=%41%2f", "example.org/a/~c/.d?q=A%2F"),
+        ("http://example.org/../x/%2E%2e/y/..", "example.org"),
+        ("http://example.org/caf%c3%a9/100%/%zz%2541", "example.org/caf%C3%A9/100%/%zz%2541"),
+        ("", ""),
         (None, None),
     ]
     urls = frame(spark, cases, "url string")
