@@ -26,6 +26,8 @@ class Output:
     leaves the earlier one as it was. What an earlier run wrote is then kept in
     ``_holdfast/_replaced``. A subfolder that something else has made is never touched. Writers
     return what they wrote as read back from storage, so that later steps do not compute it again.
+
+    If a run dies just while one output takes the place of another, the next writer completes that.
     """
 
     folder: str
@@ -44,6 +46,8 @@ class Output:
         storage, marker = Storage(spark), self.path(f"{_BOOKKEEPING}/{name}")
         if storage.exists(self.path(name)) and not storage.exists(marker):
             raise InputError(f"{self.path(name)} is in the way; choose another output folder.")
+        if storage.exists(marker) and not storage.exists(self.path(name)):
+            self._finish_swap(storage, name)
         attempt = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
         staged = self.path(f"{_BOOKKEEPING}/_staged/{attempt}")
         try:
@@ -86,6 +90,14 @@ class Output:
         stored = rows.sparkSession.read.load(self.path(name), file_format, rows.schema, **options)
         return stored.select(rows.columns) if split_by else stored
 
+    def _finish_swap(self, storage: Storage, name: str) -> None:
+        """An attempt that has set an earlier output aside was complete, and lacks only its move."""
+        attempts = self.path(f"{_BOOKKEEPING}/_staged/{name}-????????T??????-*")
+        for staged in storage.matching(attempts):
+            if storage.exists(self.path(f"{_BOOKKEEPING}/_replaced/{staged.rpartition('/')[2]}")):
+                storage.move(staged, self.path(name))
+                return
+
     def _swap(self, storage: Storage, name: str, staged: str, replaced: str) -> None:
         has_earlier = storage.exists(self.path(name))
         if has_earlier:

@@ -14,6 +14,7 @@ from holdfast.sources.csv_files import read_predictions
 from holdfast.sources.keyed_table import KeyedTable, by_hash, summed_by
 from holdfast.sources.schemas import PREDICTION_COLUMNS, PREDICTIONS
 from holdfast.sources.sinks import Output
+from holdfast.sources.storage import Storage
 from holdfast.sources.tables import Tables
 from tests.comparing import assert_rows, rows_of
 from tests.odd_tables import NAN, OddTables, write_tables
@@ -48,6 +49,23 @@ def test_a_write_that_dies_midway_leaves_the_earlier_output(spark, tmp_path, wri
     assert rows_of(earlier) == [(0,), (1,), (2,)]
 
 
+def test_a_swap_that_was_cut_short_is_finished_by_the_next_run(spark, tmp_path, monkeypatch):
+    def move_and_die(storage, source, target, move=Storage.move):
+        move(storage, source, target)
+        raise SystemExit
+
+    Output(str(tmp_path)).json("kpis", spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Storage, "move", move_and_die)
+        Output(str(tmp_path)).json("kpis", spark.range(5, 6))
+    assert not (tmp_path / "kpis").exists()
+
+    dying = spark.range(1).selectExpr("IF(id < 0, id, raise_error('storage is gone')) AS id")
+    with pytest.raises(PySparkException, match="is gone"):
+        Output(str(tmp_path)).json("kpis", dying)
+    assert rows_of(spark.read.json(str(tmp_path / "kpis"))) == [(5,)]
+
+
 def test_only_what_the_same_run_wrote_is_ever_removed(spark, tmp_path):
     Output(str(tmp_path)).json("kpis", spark.range(1, 2))
     later_run = Output(str(tmp_path))
