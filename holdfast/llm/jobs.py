@@ -21,8 +21,7 @@ from holdfast.llm import (
 )
 from holdfast.llm.language import LanguageModel
 from holdfast.llm.sampling import held_out
-from holdfast.llm.texts import word_count
-from holdfast.operators.frames import spread
+from holdfast.llm.texts import read_documents, word_count
 from holdfast.sources.tables import Tables, load
 from holdfast.workspace import checkpoint
 
@@ -56,7 +55,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     by_pattern = of_kinds(*secret_scan.PATTERN_KINDS)
-    return secret_scan.with_secrets(_documents(spark, data_dir)).select(
+    return secret_scan.with_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(k)).cast("long").alias(f"n_{k}") for k in secret_scan.PATTERN_KINDS),
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),
@@ -67,7 +66,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the words of it that a mix as large as the corpus takes."""
-    sized = _documents(spark, data_dir).select("doc_id", "source", word_count().alias("size"))
+    sized = read_documents(spark, data_dir).select("doc_id", "source", word_count().alias("size"))
     planned = mixing.with_copies(checkpoint(sized), F.col("size"), SOURCE_WEIGHTS)
     return planned.selectExpr(
         "doc_id",
@@ -83,7 +82,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a model that has not seen the labels of a held-out third."""
     is_held_out = held_out(folds=3, fold=1)
-    signals = quality.with_signals(_documents(spark, data_dir))
+    signals = quality.with_signals(read_documents(spark, data_dir))
     measured = checkpoint(signals.select("doc_id", "signals"))
     model = quality.fit(measured, Tables(spark, data_dir).read("labels").where(~is_held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
@@ -94,24 +93,24 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the group of near copies that it belongs to."""
     in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return simhash.near_duplicates(_documents(spark, data_dir)).withColumn("fingerprint", in_hex)
+    return simhash.near_duplicates(read_documents(spark, data_dir)).withColumn("fingerprint", in_hex)
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen a held-out quarter of them."""
-    docs, is_held_out = _documents(spark, data_dir), held_out(folds=4, fold=2)
+    docs, is_held_out = read_documents(spark, data_dir), held_out(folds=4, fold=2)
     identified = LanguageModel.fit(docs.where(~is_held_out)).with_language(docs)
     return identified.select("doc_id", is_held_out.alias("held_out"), "lang_pred", "score")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_plan(_documents(spark, data_dir))
+    return packing_plan(read_documents(spark, data_dir))
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packed sequences themselves: their token ids, and where each document starts in them."""
-    pieces = _token_pieces(_documents(spark, data_dir), None)
+    pieces = _token_pieces(read_documents(spark, data_dir), None)
     return packing.sequences(packing.pack(pieces, SEQUENCE_TOKENS))
 
 
@@ -136,7 +135,3 @@ def _token_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     if not folder:
         raise InputError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
     return tokens.token_pieces(docs, f"{folder}/{TOKENIZER_FILE}", SEQUENCE_TOKENS, END_OF_DOCUMENT)
-
-
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(Tables(spark, data_dir).read("documents"))

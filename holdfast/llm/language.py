@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import FitError
 from holdfast.llm.ngrams import HashedNgrams
-from holdfast.llm.texts import each, whole_text
+from holdfast.llm.texts import each, gathered, whole_text
 
 UNDETERMINED = "und"
 MAX_MODEL_BYTES = 256 * 1024 * 1024
@@ -136,7 +136,7 @@ def _count_ngrams(labelled: DataFrame, languages: list[str], ngrams: HashedNgram
     """``count`` by ``bucket`` and by ``language``, which is a place in ``languages``."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in gathered(batches):
             for name in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], name))
                 totals = np.zeros(ngrams.buckets, np.int64)

@@ -3,15 +3,39 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from holdfast.operators.frames import spread
+from holdfast.sources.tables import Tables
+
 # A word is a run of anything but ASCII white space, which is also where ``bytes.split`` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+# Spark's own batch sizes suit short rows, and take much memory when the rows are whole documents.
+TEXT_BATCH_SETTINGS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4MB",
+}
+GATHERED_BYTES = 32 * 1024 * 1024
+
+
+def use_text_batches(spark: SparkSession) -> None:
+    """Give the session those of ``TEXT_BATCH_SETTINGS`` that it has not chosen itself."""
+    for name, value in TEXT_BATCH_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents`` of a data folder, on all cores and in batches that suit whole texts."""
+    use_text_batches(spark)
+    return spread(Tables(spark, data_dir).read("documents"))
+
+
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text and U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
@@ -27,6 +51,19 @@ def each(values: pa.Array) -> Iterator:
     return (value.as_py() for value in values)
 
 
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of about ``GATHERED_BYTES``, for work that gets cheaper the more texts share it."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= GATHERED_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def per_text(function: Callable, result_type: str) -> Callable[..., Column]:
     """A column function that calls ``function`` on each row of the Arrow batches of a task."""
     spark_type = DataType.fromDDL(result_type)

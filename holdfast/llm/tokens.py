@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from holdfast.llm.texts import each, whole_text
+from holdfast.llm.texts import each, gathered, whole_text
 
 ID_TYPE = np.dtype("<u4")
 
@@ -40,7 +40,7 @@ class Encoder:
         simplified = " ".join(each(_simplified(pa.array(_SPACING_PROBE.split()))))
         self._may_simplify = apart == list(self._ids(simplified))
 
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
         if not self._by_word:
             return (self._ids(text).tobytes() for text in each(texts))
         return (ids for some in _by_lookup(texts, self._encode_spellings) for ids in each(some))
@@ -85,7 +85,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        for batch in gathered(batches):
             encoder = encoder or Encoder(definition.value)
             encoded = zip(each(batch["doc_id"]), encoder.encode(batch["text"]))
             pieces = (piece for doc_id, ids in encoded for piece in cut(doc_id, ids + ending))
@@ -100,16 +100,26 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
 
 def _by_lookup(
-    texts: pa.Array, encode: Callable[[pa.Array], Iterator[pa.Array]]
+    texts: pa.Array | pa.ChunkedArray, encode: Callable[[pa.Array], Iterator[pa.Array]]
 ) -> Iterator[pa.Array]:
     """The ids of the texts, some at a time, put together from those of their distinct words."""
+    chunks = texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]
+    all_starts, all_words = zip(*map(_numbered_words, chunks))
+    vocabulary = pa.concat_arrays([words.dictionary for words in all_words]).dictionary_encode()
+    known = pa.chunked_array(encode(vocabulary.dictionary), pa.binary()).combine_chunks()
+    places = vocabulary.indices
+    for starts, words in zip(all_starts, all_words):
+        ids, places = known.take(places[: len(words.dictionary)]), places[len(words.dictionary) :]
+        for first in range(0, len(starts) - 1, _AT_ONCE):
+            own = starts[first : first + _AT_ONCE + 1]
+            parts = ids.take(words.indices[own[0] : own[-1]])
+            yield pc.binary_join(pa.ListArray.from_arrays(own - own[0], parts), b"")
+
+
+def _numbered_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Where each text's words start, and all words as places in a list of the distinct ones."""
     words = pc.ascii_split_whitespace(texts)
-    starts, words = np.array(words.offsets), words.flatten().dictionary_encode()
-    known = pa.chunked_array(encode(words.dictionary), pa.binary()).combine_chunks()
-    for first in range(0, len(texts), _AT_ONCE):
-        own = starts[first : first + _AT_ONCE + 1]
-        parts = known.take(words.indices[own[0] : own[-1]])
-        yield pc.binary_join(pa.ListArray.from_arrays(own - own[0], parts), b"")
+    return np.array(words.offsets), words.flatten().dictionary_encode()
 
 
 def _simplified(words: pa.Array) -> pa.Array:
