@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast import cli
 from holdfast.llm import jobs, mixing, secret_scan, simhash
 from holdfast.llm.language import LanguageModel
-from holdfast.llm.texts import word_count
+from holdfast.llm.texts import use_text_batches, word_count
 from holdfast.operators.frames import spread
 from holdfast.sources.sinks import Output
 from holdfast.sources.tables import Tables
@@ -25,6 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The languages are learned from the rows that have a ``lang``, and the others are judged alike.
     Null and empty texts go, and repeated rows stay or go together.
     """
+    use_text_batches(spark)
     docs = spread(docs)
     return LanguageModel.fit(docs).keep_identified(docs)
 
@@ -34,11 +35,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts without words are one group. Of repeated rows one stays, and rows without an id all stay.
     """
+    use_text_batches(spark)
     return simhash.deduplicated(docs, shingle_words=3, max_distance=3)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret and count the characters again. All rows stay, and null stays null."""
+    use_text_batches(spark)
     return secret_scan.redacted(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -47,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null source is a source of its own, a null text has no words, and repeated rows share a fate.
     """
+    use_text_batches(spark)
     return mixing.mixed(docs, word_count(), jobs.SOURCE_WEIGHTS)
 
 
@@ -55,6 +59,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is a piece of one id, and each of several repeated rows is packed.
     """
+    use_text_batches(spark)
     return jobs.packing_plan(docs)
 
 
