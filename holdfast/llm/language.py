@@ -23,6 +23,8 @@ from holdfast.llm.texts import each, gathered, whole_text
 
 UNDETERMINED = "und"
 MAX_MODEL_BYTES = 256 * 1024 * 1024
+# A name or a heading may be all rare letters, so it takes about a sentence to tell noise.
+NOISE_CHARACTERS = 50
 
 # The bucket under which training counts a language's documents.
 _DOCUMENTS = -1
@@ -72,9 +74,9 @@ class LanguageModel:
         """Add or replace ``lang_pred`` and its probability ``score``, from ``text`` alone.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if the
-        model had no rows to learn from. A text that evenly random n-grams explain better than its
-        likeliest language does, such as one in a script that was never learned, keeps that language
-        but scores 0.
+        model had no rows to learn from. A text of ``NOISE_CHARACTERS`` or more that evenly random
+        n-grams explain better than its likeliest language does, such as one in a script that was
+        never learned, keeps that language but scores 0.
         """
         guess = self._guess(docs)
         return docs.withColumns({name: guess[name] for name in ("lang_pred", "score")})
@@ -108,9 +110,11 @@ class LanguageModel:
             odds = np.exp((joint - joint.max(axis=0)) / ngrams.longest)
             as_language = likelihoods[best, np.arange(len(texts))] + unseen * log_unseen[best]
             as_noise = -(seen + unseen) * np.log(ngrams.buckets)
+            is_long = seen + unseen >= NOISE_CHARACTERS * ngrams.longest
+            is_noise = is_long & (as_noise > as_language)
             has_letter = np.array([any(map(str.isalpha, text)) for text in each(texts)], bool)
             winner = pa.array(names[np.where(has_letter, best, -1)], pa.string())
-            score = pa.array((has_letter & (as_language >= as_noise)) / odds.sum(axis=0))
+            score = pa.array((has_letter & ~is_noise) / odds.sum(axis=0))
             return pa.StructArray.from_arrays([winner, score], ["lang_pred", "score"])
 
         return identify(whole_text())
