@@ -98,6 +98,13 @@ def test_exact_neighbours_match_their_sql(spark, sample_dir):
     assert_matches_sql(result, jobs_sql.EXACT_NEIGHBOURS, sample_dir)
 
 
+@pytest.mark.parametrize("job", [jobs.approximate_neighbours, jobs.exact_neighbours])
+def test_neighbours_do_not_depend_on_the_size_of_arrow_batches(spark, sample_dir, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4KB")
+    assert found_by(job(session, str(sample_dir))) == found_by(job(spark, str(sample_dir)))
+
+
 def test_graph_parts_stay_even_and_cut_fewer_edges():
     points = clustered(2_000, 40)
     graph = router.neighbour_graph(points / np.linalg.norm(points, axis=1, keepdims=True), 10)
