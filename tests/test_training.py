@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import FitError, InputError
 from holdfast.models import validation
-from holdfast.models.churn_model import ChurnModel, TrainingRun
+from holdfast.models.churn_model import ChurnModel, TrainingRun, folded_table
 from holdfast.models.classifiers import Boosting
+from holdfast.models.inputs import Vectorizer
 from holdfast.models.validation import Training
 from holdfast.plans import deliveries_sql, preparation, training
 from holdfast.plans.dashboard import RunDashboard
@@ -237,6 +238,14 @@ def test_copies_of_one_row_are_spread_over_the_training_tasks(spark):
     assert table.exceptAll(rows).isEmpty() and sum(sizes) == 90_000
 
 
+def test_the_folds_divide_the_tasks_that_a_lone_fit_would_have(spark, monkeypatch):
+    monkeypatch.setattr(validation, "ROWS_PER_SQUARED_TASK", 1)
+    labelled = spark.createDataFrame(planted_customers(400))
+    table = folded_table(labelled, Vectorizer.fit(labelled), QUICK)
+    assert validation.training_table(table, 400).rdd.getNumPartitions() == 20
+    assert (table.rdd.getNumPartitions(), table.count()) == (4, 400)
+
+
 @pytest.mark.parametrize(("memory", "fits"), [(10**9, 8), (700_000, 3), (1, 1)])
 def test_no_more_fits_run_at_once_than_the_executors_can_cache(spark, monkeypatch, memory, fits):
     assert validation.storage_bytes(spark) > 10**8
