@@ -6,7 +6,8 @@ import pytest
 
 from holdfast.errors import FitError
 from holdfast.models import coefficients, effects
-from holdfast.models.classifiers import Boosting
+from holdfast.models.churn_model import ChurnModel
+from holdfast.models.classifiers import Boosting, first_trees
 from holdfast.models.experiments import (
     BOOSTING_VARIANTS,
     compare_missing_strategies,
@@ -76,6 +77,14 @@ def test_the_start_of_a_long_model_scores_like_a_short_model(spark, noisy_dir):
     assert staged[4].pr_auc == pytest.approx(alone.pr_auc, rel=1e-12)
 
 
+def test_the_first_trees_give_exactly_the_scores_of_a_shorter_fit(spark, noisy_dir):
+    labelled = Tables(spark, noisy_dir).labelled
+    short, long = (ChurnModel.fit(labelled, Boosting(trees, max_depth=2)) for trees in (2, 4))
+    cut = replace(long, trees=first_trees(long.trees, 2))
+    scores = [rows_of(model.predict(labelled, "customer_id")) for model in (short, cut, long)]
+    assert scores[0] == scores[1] != scores[2]
+
+
 def test_filling_gaps_hides_what_they_say(spark):
     rows = [(n, None if n % 6 == 0 else float(n % 6), int(n % 6 == 0)) for n in range(600)]
     labelled = spark.createDataFrame(rows, "customer_id bigint, rating double, churn int")
