@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from holdfast.errors import FitError
-from holdfast.models import coefficients, effects
+from holdfast.models import coefficients, effects, validation
 from holdfast.models.churn_model import ChurnModel
 from holdfast.models.classifiers import Boosting, first_trees
 from holdfast.models.experiments import (
@@ -38,6 +38,20 @@ def noisy_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def tasks_by_fit(monkeypatch) -> list[int]:
+    """The tasks of each boosted fit, where a lone fit to 1,500 rows would have twelve."""
+    fit, tasks = Boosting.fit, []
+
+    def watched(boosting, rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return fit(boosting, rows)
+
+    monkeypatch.setattr(validation, "ROWS_PER_SQUARED_TASK", 11)
+    monkeypatch.setattr(Boosting, "fit", watched)
+    return tasks
+
+
 def test_all_model_kinds_learn_under_the_same_folds(spark, noisy_dir):
     result = experiments.model_comparison(spark, noisy_dir, QUICK).toPandas()
     assert set(result.model_name) == {"logistic_regression", "random_forest", "boosted_trees"}
@@ -95,6 +109,11 @@ def test_filling_gaps_hides_what_they_say(spark):
     assert max(mean[4], median[4]) < 0.6
 
 
+def test_missing_strategies_divide_the_tasks(spark, noisy_dir, tasks_by_fit):
+    experiments.missing_strategy_comparison(spark, noisy_dir, Training(Boosting(trees=1)))
+    assert tasks_by_fit == [4, 4, 4]
+
+
 def test_missing_strategies_cope_with_odd_rows(spark, odd_dir):
     labelled = pd.read_parquet(f"{odd_dir}/labelled_customers.parquet").select_dtypes("number")
     gaps = labelled.loc[:, labelled.nunique() > 1].isna().sum().sum()
