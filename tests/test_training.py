@@ -13,7 +13,7 @@ from holdfast.errors import FitError, InputError
 from holdfast.models import validation
 from holdfast.models.churn_model import ChurnModel, TrainingRun, folded_table
 from holdfast.models.classifiers import Boosting
-from holdfast.models.inputs import Vectorizer
+from holdfast.models.inputs import LINEAR_INPUT, TREE_INPUT, Vectorizer
 from holdfast.models.validation import Training
 from holdfast.plans import deliveries_sql, preparation, training
 from holdfast.plans.dashboard import RunDashboard
@@ -254,6 +254,13 @@ def test_no_more_fits_run_at_once_than_the_executors_can_cache(spark, monkeypatc
     assert Training().fits_at_once(table) == fits
 
 
+@pytest.mark.parametrize(("column", "fits"), [(TREE_INPUT, 4), (LINEAR_INPUT, 2)])
+def test_binned_rows_leave_room_for_more_fits(spark, monkeypatch, column, fits):
+    monkeypatch.setattr(validation, "storage_bytes", lambda _: 3_000_000)
+    table = spark.range(1_000).select(array_to_vector(F.array_repeat("id", 100)).alias(column))
+    assert Training().fits_at_once(table) == fits
+
+
 def test_the_dashboard_shows_the_run_that_it_was_built_from(spark, odd_dir, tmp_path, monkeypatch):
     figures = training.training_run_dashboard(spark, odd_dir, str(tmp_path), QUICK).first()
     report = training.training_run_report(spark, odd_dir, training=QUICK).first()
