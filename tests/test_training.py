@@ -1,7 +1,9 @@
 """Training jobs. One run has the standard 100 trees; those that test plumbing need only a few."""
 
 import json
+import time
 from collections import Counter
+from threading import Barrier, get_ident
 
 import numpy as np
 import pandas as pd
@@ -261,6 +263,17 @@ def test_binned_rows_leave_room_for_more_fits(spark, monkeypatch, column, fits):
     assert Training().fits_at_once(table) == fits
 
 
+def test_fits_that_cannot_all_run_at_once_go_in_even_waves(spark):
+    wave = Barrier(3, timeout=60)
+
+    def fit() -> int:
+        wave.wait()
+        time.sleep(0.5)
+        return get_ident()
+
+    assert list(Counter(validation.in_parallel(spark, [fit] * 6, 5)).values()) == [2, 2, 2]
+
+
 def test_the_dashboard_shows_the_run_that_it_was_built_from(spark, odd_dir, tmp_path, monkeypatch):
     figures = training.training_run_dashboard(spark, odd_dir, str(tmp_path), QUICK).first()
     report = training.training_run_report(spark, odd_dir, training=QUICK).first()
