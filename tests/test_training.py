@@ -248,6 +248,24 @@ def test_the_folds_divide_the_tasks_that_a_lone_fit_would_have(spark, monkeypatc
     assert (table.rdd.getNumPartitions(), table.count()) == (4, 400)
 
 
+def test_ten_times_the_delivered_lines_add_no_histograms(spark, tmp_path, monkeypatch):
+    fit, tasks = Boosting.fit, []
+
+    def watched(boosting, rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return fit(boosting, rows)
+
+    monkeypatch.setattr(validation, "ROWS_PER_SQUARED_TASK", 12)
+    monkeypatch.setattr(Boosting, "fit", watched)
+    labelled, scoring = str(tmp_path / "labelled.csv"), str(tmp_path / "scoring.csv")
+    planted_customers(5).drop(columns="churn").to_csv(scoring, index=False)
+    stump = Training(Boosting(trees=1, max_depth=1))
+    for lines in (90, 900):
+        planted_customers(lines).to_csv(labelled, index=False)
+        training.raw_files_to_predictions(spark, labelled, scoring, training=stump)
+    assert tasks == [2] * 12
+
+
 @pytest.mark.parametrize(("memory", "fits"), [(10**9, 8), (700_000, 3), (1, 1)])
 def test_no_more_fits_run_at_once_than_the_executors_can_cache(spark, monkeypatch, memory, fits):
     assert validation.storage_bytes(spark) > 10**8
