@@ -82,6 +82,11 @@ def test_weighting_churners_misses_fewer_of_them(spark, noisy_dir):
         assert row.tuned_cost <= row.default_cost == 40_000 * row.fn + 500 * row.fp
 
 
+def test_churner_weights_divide_the_tasks(spark, noisy_dir, tasks_by_fit):
+    experiments.cost_weighted_training(spark, noisy_dir, Training(Boosting(trees=1)))
+    assert tasks_by_fit == [6, 6]
+
+
 def test_the_start_of_a_long_model_scores_like_a_short_model(spark, noisy_dir):
     labelled = Tables(spark, noisy_dir).labelled
     staged = sorted(search_boosting_settings(labelled, QUICK, (2, 3), (0.3,), (2, 5, 8)).collect())
