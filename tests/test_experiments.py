@@ -60,6 +60,26 @@ def test_all_model_kinds_learn_under_the_same_folds(spark, noisy_dir):
     assert result.mean_pr_auc.between(0.7, 0.95).all()
 
 
+def test_the_boosted_folds_of_a_comparison_divide_the_tasks(spark, noisy_dir, tasks_by_fit):
+    result = experiments.model_comparison(spark, noisy_dir, Training(Boosting(trees=1))).toPandas()
+    assert tasks_by_fit == [3] * 5
+    assert list(result.groupby("model_name").validation_rows.sum()) == [1500] * 3
+
+
+def test_the_wide_linear_input_does_not_hold_back_tree_fits(spark, noisy_dir, monkeypatch):
+    in_parallel, waves = validation.in_parallel, []
+
+    def watched(session, fits, at_once):
+        waves.append((len(fits), at_once))
+        return in_parallel(session, fits, at_once)
+
+    # A row takes 210 bytes in boosting, 222 in a forest of three trees and 248 in the linear model.
+    monkeypatch.setattr(validation, "storage_bytes", lambda _: 1500 * 210 * 7)
+    monkeypatch.setattr(validation, "in_parallel", watched)
+    experiments.model_comparison(spark, noisy_dir, Training(Boosting(trees=3, max_depth=1)))
+    assert waves == [(5, 7), (5, 6), (5, 5)]
+
+
 def test_the_most_precise_boosting_variant_wins(spark, noisy_dir):
     result = experiments.boosting_variant_comparison(spark, noisy_dir, QUICK).toPandas()
     ordered = result.sort_values("mean_pr_auc", ascending=False)

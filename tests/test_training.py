@@ -248,6 +248,17 @@ def test_the_folds_divide_the_tasks_that_a_lone_fit_would_have(spark, monkeypatc
     assert (table.rdd.getNumPartitions(), table.count()) == (4, 400)
 
 
+def test_fewer_tasks_get_even_shares_whatever_the_layout(spark, monkeypatch):
+    monkeypatch.setattr(validation, "ROWS_PER_SQUARED_TASK", 100)
+    rows, dealt = spark.range(900).selectExpr("IF(id % 3 = 0, -1, id) AS x"), []
+    for pieces in (1, 7):
+        table = validation.training_table(rows.repartition(pieces), 900)
+        fewer = validation.in_fewer_tasks(table, 2)
+        dealt.append(fewer.select("x", F.spark_partition_id()).collect())
+    assert dealt[0] == dealt[1] and rows_of(fewer) == rows_of(rows)
+    assert Counter(task for _, task in dealt[0]) == pytest.approx({0: 450, 1: 450}, abs=2)
+
+
 def test_ten_times_the_delivered_lines_add_no_histograms(spark, tmp_path, monkeypatch):
     fit, tasks = Boosting.fit, []
 
