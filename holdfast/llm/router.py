@@ -33,8 +33,13 @@ class Router:
 
     @classmethod
     def fit(cls, sample: np.ndarray, partitions: int, seed: int) -> "Router":
-        """Learn ``partitions`` parts from the rows of ``sample``."""
-        if partitions == 1:
+        """Learn up to ``partitions`` parts from the distinct rows of ``sample``.
+
+        No router can tell copies apart, so parts that were spent on them would be wasted.
+        """
+        sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
+        partitions = min(partitions, len(sample))
+        if partitions <= 1:
             return cls(np.zeros((sample.shape[1], 1)), np.zeros(1))
         random = np.random.default_rng(seed)
         points = _directions(sample).astype(np.float32)

@@ -140,6 +140,15 @@ def test_regions_are_divided_where_one_sample_cannot_teach_all_partitions(spark)
     assert index.recall_by_probes(queries, 10)[4] == pytest.approx(reached)
 
 
+@pytest.mark.parametrize(("distinct", "partitions"), [(0, 1), (1, 1), (3, 3), (300, 4)])
+def test_copies_in_a_sample_do_not_change_the_router(distinct, partitions):
+    points = clustered(distinct, 8)
+    with_copies = np.vstack([points, points[:1].repeat(200, axis=0)])
+    plain, crowded = (router.Router.fit(sample, 4, seed=0) for sample in (points, with_copies))
+    assert crowded.partitions == partitions
+    assert np.array_equal(crowded.weights, plain.weights)
+
+
 def test_probing_everything_equals_brute_force_with_a_hot_vector(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK_COMPONENTS", 16 * 40)
     rows = dict(enumerate(clustered(400, 5).tolist()))
