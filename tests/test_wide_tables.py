@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.models.inputs import Vectorizer, slot_vector
 from holdfast.operators import encoding
+from holdfast.operators.folds import with_folds
 
 # The JVM only interprets longer methods.
 COMPILED_METHOD_BYTES = 8_000
@@ -51,3 +52,10 @@ def test_input_vectors_come_from_compiled_code_and_hold_every_slot(wide, vectori
     one_by_one = encoded.select("customer_id", "tier", slot_vector(encoded, vectorizer.slots))
     assert sorted(vectors.collect()) == sorted(one_by_one.collect())
     assert interpreted_stages(vectors) == 0
+
+
+def test_the_vectors_of_folds_come_from_compiled_code(wide, vectorizer):
+    vectors = vectorizer.transform(with_folds(wide), "customer_id", "churn", "fold")
+    assert dict(vectors.groupBy("fold").count().collect()) == dict.fromkeys(range(1, 6), 120)
+    # The scan for the rows beside a cut stays long, but looks only at the others' id and label.
+    assert interpreted_stages(vectors) <= 1
