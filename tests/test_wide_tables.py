@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import DataFrame
 
+from holdfast.features import features_of
 from holdfast.models.inputs import Vectorizer, slot_vector
-from holdfast.operators import encoding
+from holdfast.operators import encoding, profiling
 from holdfast.operators.folds import with_folds
+from holdfast.operators.profiling import Extent
 
 # The JVM only interprets longer methods.
 COMPILED_METHOD_BYTES = 8_000
@@ -59,3 +61,26 @@ def test_the_vectors_of_folds_come_from_compiled_code(wide, vectorizer):
     assert dict(vectors.groupBy("fold").count().collect()) == dict.fromkeys(range(1, 6), 120)
     # The scan for the rows beside a cut stays long, but looks only at the others' id and label.
     assert interpreted_stages(vectors) <= 1
+
+
+def test_extents_are_found_without_a_row_for_every_cell(spark, monkeypatch):
+    rows = [(2.0, 7, None, "a", "a"), (float("nan"), 7, None, "b", None), (-1.0, *[None] * 3, "a")]
+    customers = spark.createDataFrame(rows, "x double, `o ne` int, none int, t string, u string")
+    collect, plans = type(customers).collect, []
+
+    def watched(frame):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return collect(frame)
+
+    monkeypatch.setattr(type(customers), "collect", watched)
+    features = features_of(customers)
+    assert list(profiling.extents(customers, features).values()) == [
+        Extent(1, True, -1.0, 2.0),
+        Extent(1, False, 7.0, 7.0),
+        Extent(3, False),
+        Extent(1, True),
+        Extent(1, False),
+    ]
+    assert set(profiling.extents(customers.limit(0), features).values()) == {Extent()}
+    assert profiling.extents(customers, []) == {}
+    assert plans and not any("Generate" in plan for plan in plans)
