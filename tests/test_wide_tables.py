@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from holdfast.features import features_of
+from holdfast.models.churn_model import ChurnModel
+from holdfast.models.classifiers import Boosting
 from holdfast.models.inputs import Vectorizer, slot_vector
 from holdfast.operators import encoding, profiling
 from holdfast.operators.folds import with_folds
@@ -84,3 +86,10 @@ def test_extents_are_found_without_a_row_for_every_cell(spark, monkeypatch):
     assert set(profiling.extents(customers.limit(0), features).values()) == {Extent()}
     assert profiling.extents(customers, []) == {}
     assert plans and not any("Generate" in plan for plan in plans)
+
+
+def test_a_saved_model_scores_with_compiled_code(spark, wide, vectorizer, tmp_path):
+    trees = Boosting(trees=1, max_depth=1).fit(vectorizer.transform(wide, "churn"))
+    ChurnModel.of(wide, vectorizer, trees).save(str(tmp_path))
+    scores = ChurnModel.load(spark, str(tmp_path)).predict(wide, "customer_id")
+    assert interpreted_stages(scores) == 0
