@@ -1,11 +1,17 @@
 """Tables with many features are prepared by code that the JVM compiles, and lose nothing by it."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from holdfast.errors import QualityError
 from holdfast.features import features_of
 from holdfast.models.churn_model import ChurnModel
 from holdfast.models.classifiers import Boosting
+from holdfast.models.ensemble import TreeEnsemble
+from holdfast.models.export import export
 from holdfast.models.inputs import Vectorizer, slot_vector
 from holdfast.operators import encoding, profiling
 from holdfast.operators.folds import with_folds
@@ -32,6 +38,15 @@ def vectorizer(wide) -> Vectorizer:
     return Vectorizer.fit(wide)
 
 
+@pytest.fixture
+def deep_model(wide, vectorizer) -> ChurnModel:
+    """Trees that test the text first, and then many of the numbers."""
+    labelled = wide.withColumn("churn", F.expr("IF(tier <=> 'gold', 1, churn)"))
+    mixed = {f"x{n}": F.hash("customer_id", F.lit(n)) for n in range(90)}
+    vectors = vectorizer.transform(labelled.withColumns(mixed), "churn")
+    return ChurnModel.of(wide, vectorizer, Boosting(trees=2, min_leaf_rows=1).fit(vectors))
+
+
 @pytest.fixture(autouse=True)
 def joined_categories(monkeypatch):
     monkeypatch.setattr(encoding, "SHORT_LIST_BYTES", 0)
@@ -51,6 +66,13 @@ def interpreted_stages(rows: DataFrame) -> int:
     return sum(size > COMPILED_METHOD_BYTES for size in sizes)
 
 
+def join_widths(plan) -> list[int]:
+    """The number of columns that each join of a logical plan gives."""
+    own = [plan.output().size()] if plan.nodeName() == "Join" else []
+    children = (plan.children().apply(no) for no in range(plan.children().size()))
+    return own + [width for child in children for width in join_widths(child)]
+
+
 def test_input_vectors_come_from_compiled_code_and_hold_every_slot(wide, vectorizer):
     vectors, encoded = vectorizer.transform(wide, "customer_id", "tier"), vectorizer.encode(wide)
     one_by_one = encoded.select("customer_id", "tier", slot_vector(encoded, vectorizer.slots))
@@ -93,3 +115,30 @@ def test_a_saved_model_scores_with_compiled_code(spark, wide, vectorizer, tmp_pa
     ChurnModel.of(wide, vectorizer, trees).save(str(tmp_path))
     scores = ChurnModel.load(spark, str(tmp_path)).predict(wide, "customer_id")
     assert interpreted_stages(scores) == 0
+
+
+def test_an_export_is_checked_without_joining_a_column_per_feature(
+    wide, deep_model, tmp_path, monkeypatch
+):
+    count, widths = type(wide).count, []
+
+    def watched(frame):
+        widths.extend(join_widths(frame._jdf.queryExecution().optimizedPlan()))
+        return count(frame)
+
+    monkeypatch.setattr(type(wide), "count", watched)
+    tested = export(deep_model, wide, str(tmp_path)).named_features
+    assert "tier" in tested and len(tested) > 20
+    assert len(widths) == 2 and max(widths) < 10
+
+
+def test_the_check_of_an_export_reads_the_written_codes(wide, deep_model, tmp_path, monkeypatch):
+    save = TreeEnsemble.save
+
+    def with_wrong_codes(model, folder):
+        # This damage is made up for the test.
+        return save(replace(model, categories=model.categories.replace(1, 0, "code")), folder)
+
+    monkeypatch.setattr(TreeEnsemble, "save", with_wrong_codes)
+    with pytest.raises(QualityError, match="rows unlike the trained model"):
+        export(deep_model, wide, str(tmp_path))
